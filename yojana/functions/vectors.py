@@ -16,7 +16,7 @@ _JSON_NUMBER_OR_LITERAL = rf"(?:{_JSON_NUMBER}|NaN|-?Infinity)"
 # A whole text that is one JSON array of numbers (white space allowed around the parts).
 JSON_NUMBER_ARRAY = rf"^\s*\[\s*(?:{_JSON_NUMBER_OR_LITERAL}(?:\s*,\s*{_JSON_NUMBER_OR_LITERAL})*)?\s*\]\s*$"
 
-_POS_INF = F.lit(float("inf"))
+_POS_INF = float("inf")
 
 
 def _col(c) -> Column:
@@ -34,7 +34,7 @@ def parse_number_array(text, element_type: str = "double") -> Column:
 
 
 def all_finite(arr) -> Column:
-    return F.forall(_col(arr), lambda x: ~F.isnan(x) & (F.abs(x) < _POS_INF))
+    return F.forall(_col(arr), lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(_POS_INF)))
 
 
 def is_valid_vector(arr, dim: int) -> Column:

@@ -42,12 +42,14 @@ def embed_query_texts(requests: DataFrame, encoder) -> DataFrame:
     return embed(per_text, "query_text", encoder)
 
 
-def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload_cols: list[str],
+def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload: DataFrame | list[str],
                  text_col: str = "query_text", **knn_options) -> tuple[DataFrame, int]:
-    """Top-k index rows for each distinct text, with the schemes' text columns attached.
+    """Top-k index rows for each distinct text, with per-scheme columns attached.
 
+    ``payload`` is either a list of index columns or a DataFrame with one row per ``scheme_id``.
     Returns ``(hits, n_texts)`` where ``hits`` has one row per text holding ``hits`` =
-    array<struct<rank, scheme_id, score, *payload_cols>> in rank order.
+    array<struct<rank, scheme_id, score, *payload columns>> in rank order. The payload is joined
+    after the top-k, so only the winners' text is ever shuffled.
     """
     check_same_encoder(index, encoder)
     distinct_texts = texts.select(text_col).distinct()
@@ -56,7 +58,9 @@ def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload_co
     vectors = index.select("scheme_id", "embedding")
     ranked = top_k_hits(queries, vectors, k, query_key=text_col, n_queries=n_texts, **knn_options)
     rows = explode_hits(ranked)
-    payload = index_payload(index, payload_cols)
+    if isinstance(payload, list):
+        payload = index_payload(index, payload)
+    payload_cols = [c for c in payload.columns if c != "scheme_id"]
     with_text = rows.join(payload, "scheme_id", "left")
     hit = F.struct("rank", "scheme_id", "score", *payload_cols)
     grouped = (with_text.groupBy(text_col)
