@@ -326,11 +326,15 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
         nb = max(1, math.ceil(n / block_rows))
         base = (vectors.select(F.col(key).alias("id"), F.col(vec).alias("vec"))
                 .withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(nb))))
-        # Left copies go to (blk, j) for j >= blk; right copies to (i, blk) for i <= blk.
+        # Left copies go to (blk, j) for j >= blk; right copies to (i, blk) for i <= blk. Every
+        # column is re-aliased so the two sides of this self-cogroup never share attribute ids
+        # (shared ids let column pruning drop the right side's columns).
         left = (base.withColumn("j", F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))))
-                .select(F.col("blk").alias("bi"), F.col("j").alias("bj"), "id", "vec"))
+                .select(F.col("blk").alias("bi"), F.col("j").alias("bj"), F.col("id").alias("id"),
+                        F.col("vec").alias("vec")))
         right = (base.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blk"))))
-                 .select(F.col("i").alias("bi"), F.col("blk").alias("bj"), "id", "vec"))
+                 .select(F.col("i").alias("bi"), F.col("blk").alias("bj"), F.col("id").alias("id"),
+                         F.col("vec").alias("vec")))
 
         def score_block(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
             if len(lp) == 0 or len(rp) == 0:

@@ -27,6 +27,7 @@ def parse_vectors(df: DataFrame, text_col: str = "embedding", dim: int = STORED_
     return (df.withColumn("_parsed", parsed)
               .withColumn("valid", is_valid_vector("_parsed", dim))
               .withColumn("vector", F.when(F.col("valid"), F.col("_parsed").cast("array<float>")))
+              .withColumn("vector_exact", F.when(F.col("valid"), F.col("_parsed")))
               .drop("_parsed"))
 
 
@@ -46,6 +47,7 @@ def import_vectors(scheme_vectors: DataFrame, model: str = STORED_MODEL, dim: in
         F.col("embedding").alias("text"),
         F.col("embedded_at").alias("embedded_at"),
         F.col("vector").alias("vector"),
+        F.col("vector_exact").alias("vector_exact"),
     )
     best = rows.groupBy("scheme_id").agg(F.min(order).alias("b"))
     return best.select(
@@ -53,14 +55,19 @@ def import_vectors(scheme_vectors: DataFrame, model: str = STORED_MODEL, dim: in
         F.col("b.embedded_at").alias("embedded_at"),
         F.when(F.col("b.invalid"), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
         F.col("b.vector").alias("embedding"),
+        F.col("b.vector_exact").alias("embedding_exact"),
     )
 
 
 def current_vectors(scheme_vectors: DataFrame, model: str = STORED_MODEL, dim: int = STORED_DIM) -> DataFrame:
-    """``scheme_id, embedding`` for schemes whose current stored vector is valid."""
+    """``scheme_id, embedding`` for schemes whose current stored vector is valid.
+
+    The vector holds the stored numbers in double precision, exactly as written, so similarity
+    scores are computed from the numbers themselves rather than from a float32 copy.
+    """
     return (import_vectors(scheme_vectors, model, dim)
             .where(F.col("status") == "ok")
-            .select("scheme_id", "embedding"))
+            .select("scheme_id", F.col("embedding_exact").alias("embedding")))
 
 
 def export_vectors(vectors: DataFrame, vector_col: str = "embedding") -> DataFrame:

@@ -85,7 +85,7 @@ def catalog_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_scheme_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stored vector per scheme, parsed, with its status."""
-    return V.import_vectors(read_table(spark, data_dir, "scheme_vectors"))
+    return V.import_vectors(read_table(spark, data_dir, "scheme_vectors")).drop("embedding_exact")
 
 
 def vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ FROM latest
 
 EXPORT_VECTORS_JSON_SQL = f"""
 WITH {IMPORTED_VECTORS_CTES}
-SELECT scheme_id, CAST(to_json(CAST(arr AS FLOAT[])) AS VARCHAR) AS embedding_json FROM latest WHERE valid
+SELECT scheme_id, CAST(to_json(arr) AS VARCHAR) AS embedding_json FROM latest WHERE valid
 """
 
 VECTOR_AUDIT_SQL = f"""

@@ -53,3 +53,16 @@ def snapshot_table(df: DataFrame, target: str, refresh: bool = False, fmt: str =
     if refresh or not table_exists(spark, target, fmt):
         save_table(df, target, fmt, mode="overwrite")
     return load_table(spark, target, fmt)
+
+
+def materialize(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and return it read back.
+
+    Cuts the lineage: later actions (and retries after a lost executor) read stored rows instead
+    of recomputing the plan, and per-row ids derived from the scan are stable.
+    """
+    from yojana.session import scratch_path
+
+    target = scratch_path(df.sparkSession, name)
+    save_table(df, target, fmt)
+    return df.sparkSession.read.format(fmt).load(target)
