@@ -55,7 +55,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).execute(sql).df()
+    table = duck(data_dir).sql(sql).to_arrow_table()
+    return pd.DataFrame(table.to_pylist(), columns=table.column_names)
+
+
+def to_frame(df) -> pd.DataFrame:
+    """A Spark DataFrame as pandas with exact Python values (no int-to-float widening on nulls)."""
+    table = df.toArrow()
+    return pd.DataFrame(table.to_pylist(), columns=table.column_names)
 
 
 def _norm(v):
@@ -88,9 +95,13 @@ def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, cols: list[str] | None = None):
+def assert_same_rows(actual, expected, cols: list[str] | None = None):
+    if not isinstance(actual, pd.DataFrame):
+        actual = to_frame(actual)
+    if not isinstance(expected, pd.DataFrame):
+        expected = to_frame(expected)
     cols = cols or list(expected.columns)
     a, e = rows(actual, cols), rows(expected, cols)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     bad = [(x, y) for x, y in zip(a, e) if x != y]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
+    assert not bad, f"{len(bad)} rows differ, first: {str(bad[0])[:1500]}"

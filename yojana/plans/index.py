@@ -92,25 +92,25 @@ idx_norm AS (SELECT key, sum(v * v)::DOUBLE AS nn FROM idx_terms GROUP BY key)
 """
 
 
-def hashed_top_k_sql(queries: str, key: str, text: str, k: int) -> str:
+def hashed_top_k_sql(queries: str, key: str, text: str, k: int, name: str = "top_hits") -> str:
     """CTEs ranking every index row for each distinct ``key`` of ``queries`` by the rounded cosine of
-    the hashed vectors; ``top_hits(qk, rid, scheme_id, score, rank)`` keeps the best ``k``."""
+    the hashed vectors; ``<name>(qk, rid, scheme_id, score, rank)`` keeps the best ``k``."""
     return f"""
-q_terms AS ({hashed_terms_sql(f'(SELECT DISTINCT {key}, {text} FROM {queries})', key, text)}),
-q_norm AS (SELECT key, sum(v * v)::DOUBLE AS nn FROM q_terms GROUP BY key),
-dots AS (SELECT qt.key AS qk, it.key AS rid, sum(qt.v * it.v)::DOUBLE AS d
-         FROM q_terms qt JOIN idx_terms it USING (b) GROUP BY 1, 2),
-scored AS (
+{name}_terms AS ({hashed_terms_sql(f'(SELECT DISTINCT {key}, {text} FROM {queries})', key, text)}),
+{name}_norm AS (SELECT key, sum(v * v)::DOUBLE AS nn FROM {name}_terms GROUP BY key),
+{name}_dots AS (SELECT qt.key AS qk, it.key AS rid, sum(qt.v * it.v)::DOUBLE AS d
+         FROM {name}_terms qt JOIN idx_terms it USING (b) GROUP BY 1, 2),
+{name}_scored AS (
   SELECT q.qk, i.rid, i.scheme_id,
          CASE WHEN coalesce(qn.nn, 0) = 0 OR coalesce(inn.nn, 0) = 0 THEN 0.0
               ELSE round(coalesce(d.d, 0) / (sqrt(qn.nn) * sqrt(inn.nn)), 6) END AS score
   FROM (SELECT DISTINCT {key} AS qk FROM {queries}) q CROSS JOIN idx i
-  LEFT JOIN q_norm qn ON qn.key = q.qk
+  LEFT JOIN {name}_norm qn ON qn.key = q.qk
   LEFT JOIN idx_norm inn ON inn.key = i.rid
-  LEFT JOIN dots d ON d.qk = q.qk AND d.rid = i.rid),
-top_hits AS (
+  LEFT JOIN {name}_dots d ON d.qk = q.qk AND d.rid = i.rid),
+{name} AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qk ORDER BY score DESC, scheme_id, rid) AS rank
-                 FROM scored)
+                 FROM {name}_scored)
   WHERE rank <= {k})
 """
 

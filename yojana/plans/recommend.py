@@ -10,16 +10,21 @@ expression on that person's row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from yojana.functions.amounts import annual_amount
+from yojana.functions.encoders import HashingEncoder
 from yojana.functions.text import blank_if_null, first_line, income_text, normalize_token, truncate
 from yojana.operators.joins import join_small
-from yojana.operators.profiles import dedupe_requests, with_queries
-from yojana.plans.index import index_payload
+from yojana.operators.profiles import dedupe_requests, profile_queries, validate_profiles, with_queries
+from yojana.plans.generation import TemplateGenerator, generate, generate_once
+from yojana.plans.catalog import EXTRACT_BENEFIT_AMOUNTS_SQL
+from yojana.plans.index import HASHED_INDEX_CTES, build_vector_index, hashed_top_k_sql, index_payload
+from yojana.plans.requests import FORM_ERRORS_SQL
 from yojana.plans.search import search_texts
+from yojana.session import scratch_path
+from yojana.sources.tables import materialize, read_table, save_table
 
 SCORE_THRESHOLD = 0.4   # a hit passes on similarity when its score is strictly above this
 FILTERED_K = 15         # hits retrieved per person by the filtered preset
@@ -52,6 +57,8 @@ def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str,
         texts = part if texts is None else texts.unionByName(part)
     k = max(kk for _, kk in presets.values())
     hits, n_texts = search_texts(texts, index, encoder, k, hit_payload(index), **knn_options)
+    # Written once: every preset (and every retry) reads the stored per-text hits.
+    hits = materialize(hits, "hits-by-text")
     hit_type = hits.schema["hits"].dataType
     out = people
     for out_col, (t, kk) in presets.items():
@@ -111,9 +118,11 @@ def _shown(c: str) -> Column:
 
 
 def _income_shown() -> Column:
+    """Whole rupees in plain digits, otherwise two decimals; 'not given' when missing."""
     inc = F.col("income")
-    plain = F.when(inc == F.floor(inc), income_text(inc)).otherwise(inc.cast("string"))
-    return F.coalesce(plain, F.lit("not given"))
+    return (F.when(inc.isNull(), F.lit("not given"))
+             .when(inc == F.floor(inc), income_text(inc))
+             .otherwise(F.format_string("%.2f", inc)))
 
 
 def display_name() -> Column:
@@ -270,7 +279,9 @@ def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filt
                     **knn_options) -> DataFrame:
     """Answer each request with the preset it asks for, from its own form fields.
 
-    Returns ``request_id, mode, n_schemes, scheme_ids, context, prompt`` plus the form fields.
+    A filtered request gets the gated top 15 (at most 8) and the detailed context; a direct request
+    the top 8 unfiltered and the compact context. Returns ``request_id, mode, n_schemes,
+    scheme_ids, context, prompt`` plus the form fields.
     """
     people = with_queries(answerable_requests(requests, modes))
     presets = {}
@@ -279,22 +290,27 @@ def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filt
     if "direct" in modes:
         presets["direct_hits"] = ("query_direct", DIRECT_K)
     people = attach_hits(people, index, encoder, presets, **knn_options)
-    is_filtered = F.col("mode") == "filtered"
     if "filtered" in modes:
         people = (people.withColumn("retrieved", annotate_hits(F.col("retrieved"), F.col("keywords")))
                         .withColumn("final", gate_hits(F.col("retrieved"))))
-    final = (F.when(is_filtered, F.transform("final", lambda h: h["scheme_id"]))
-             .otherwise(F.transform("direct_hits", lambda h: h["scheme_id"]))) if len(modes) == 2 else (
-        F.transform("final" if "filtered" in modes else "direct_hits", lambda h: h["scheme_id"]))
-    ctx_f = detailed_context(F.col("final")) if "filtered" in modes else None
-    ctx_d = compact_context(F.col("direct_hits")) if "direct" in modes else None
-    context = F.when(is_filtered, ctx_f).otherwise(ctx_d) if len(modes) == 2 else (ctx_f if ctx_f is not None else ctx_d)
-    out = people.withColumn("scheme_ids", final).withColumn("context", context)
-    prompt = (F.when(is_filtered, render_prompt("filtered")).otherwise(render_prompt("direct"))
-              if len(modes) == 2 else render_prompt("filtered" if "filtered" in modes else "direct"))
+    by_mode = {
+        "filtered": ("final", detailed_context, "filtered"),
+        "direct": ("direct_hits", compact_context, "direct"),
+    }
+    ids = context = prompt = None
+    for mode in modes:
+        hits_col, make_context, template = by_mode[mode]
+        this = F.col("mode") == mode
+        m_ids = F.transform(hits_col, lambda h: h["scheme_id"])
+        m_ctx = make_context(F.col(hits_col))
+        m_prompt = render_prompt(template, m_ctx)
+        ids = F.when(this, m_ids) if ids is None else ids.when(this, m_ids)
+        context = F.when(this, m_ctx) if context is None else context.when(this, m_ctx)
+        prompt = F.when(this, m_prompt) if prompt is None else prompt.when(this, m_prompt)
+    out = people.withColumn("scheme_ids", ids).withColumn("context", context).withColumn("prompt", prompt)
     return out.select(
         "request_id", "mode", F.size("scheme_ids").cast("int").alias("n_schemes"), "scheme_ids", "context",
-        prompt.alias("prompt"), "name", "occupation", "state", "income", "category", "gender", "age")
+        "prompt", "name", "occupation", "state", "income", "category", "gender", "age")
 
 
 def recommend_direct(requests: DataFrame, index: DataFrame, encoder, **knn_options) -> DataFrame:
@@ -304,5 +320,282 @@ def recommend_direct(requests: DataFrame, index: DataFrame, encoder, **knn_optio
                           F.lit(None).cast("string").alias("error"))
 
 
-def _empty_like(dtype: T.DataType) -> Column:
-    return F.array().cast(dtype)
+
+# --- jobs ----------------------------------------------------------------------------------------
+
+def _index(spark: SparkSession, data_dir: str):
+    encoder = HashingEncoder(64)
+    return build_vector_index(read_table(spark, data_dir, "schemes"), encoder), encoder
+
+
+def filtered_profiles_job(spark: SparkSession, data_dir: str, **knn_options) -> DataFrame:
+    index, encoder = _index(spark, data_dir)
+    return filtered_profiles(read_table(spark, data_dir, "profiles"), index, encoder, **knn_options)
+
+
+def profile_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_queries(read_table(spark, data_dir, "profiles"))
+
+
+def validate_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_profiles(read_table(spark, data_dir, "profiles"))
+
+
+def profile_filter_hits_job(spark: SparkSession, data_dir: str, **knn_options) -> DataFrame:
+    return profile_filter_hits(filtered_profiles_job(spark, data_dir, **knn_options))
+
+
+def filter_outcome_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filter_outcome_counts(filtered_profiles_job(spark, data_dir))
+
+
+def explain_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain_matches(filtered_profiles_job(spark, data_dir))
+
+
+def benefit_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return benefit_total(filtered_profiles_job(spark, data_dir))
+
+
+def scheme_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheme_reach(filtered_profiles_job(spark, data_dir))
+
+
+def recommend_filtered_job(spark: SparkSession, data_dir: str, generator=None,
+                           prompts_target: str | None = None, answers_target: str | None = None) -> DataFrame:
+    """Filtered recommendation for every profile.
+
+    Writes the prompts keyed by profile_id and prompt hash; sends them to ``generator`` only when
+    one is supplied (each prompt once, see ``generate_once``). Returns the stored recommendations.
+    """
+    recs = recommend_filtered(filtered_profiles_job(spark, data_dir))
+    prompts_target = prompts_target or scratch_path(spark, "filtered-prompts")
+    save_table(recs.withColumn("prompt_hash", prompt_hash()), prompts_target)
+    stored = spark.read.parquet(prompts_target)
+    if generator is not None:
+        generate_once(stored.select("profile_id", "prompt"), generator,
+                      answers_target or scratch_path(spark, "filtered-answers"), ["profile_id"])
+    return stored.select("profile_id", "n_schemes", "scheme_ids", "context", "prompt")
+
+
+def recommend_direct_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    index, encoder = _index(spark, data_dir)
+    return recommend_direct(read_table(spark, data_dir, "requests"), index, encoder)
+
+
+def recommend_requests_job(spark: SparkSession, data_dir: str, generator=None,
+                           answers_target: str | None = None) -> DataFrame:
+    """Answer every filtered or direct request; answers are written keyed by request_id."""
+    index, encoder = _index(spark, data_dir)
+    answers = answer_requests(read_table(spark, data_dir, "requests"), index, encoder)
+    answers_target = answers_target or scratch_path(spark, "request-answers")
+    save_table(answers, answers_target)
+    stored = spark.read.parquet(answers_target)
+    if generator is not None:
+        generate_once(stored.select("request_id", "prompt"), generator,
+                      scratch_path(spark, "request-replies"), ["request_id"], on_error="capture")
+    return stored.select("request_id", "mode", "n_schemes", "scheme_ids", "context")
+
+
+def render_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt the service would send: profiles in the filtered template, requests in their
+    own preset's template, and direct requests also in the short template."""
+    profiles = recommend_filtered(filtered_profiles_job(spark, data_dir)).select(
+        F.lit("profile").alias("source"), F.col("profile_id").alias("id"), F.lit("filtered").alias("template"),
+        "context", "prompt")
+    index, encoder = _index(spark, data_dir)
+    answers = materialize(answer_requests(read_table(spark, data_dir, "requests"), index, encoder), "request-answers")
+    own = answers.select(F.lit("request").alias("source"), F.col("request_id").alias("id"),
+                         F.col("mode").alias("template"), "context", "prompt")
+    short = (answers.where(F.col("mode") == "direct")
+             .select(F.lit("request").alias("source"), F.col("request_id").alias("id"),
+                     F.lit("short").alias("template"), "context", render_prompt("short").alias("prompt")))
+    return profiles.unionByName(own).unionByName(short)
+
+
+def generate_answers_job(spark: SparkSession, data_dir: str, generator=None) -> DataFrame:
+    """Filtered-preset prompts sent to the generator (default: the offline template generator);
+    a failed call fails the job."""
+    recs = recommend_filtered_job(spark, data_dir)
+    gen = generator or TemplateGenerator()
+    return generate(recs.select("profile_id", "n_schemes", "prompt"), gen, on_error="raise")
+
+
+def capture_generation_errors_job(spark: SparkSession, data_dir: str, generator=None) -> DataFrame:
+    """Direct-preset prompts sent to the generator; a failed call becomes that request's error.
+
+    The default generator is the offline template generator with a bounded prompt length, so
+    over-long prompts fail the way a model with a small context window would.
+    """
+    recs = recommend_direct_job(spark, data_dir).drop("error")
+    gen = generator or TemplateGenerator(max_prompt_chars=DIRECT_PROMPT_LIMIT)
+    return generate(recs.select("request_id", "scheme_ids", "prompt"), gen, on_error="capture")
+
+
+# Prompt length the default generator accepts in the direct preset.
+DIRECT_PROMPT_LIMIT = 3000
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+# Unicode white space (the set Java's (?U)\s matches), for splitting keyword text.
+_WHITESPACE_RE = r"[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_BLANK_RE = r"^[\t\n\x0B\f\r ]*$"
+
+
+def _keywords_sql() -> str:
+    return (f"list_filter(string_split_regex(lower(concat_ws(' ', occupation, state, category, gender, "
+            f"CAST(CAST(trunc(income) AS BIGINT) AS VARCHAR))), '{_WHITESPACE_RE}'), lambda w: length(w) > 3)")
+
+
+def _people_sql(source: str, key: str) -> str:
+    return f"""SELECT {key} AS pk, name, occupation, state, income, category, gender, age,
+         concat_ws(' ', coalesce(occupation, ''), coalesce(state, ''), 'government scheme benefits') AS qf,
+         concat_ws(' ', coalesce(occupation, ''), coalesce(state, ''), 'government scheme') AS qd,
+         {_keywords_sql()} AS kws
+  FROM {source}"""
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _prompt_sql(template: list[str], context: str = "context") -> str:
+    fields = {
+        "name": f"CASE WHEN name IS NULL OR regexp_matches(name, '{_BLANK_RE}') THEN 'User' ELSE name END",
+        "income": ("coalesce(CASE WHEN income = floor(income) THEN CAST(CAST(trunc(income) AS BIGINT) AS VARCHAR) "
+                   "ELSE printf('%.2f', income) END, 'not given')"),
+        "age": "coalesce(CAST(age AS VARCHAR), 'not given')",
+        "context": f"coalesce({context}, '')",
+    }
+    parts = [fields.get(p, f"coalesce({p}, 'not given')") if p in _FIELDS else _sql_literal(p) for p in template]
+    return " || ".join(parts)
+
+
+def _gated_sql(people: str) -> str:
+    return f"""{hashed_top_k_sql(people, 'qf', 'qf', FILTERED_K, 'top_f')},
+retrieved AS (
+  SELECT p.pk, t.rank AS orig_rank, t.scheme_id, t.score, i.scheme_name, i.category, i.level,
+         i.eligibility, i.benefits, i.application, t.score > {SCORE_THRESHOLD} AS ps,
+         len(list_filter(p.kws, lambda w: contains(lower(i.eligibility), w)
+                                          OR contains(lower(i.category), w))) > 0 AS pkw
+  FROM {people} p JOIN top_f t ON t.qk = p.qf JOIN idx i ON i.rid = t.rid),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY orig_rank) AS rank
+                 FROM retrieved WHERE ps OR pkw) WHERE rank <= {MAX_SCHEMES})"""
+
+
+_DETAILED_BLOCK_SQL = (
+    "chr(10) || 'Scheme ' || CAST(rank AS VARCHAR) || ': ' || scheme_name || chr(10) || 'Category: ' || category"
+    " || ' | Level: ' || level || chr(10) || 'Eligibility: ' || left(eligibility, 300) || chr(10)"
+    " || 'Benefits: ' || left(benefits, 300) || chr(10) || 'How to Apply: ' || left(application, 200)"
+    " || chr(10) || '---'")
+_COMPACT_BLOCK_SQL = ("chr(10) || '- ' || scheme_name || ': Eligibility: ' || left(eligibility, 200)"
+                      " || ' | Benefits: ' || left(benefits, 200)")
+
+_PROFILES_CTES = f"{HASHED_INDEX_CTES}, people AS ({_people_sql('profiles', 'profile_id')})"
+_FILTERED_PROFILE_CTES = f"{_PROFILES_CTES}, {_gated_sql('people')}"
+
+PROFILE_QUERIES_SQL = f"""
+WITH people AS ({_people_sql('profiles', 'profile_id')})
+SELECT pk AS profile_id, qf AS query_filtered, qd AS query_direct, kws AS keywords FROM people
+"""
+
+VALIDATE_PROFILES_SQL = f"""
+SELECT profile_id, list_filter([{FORM_ERRORS_SQL}], lambda e: e IS NOT NULL) AS errors,
+       CAST(coalesce(age, 30) AS INTEGER) AS age_filled, CAST(coalesce(income, 80000) AS DOUBLE) AS income_filled
+FROM profiles
+"""
+
+PROFILE_FILTER_HITS_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES}
+SELECT pk AS profile_id, CAST(rank AS INTEGER) AS rank, CAST(orig_rank AS INTEGER) AS orig_rank, scheme_id,
+       scheme_name, score, CASE WHEN ps THEN 'score' ELSE 'keyword' END AS passed_on
+FROM kept
+"""
+
+FILTER_OUTCOME_COUNTS_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES}
+SELECT p.pk AS profile_id,
+       CAST(count(r.pk) AS INTEGER) AS n_retrieved,
+       CAST(count(r.pk) FILTER (WHERE r.ps) AS INTEGER) AS n_pass_score,
+       CAST(count(r.pk) FILTER (WHERE NOT r.ps AND r.pkw) AS INTEGER) AS n_pass_keyword_only,
+       CAST(count(r.pk) FILTER (WHERE NOT r.ps AND NOT r.pkw) AS INTEGER) AS n_dropped,
+       CAST(least({MAX_SCHEMES}, count(r.pk) FILTER (WHERE r.ps OR r.pkw)) AS INTEGER) AS n_final
+FROM people p LEFT JOIN retrieved r ON r.pk = p.pk
+GROUP BY p.pk
+"""
+
+EXPLAIN_MATCHES_SQL = rf"""
+WITH {_FILTERED_PROFILE_CTES}
+SELECT k.pk AS profile_id, CAST(k.rank AS INTEGER) AS rank, k.scheme_id,
+       list_filter(list_filter(p.kws, lambda w, i: list_position(p.kws, w) = i),
+                   lambda w: contains(lower(k.eligibility), w) OR contains(lower(k.category), w)) AS matched_keywords,
+       CASE WHEN k.score > {SCORE_THRESHOLD} THEN 'similarity' ELSE 'keyword' END AS reason,
+       coalesce(left(regexp_extract(k.application, '^([^\r\n]*)', 1), {APPLY_STEP_LIMIT}), '') AS apply_step
+FROM kept k JOIN people p ON p.pk = k.pk
+"""
+
+RECOMMEND_FILTERED_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES},
+ctx AS (SELECT pk, string_agg({_DETAILED_BLOCK_SQL}, '' ORDER BY rank) AS context,
+               list(scheme_id ORDER BY rank) AS ids, count(*) AS n
+        FROM kept GROUP BY pk),
+base AS (SELECT p.*, coalesce(c.context, '') AS context, coalesce(c.ids, []::BIGINT[]) AS scheme_ids,
+                CAST(coalesce(c.n, 0) AS INTEGER) AS n_schemes
+         FROM people p LEFT JOIN ctx c ON c.pk = p.pk)
+SELECT pk AS profile_id, n_schemes, scheme_ids, context, {_prompt_sql(FILTERED_TEMPLATE)} AS prompt FROM base
+"""
+
+BENEFIT_TOTAL_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES},
+amounts AS ({EXTRACT_BENEFIT_AMOUNTS_SQL})
+SELECT p.pk AS profile_id, CAST(count(k.scheme_id) AS INTEGER) AS n_schemes,
+       CAST(count(a.annual_amount) AS INTEGER) AS n_priced,
+       CAST(coalesce(sum(a.annual_amount), 0) AS DECIMAL(18, 2)) AS total_annual
+FROM people p LEFT JOIN kept k ON k.pk = p.pk LEFT JOIN amounts a ON a.scheme_id = k.scheme_id
+GROUP BY p.pk
+"""
+
+SCHEME_REACH_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES}
+SELECT scheme_id, count(DISTINCT pk) AS n_profiles, count(*) AS n_hits, CAST(min(rank) AS INTEGER) AS best_rank,
+       count(*) FILTER (WHERE ps) AS n_on_score
+FROM kept GROUP BY scheme_id
+"""
+
+_REQUESTS_CTES = f"""{HASHED_INDEX_CTES},
+reqs AS (
+  SELECT request_id, lower(trim(any_value(mode))) AS mode, any_value(name) AS name,
+         any_value(occupation) AS occupation, any_value(state) AS state, any_value(income) AS income,
+         any_value(category) AS category, any_value(gender) AS gender, any_value(age) AS age
+  FROM requests GROUP BY request_id),
+dpeople AS ({_people_sql("(SELECT * FROM reqs WHERE mode = 'direct')", 'request_id')}),
+{hashed_top_k_sql('dpeople', 'qd', 'qd', DIRECT_K, 'top_d')},
+dctx AS (SELECT pk, string_agg({_COMPACT_BLOCK_SQL}, '' ORDER BY rank) AS context,
+                list(scheme_id ORDER BY rank) AS ids
+         FROM (SELECT p.pk, t.rank, t.scheme_id, i.scheme_name, i.eligibility, i.benefits
+               FROM dpeople p JOIN top_d t ON t.qk = p.qd JOIN idx i ON i.rid = t.rid)
+         GROUP BY pk),
+direct AS (SELECT p.*, coalesce(c.context, '') AS context, coalesce(c.ids, []::BIGINT[]) AS scheme_ids
+           FROM dpeople p LEFT JOIN dctx c ON c.pk = p.pk)"""
+
+RECOMMEND_DIRECT_SQL = f"""
+WITH {_REQUESTS_CTES}
+SELECT pk AS request_id, scheme_ids, context, {_prompt_sql(DIRECT_TEMPLATE)} AS prompt, NULL::VARCHAR AS error
+FROM direct
+"""
+
+RECOMMEND_REQUESTS_SQL = f"""
+WITH {_REQUESTS_CTES},
+people AS ({_people_sql("(SELECT * FROM reqs WHERE mode = 'filtered')", 'request_id')}),
+{_gated_sql('people')},
+ctx AS (SELECT pk, string_agg({_DETAILED_BLOCK_SQL}, '' ORDER BY rank) AS context,
+               list(scheme_id ORDER BY rank) AS ids
+        FROM kept GROUP BY pk)
+SELECT p.pk AS request_id, 'filtered' AS mode, CAST(len(coalesce(c.ids, []::BIGINT[])) AS INTEGER) AS n_schemes,
+       coalesce(c.ids, []::BIGINT[]) AS scheme_ids, coalesce(c.context, '') AS context
+FROM people p LEFT JOIN ctx c ON c.pk = p.pk
+UNION ALL
+SELECT pk, 'direct', CAST(len(scheme_ids) AS INTEGER), scheme_ids, context FROM direct
+"""
