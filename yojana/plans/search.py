@@ -180,6 +180,11 @@ SELECT r.request_id, CAST(t.rank AS INTEGER) AS rank, t.scheme_id, t.score, i.sc
 FROM reqs r JOIN top_hits t ON t.qk = r.query_text JOIN idx i ON i.rid = t.rid
 """
 
+# The same answers keyed only by request and rank, as the search stream's sink holds them.
+SEMANTIC_SEARCH_REQUESTS_SQL_KEYS = f"""
+SELECT request_id, rank, scheme_id, score FROM ({SEMANTIC_SEARCH_REQUESTS_SQL})
+"""
+
 EMBED_QUERY_TEXTS_SQL = f"""
 WITH texts AS (SELECT query_text, count(DISTINCT request_id) AS n_requests FROM requests
                WHERE query_text IS NOT NULL GROUP BY query_text),
