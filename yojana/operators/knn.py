@@ -166,20 +166,10 @@ def _broadcast_candidates(queries: DataFrame, index: DataFrame, k: int, query_ke
     return index.select(index_key, index_vec).mapInArrow(score_partition, schema)
 
 
-def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str,
-                        query_vec: str, index_vec: str, exclude_same: bool, n_queries: int, n_index: int,
-                        block_rows: int) -> DataFrame:
-    n_qb = max(1, math.ceil(n_queries / block_rows))
-    n_ib = max(1, math.ceil(n_index / block_rows))
-    # Queries are distinct keys, so hashing the key balances them. Index rows may repeat a key many
-    # times, so they are spread by a per-row id of the (materialised) index instead.
-    q = (queries.select(F.col(query_key).alias("qk"), F.col(query_vec).alias("vec"))
-         .withColumn("qb", F.pmod(F.xxhash64("qk"), F.lit(n_qb)))
-         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
-    c = (index.select(F.col(index_key).alias("ik"), F.col(index_vec).alias("vec"))
-         .withColumn("ib", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_ib)))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    query_type = queries.schema[query_key].dataType
+def cogroup_candidates(q: DataFrame, c: DataFrame, group_cols: list[str], k: int, index_key: str,
+                       exclude_same: bool, query_type: T.DataType) -> DataFrame:
+    """Score query rows ``(*group_cols, qk, vec)`` against index rows ``(*group_cols, ik, vec)`` of the
+    same group in ``cogroup(...).applyInPandas``; emits each query's local top-k per group."""
     is_str = isinstance(query_type, T.StringType)
     schema = _candidate_schema(query_type, index_key)
 
@@ -195,9 +185,26 @@ def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key:
         qk, ik, sk = _emit(q_ids, keys, ids)
         return pd.DataFrame({"qk": qk, index_key: ik, "skey": sk})
 
-    return (q.groupBy("qb", "ib")
-            .cogroup(c.groupBy("qb", "ib"))
-            .applyInPandas(score_block, schema))
+    # Fresh aliases keep the two sides' attribute ids apart when both come from one DataFrame.
+    q = q.select(*[F.col(g).alias(g) for g in group_cols], F.col("qk").alias("qk"), F.col("vec").alias("vec"))
+    c = c.select(*[F.col(g).alias(g) for g in group_cols], F.col("ik").alias("ik"), F.col("vec").alias("vec"))
+    return q.groupBy(*group_cols).cogroup(c.groupBy(*group_cols)).applyInPandas(score_block, schema)
+
+
+def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str,
+                        query_vec: str, index_vec: str, exclude_same: bool, n_queries: int, n_index: int,
+                        block_rows: int) -> DataFrame:
+    n_qb = max(1, math.ceil(n_queries / block_rows))
+    n_ib = max(1, math.ceil(n_index / block_rows))
+    # Queries are distinct keys, so hashing the key balances them. Index rows may repeat a key many
+    # times, so they are spread by a per-row id of the (materialised) index instead.
+    q = (queries.select(F.col(query_key).alias("qk"), F.col(query_vec).alias("vec"))
+         .withColumn("qb", F.pmod(F.xxhash64("qk"), F.lit(n_qb)))
+         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
+    c = (index.select(F.col(index_key).alias("ik"), F.col(index_vec).alias("vec"))
+         .withColumn("ib", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_ib)))
+         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    return cogroup_candidates(q, c, ["qb", "ib"], k, index_key, exclude_same, queries.schema[query_key].dataType)
 
 
 def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str = "query_id",
