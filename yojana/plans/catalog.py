@@ -14,7 +14,7 @@ from yojana.functions.amounts import annual_amount
 from yojana.functions.encoders import HashingEncoder
 from yojana.operators import vectors as V
 from yojana.operators.catalog import REQUIRED_COLUMNS, clean_catalog
-from yojana.plans.index import CLEAN_CATALOG_SQL, INDEX_COLUMNS, build_vector_index
+from yojana.plans.index import CLEAN_CATALOG_SQL, INDEX_COLUMNS, VECTOR_INDEX_HASHED_SQL, build_vector_index
 from yojana.session import scratch_path
 from yojana.sources.tables import read_table, save_table
 
@@ -107,6 +107,7 @@ def extract_benefit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------------
 
 BUILD_CLEAN_CATALOG_SQL = CLEAN_CATALOG_SQL
+BUILD_VECTOR_INDEX_HASHED_SQL = VECTOR_INDEX_HASHED_SQL
 
 CATALOG_AUDIT_SQL = r"""
 SELECT count(*) AS n_rows,
@@ -149,11 +150,6 @@ SELECT scheme_id, embedded_at, CASE WHEN valid THEN 'ok' ELSE 'invalid' END AS s
 FROM latest
 """
 
-EXPORT_VECTORS_JSON_SQL = f"""
-WITH {IMPORTED_VECTORS_CTES}
-SELECT scheme_id, CAST(to_json(arr) AS VARCHAR) AS embedding_json FROM latest WHERE valid
-"""
-
 VECTOR_AUDIT_SQL = f"""
 WITH parsed AS ({_STORED_PARSE}),
 typed AS (SELECT *, CASE WHEN parseable THEN CAST(embedding AS DOUBLE[]) END AS arr FROM parsed),
