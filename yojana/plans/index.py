@@ -8,25 +8,17 @@ from pyspark.sql import functions as F
 from yojana.functions.encoders import HashingEncoder, embed
 from yojana.operators.catalog import clean_catalog, fill_null_text
 from yojana.session import scratch_path
-from yojana.sources.tables import read_table, save_table
+from yojana.sources.tables import read_table, save_table, spread
 
 # Columns of the vector table, in order. ``details`` is left out: it is never searched or shown.
 INDEX_COLUMNS = ["scheme_id", "scheme_name", "category", "level", "eligibility", "benefits",
                  "application", "documents", "combined_text", "embedding"]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the encoder at least one partition per core; a catalog often arrives as one file."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def vector_rows(clean: DataFrame, encoder) -> DataFrame:
     """Clean rows with nulls filled (after ``combined_text`` was built) and their vectors."""
     filled = fill_null_text(clean.select(*[c for c in INDEX_COLUMNS if c != "embedding"]))
-    return embed(_spread(filled), "combined_text", encoder).select(*INDEX_COLUMNS)
+    return embed(spread(filled), "combined_text", encoder).select(*INDEX_COLUMNS)
 
 
 def build_vector_index(raw_catalog: DataFrame, encoder=None, target: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from yojana.plans.index import HASHED_INDEX_CTES, build_vector_index, hashed_top
 from yojana.plans.requests import FORM_ERRORS_SQL
 from yojana.plans.search import search_texts
 from yojana.session import scratch_path
-from yojana.sources.tables import materialize, read_table, save_table
+from yojana.sources.tables import materialize, read_table, save_table, spread
 
 SCORE_THRESHOLD = 0.4   # a hit passes on similarity when its score is strictly above this
 FILTERED_K = 15         # hits retrieved per person by the filtered preset
@@ -40,11 +40,21 @@ PAYLOAD_TEXT = ["scheme_name", "category", "level", "eligibility", "benefits", "
 
 
 def hit_payload(index: DataFrame) -> DataFrame:
-    """Per scheme: display text, lower-cased text the keyword test reads, and the yearly amount."""
+    """Per scheme: the text shown in contexts (cut to the longest length any context quotes), the
+    whole lower-cased eligibility and category the keyword test reads, and the yearly amount.
+
+    Cutting display text here keeps the per-text hit arrays, which are broadcast, small.
+    """
     base = index_payload(index, PAYLOAD_TEXT)
-    return (base.withColumn("elig_lc", F.lower(blank_if_null("eligibility")))
-                .withColumn("cat_lc", F.lower(blank_if_null("category")))
-                .withColumn("annual_amount", annual_amount("benefits")))
+    return base.select(
+        "scheme_id", "scheme_name", "category", "level",
+        truncate("eligibility", DETAILED_LIMITS["eligibility"]).alias("eligibility"),
+        truncate("benefits", DETAILED_LIMITS["benefits"]).alias("benefits"),
+        truncate("application", DETAILED_LIMITS["application"]).alias("application"),
+        F.lower(blank_if_null("eligibility")).alias("elig_lc"),
+        F.lower(blank_if_null("category")).alias("cat_lc"),
+        annual_amount("benefits").alias("annual_amount"),
+    )
 
 
 def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str, tuple[str, int]],
@@ -60,7 +70,7 @@ def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str,
     # Written once: every preset (and every retry) reads the stored per-text hits.
     hits = materialize(hits, "hits-by-text")
     hit_type = hits.schema["hits"].dataType
-    out = people
+    out = spread(people)
     for out_col, (t, kk) in presets.items():
         per_text = hits.select(F.col("query_text").alias(t), F.slice("hits", 1, kk).alias(out_col))
         out = join_small(out, per_text, t, "left", small_rows=n_texts)
@@ -73,9 +83,16 @@ def keyword_match(h: Column, keywords: Column) -> Column:
     return F.exists(keywords, lambda w: (F.instr(h["elig_lc"], w) > 0) | (F.instr(h["cat_lc"], w) > 0))
 
 
+HIT_FIELDS = ["scheme_id", "score", "scheme_name", "category", "level", "eligibility", "benefits", "application",
+              "elig_lc", "cat_lc", "annual_amount"]
+
+
 def annotate_hits(hits: Column, keywords: Column, threshold: float = SCORE_THRESHOLD) -> Column:
-    return F.transform(hits, lambda h: h.withField("pass_score", h["score"] > F.lit(threshold))
-                                        .withField("pass_keyword", keyword_match(h, keywords)))
+    """Each hit with ``pass_score`` and ``pass_keyword`` (one struct built per hit)."""
+    return F.transform(hits, lambda h: F.struct(
+        h["rank"].alias("rank"), *[h[f].alias(f) for f in HIT_FIELDS],
+        (h["score"] > F.lit(threshold)).alias("pass_score"),
+        keyword_match(h, keywords).alias("pass_keyword")))
 
 
 def gate_hits(annotated: Column, limit: int = MAX_SCHEMES) -> Column:
@@ -84,10 +101,9 @@ def gate_hits(annotated: Column, limit: int = MAX_SCHEMES) -> Column:
     Each kept hit gets ``orig_rank`` (its retrieval position), ``rank`` (1..n) and ``passed_on``.
     """
     passing = F.filter(annotated, lambda h: h["pass_score"] | h["pass_keyword"])
-    return F.transform(F.slice(passing, 1, limit), lambda h, i: h
-                       .withField("orig_rank", h["rank"])
-                       .withField("rank", (i + 1).cast("int"))
-                       .withField("passed_on", F.when(h["pass_score"], F.lit("score")).otherwise(F.lit("keyword"))))
+    return F.transform(F.slice(passing, 1, limit), lambda h, i: F.struct(
+        (i + 1).cast("int").alias("rank"), h["rank"].alias("orig_rank"), *[h[f].alias(f) for f in HIT_FIELDS],
+        F.when(h["pass_score"], F.lit("score")).otherwise(F.lit("keyword")).alias("passed_on")))
 
 
 def detailed_context(hits: Column) -> Column:
@@ -191,7 +207,10 @@ def filtered_profiles(profiles: DataFrame, index: DataFrame, encoder, **knn_opti
 
 
 def _final_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key, "keywords", F.explode("final").alias("h")).select(key, "keywords", "h.*")
+    # explode_outer plus a null filter: a plain explode makes the optimizer add a size() filter
+    # that evaluates the whole gate expression a second time.
+    rows = df.select(key, "keywords", F.explode_outer("final").alias("h")).where(F.col("h").isNotNull())
+    return rows.select(key, "keywords", "h.*")
 
 
 def profile_filter_hits(filtered: DataFrame, key: str = "profile_id") -> DataFrame:

@@ -66,3 +66,15 @@ def materialize(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     target = scratch_path(df.sparkSession, name)
     save_table(df, target, fmt)
     return df.sparkSession.read.format(fmt).load(target)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give ``df`` at least one partition per core before per-row heavy work.
+
+    Small tables often arrive as one file (one partition) and would be processed by one task.
+    Large inputs already have many splits and are returned untouched, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
