@@ -26,11 +26,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from yojana.functions.vectors import squared_norm
-from yojana.operators.joins import join_small
 from yojana.operators.knn import DEFAULT_BLOCK_ROWS, cogroup_candidates, merge_candidates, top_k_hits
+from yojana.sources.tables import materialize
 
 DEFAULT_PROBE_FRACTION = 0.25
 DEFAULT_TRAIN_ROWS = 200_000
@@ -63,7 +62,6 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    spark = queries.sparkSession
     n_index = index.count()
     n_queries = queries.count()
     if n_index == 0 or n_queries == 0 or k == 0:
@@ -102,10 +100,11 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
               .select("list",
                       F.greatest(F.lit(1), F.ceil(F.col("n_rows") / block_rows)).cast("int").alias("n_isub"),
                       F.greatest(F.lit(1), F.ceil(F.col("n_q") / block_rows)).cast("int").alias("n_qsub")))
-    q_side = (join_small(probed, blocks, "list", "inner", small_rows=n_lists)
+    # ``blocks`` has one row per cluster, so at most n_lists rows: a bounded broadcast.
+    q_side = (probed.join(F.broadcast(blocks), "list", "inner")
               .withColumn("qsub", F.pmod(F.xxhash64("qk"), F.col("n_qsub")).cast("int"))
               .withColumn("isub", F.explode(F.sequence(F.lit(0), F.col("n_isub") - 1))))
-    c_side = (join_small(assigned, blocks, "list", "inner", small_rows=n_lists)
+    c_side = (assigned.join(F.broadcast(blocks), "list", "inner")
               .withColumn("isub", F.pmod(F.xxhash64("row_id"), F.col("n_isub")).cast("int"))
               .withColumn("qsub", F.explode(F.sequence(F.lit(0), F.col("n_qsub") - 1))))
     query_type = queries.schema[query_key].dataType
@@ -120,7 +119,8 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
         if exclude_same:
             zeros = zeros.where(F.col("qk") != F.col(index_key))
         cand = cand.unionByName(zeros)
-    approx = merge_candidates(cand, k, query_key, index_key)
+    # Written once: both the check below and the answer read the stored candidates.
+    approx = materialize(merge_candidates(cand, k, query_key, index_key), "ivf-hits")
 
     # Exact answers where the probe cannot be trusted: zero queries and queries short of k hits.
     needed = min(k, n_index - (1 if exclude_same else 0))
@@ -133,24 +133,3 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
                        query_key=query_key, index_key=index_key, query_vec=query_vec, index_vec=index_vec,
                        exclude_same=exclude_same, n_queries=n_rest)
     return full.unionByName(exact)
-
-
-def recall_at_k(approx: DataFrame, exact: DataFrame, query_key: str, index_key: str, k: int) -> DataFrame:
-    """Per query, the share of its exact top-k rows found by ``approx`` (hit arrays of both).
-
-    A returned row tied in score with the exact k-th counts as found. Returns ``query_key, recall``.
-    """
-    e = exact.select(query_key, F.col("hits").alias("e"))
-    a = approx.select(query_key, F.col("hits").alias("a"))
-    j = e.join(a, query_key, "left")
-    kth = F.element_at("e", -1)["score"]
-    found = F.size(F.filter("e", lambda h: F.exists(F.coalesce("a", F.array().cast(
-        T.ArrayType(T.StructType([T.StructField("rank", T.IntegerType()), T.StructField(index_key, T.LongType()),
-                                  T.StructField("score", T.DoubleType())])))),
-        lambda x: (x[index_key] == h[index_key]))))
-    tied_extra = F.size(F.filter(F.coalesce("a", F.array().cast("array<struct<rank:int," + index_key
-                                                                 + ":bigint,score:double>>")),
-                                 lambda x: (x["score"] == kth) & ~F.exists("e", lambda h: h[index_key] == x[index_key])))
-    n = F.size("e")
-    return j.select(query_key, F.when(n == 0, F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), (found + tied_extra) / n)).alias("recall"))

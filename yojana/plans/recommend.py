@@ -67,8 +67,6 @@ def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str,
         texts = part if texts is None else texts.unionByName(part)
     k = max(kk for _, kk in presets.values())
     hits, n_texts = search_texts(texts, index, encoder, k, hit_payload(index), **knn_options)
-    # Written once: every preset (and every retry) reads the stored per-text hits.
-    hits = materialize(hits, "hits-by-text")
     hit_type = hits.schema["hits"].dataType
     out = spread(people)
     for out_col, (t, kk) in presets.items():

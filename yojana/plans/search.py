@@ -76,7 +76,8 @@ def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload: D
     hit = F.struct("rank", "scheme_id", "score", *payload_cols)
     grouped = (with_text.groupBy(text_col)
                .agg(F.array_sort(F.collect_list(hit)).alias("hits")))
-    return grouped, n_texts
+    # Written once: the size check before joining and every consumer read the stored hits.
+    return materialize(grouped, "hits-by-text"), n_texts
 
 
 def semantic_search(requests: DataFrame, index: DataFrame, encoder, k: int = 10, **knn_options) -> DataFrame:
@@ -183,8 +184,8 @@ def approximate_search_requests(spark: SparkSession, data_dir: str, k: int = SEA
     check_same_encoder(index, encoder)
     reqs = search_requests(read_table(spark, data_dir, "requests"))
     queries = materialize(embed(reqs.select("query_text").distinct(), "query_text", encoder), "search-queries")
-    hits = ivf_top_k(queries, index.select("scheme_id", "embedding"), k, query_key="query_text",
-                     probe_fraction=probe_fraction, **ivf_options)
+    hits = materialize(ivf_top_k(queries, index.select("scheme_id", "embedding"), k, query_key="query_text",
+                                 probe_fraction=probe_fraction, **ivf_options), "approximate-hits")
     joined = join_small(reqs, hits, "query_text", "inner", small_rows=queries.count())
     return explode_hits(joined.select("request_id", "hits")).select("request_id", "rank", "scheme_id", "score")
 
