@@ -108,9 +108,9 @@ def test_income_keyword_is_plain_truncated_digits(spark, income, word):
 
 
 def test_keywords_split_on_no_break_space(spark):
-    row = spark.range(1).select(profile_keywords(F.lit("daily wage worker"), F.lit("Tamil Nadu"),
+    row = spark.range(1).select(profile_keywords(F.lit("daily wage worker"), F.lit("Tamil\u00a0Nadu"),
                                                  F.lit("EWS"), F.lit("M"), F.lit(None).cast("double")).alias("k")).first()
-    assert row["k"] == ["daily", "wage", "worker", "tamil"]
+    assert row["k"] == ["daily", "wage", "worker", "tamil", "nadu"]
 
 
 # --- benefit amounts -----------------------------------------------------------------------------
