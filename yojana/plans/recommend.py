@@ -293,14 +293,18 @@ def answerable_requests(requests: DataFrame, modes=("filtered", "direct")) -> Da
 
 
 def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filtered", "direct"),
-                    **knn_options) -> DataFrame:
+                    staged: bool = True, **knn_options) -> DataFrame:
     """Answer each request with the preset it asks for, from its own form fields.
 
     A filtered request gets the gated top 15 (at most 8) and the detailed context; a direct request
     the top 8 unfiltered and the compact context. Returns ``request_id, mode, n_schemes,
-    scheme_ids, context, prompt`` plus the form fields.
+    scheme_ids, context, prompt`` plus the form fields. With ``staged`` the de-duplicated requests
+    are written once, so the request table is scanned and shuffled once.
     """
-    people = with_queries(answerable_requests(requests, modes))
+    reqs = answerable_requests(requests, modes)
+    if staged:
+        reqs = materialize(reqs, "answerable-requests")
+    people = with_queries(reqs)
     presets = {}
     if "filtered" in modes:
         presets["retrieved"] = ("query_filtered", FILTERED_K)

@@ -80,13 +80,18 @@ def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload: D
     return materialize(grouped, "hits-by-text"), n_texts
 
 
-def semantic_search(requests: DataFrame, index: DataFrame, encoder, k: int = 10, **knn_options) -> DataFrame:
+def semantic_search(requests: DataFrame, index: DataFrame, encoder, k: int = 10, staged: bool = True,
+                    **knn_options) -> DataFrame:
     """The k closest catalog rows for each search request's text, with the schemes' text.
 
     Equal texts are encoded and searched once; hits are then joined back to every request that
-    carries the text (broadcasting the per-text hits when their count allows it).
+    carries the text (broadcasting the per-text hits when their measured size allows it). With
+    ``staged`` the de-duplicated requests are written once, so the request table is scanned and
+    shuffled once although three steps read it.
     """
     reqs = search_requests(requests)
+    if staged:
+        reqs = materialize(reqs, "search-requests")
     hits, n_texts = search_texts(reqs.select("query_text"), index, encoder, k, HIT_TEXT_COLUMNS, **knn_options)
     joined = join_small(reqs, hits, "query_text", "inner", small_rows=n_texts)
     return explode_hits(joined.select("request_id", "hits")).select(
@@ -182,7 +187,7 @@ def approximate_search_requests(spark: SparkSession, data_dir: str, k: int = SEA
     encoder = HashingEncoder(64)
     index = hashed_index(spark, data_dir)
     check_same_encoder(index, encoder)
-    reqs = search_requests(read_table(spark, data_dir, "requests"))
+    reqs = materialize(search_requests(read_table(spark, data_dir, "requests")), "search-requests")
     queries = materialize(embed(reqs.select("query_text").distinct(), "query_text", encoder), "search-queries")
     hits = materialize(ivf_top_k(queries, index.select("scheme_id", "embedding"), k, query_key="query_text",
                                  probe_fraction=probe_fraction, **ivf_options), "approximate-hits")

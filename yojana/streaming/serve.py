@@ -77,13 +77,13 @@ def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
 
 def search_answerer(index: DataFrame, encoder, k: int = 10) -> Callable[[DataFrame], DataFrame]:
     def answer(batch: DataFrame) -> DataFrame:
-        return semantic_search(batch, index, encoder, k).select(*SEARCH_COLUMNS)
+        return semantic_search(batch, index, encoder, k, staged=False).select(*SEARCH_COLUMNS)
     return answer
 
 
 def recommend_answerer(index: DataFrame, encoder) -> Callable[[DataFrame], DataFrame]:
     def answer(batch: DataFrame) -> DataFrame:
-        return answer_requests(batch, index, encoder).select(*ANSWER_COLUMNS, "prompt")
+        return answer_requests(batch, index, encoder, staged=False).select(*ANSWER_COLUMNS, "prompt")
     return answer
 
 
