@@ -31,6 +31,7 @@ def data_dir(request):
     (R.recommend_requests_job, R.RECOMMEND_REQUESTS_SQL),
     (Q.dedupe_requests, Q.DEDUPE_REQUESTS_SQL),
     (Q.validate_requests, Q.VALIDATE_REQUESTS_SQL),
+    (Q.centre_load, Q.CENTRE_LOAD_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_job_matches_sql(spark, data_dir, job, sql):
     got = job(spark, data_dir)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from yojana.functions.text import normalize_token
 from yojana.operators import profiles as P
+from yojana.operators.joins import join_small
 from yojana.sources.tables import read_table
 
 DEDUPED_COLUMNS = ["request_id", "received_at", "submitted_at", "centre_code", "mode", "profile_id", "n_copies"]
@@ -61,3 +64,47 @@ SELECT request_id, mode_norm,
     lambda e: e IS NOT NULL) AS errors
 FROM n
 """
+
+
+def centre_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per service centre and day: distinct requests, retried copies, and requests per mode.
+
+    One centre may carry a large share of all requests. The per-(centre, day, request) step and the
+    per-(centre, day) totals are both grouped aggregates that combine map-side, so a busy centre's
+    rows are reduced in every task before any shuffle. Centres come from the reference table
+    (joined after a size check); requests with a null or unknown code are kept with null location.
+    """
+    reqs = read_table(spark, data_dir, "requests").select(
+        "request_id", "centre_code", F.to_date("received_at").alias("day"), normalize_token("mode").alias("mode"))
+    per_request = reqs.groupBy("centre_code", "day", "request_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("mode").alias("mode"))
+    per_day = per_request.groupBy("centre_code", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_retry_copies"),
+        F.count_if(F.col("mode") == "direct").alias("n_direct"),
+        F.count_if(F.col("mode") == "filtered").alias("n_filtered"),
+        F.count_if(F.col("mode") == "search").alias("n_search"),
+        F.count_if(F.col("mode").isNull() | ~F.col("mode").isin(P.REQUEST_MODES)).alias("n_bad_mode"),
+    )
+    centres = read_table(spark, data_dir, "centres").select("centre_code", "state", "district", "kind")
+    return join_small(per_day, centres, "centre_code", "left").select(
+        "centre_code", "state", "district", "kind", "day", "n_requests", "n_retry_copies", "n_direct",
+        "n_filtered", "n_search", "n_bad_mode")
+
+
+CENTRE_LOAD_SQL = """
+WITH r AS (
+  SELECT centre_code, CAST(received_at AS DATE) AS day, request_id, count(*) AS copies,
+         any_value(lower(trim(mode))) AS mode
+  FROM requests GROUP BY centre_code, CAST(received_at AS DATE), request_id),
+d AS (
+  SELECT centre_code, day, count(*) AS n_requests, sum(copies) - count(*) AS n_retry_copies,
+         count(*) FILTER (WHERE mode = 'direct') AS n_direct,
+         count(*) FILTER (WHERE mode = 'filtered') AS n_filtered,
+         count(*) FILTER (WHERE mode = 'search') AS n_search,
+         count(*) FILTER (WHERE mode IS NULL OR mode NOT IN ('direct', 'filtered', 'search')) AS n_bad_mode
+  FROM r GROUP BY centre_code, day)
+SELECT d.centre_code, c.state, c.district, c.kind, d.day, d.n_requests, CAST(d.n_retry_copies AS BIGINT) AS n_retry_copies,
+       d.n_direct, d.n_filtered, d.n_search, d.n_bad_mode
+FROM d LEFT JOIN centres c ON c.centre_code = d.centre_code
+"""
