@@ -41,12 +41,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+def _any_case(word: str) -> str:
+    """A glob matching ``word`` in any letter case."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in word)
+
+
 def read_csv_dir(spark: SparkSession, path: str, prefer: str = PREFERRED_MARK) -> DataFrame:
-    """Read the ``.csv`` files of a folder, only those whose name contains ``prefer`` if any does."""
+    """Read the ``.csv`` files of a folder (any case), only those whose name contains ``prefer``
+    (any case) if any does."""
     base = path.rstrip("/")
-    preferred = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{prefer}*.csv")
+    marked = f"*{_any_case(prefer)}*{_any_case('.csv')}"
+    preferred = (spark.read.format("binaryFile").option("pathGlobFilter", marked)
                  .load(base).select("path").limit(1).count())
-    pattern = f"*{prefer}*.csv" if preferred else "*.csv"
+    pattern = marked if preferred else f"*{_any_case('.csv')}"
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("pathGlobFilter", pattern).csv(base))
 
