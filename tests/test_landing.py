@@ -76,23 +76,21 @@ ODD_ROWS = [
 
 @pytest.mark.parametrize("line_end, bom, final_newline", [("\n", False, True), ("\r\n", True, False)])
 def test_round_trip_and_quarantine(spark, line_end, bom, final_newline):
-    text = _csv_text(ODD_ROWS, line_end, bom, final_newline)
-    # A short record (7 fields) in the middle goes to quarantine but keeps its number.
-    lines = text.split(line_end)
-    short = ",".join(["x"] * 7)
-    text = text.replace(lines[-1] if final_newline is False else "", "", 0)
-    body = _csv_text(ODD_ROWS[:1], line_end, bom, True) + short + line_end + _csv_text(ODD_ROWS[1:], line_end,
-                                                                                         False, final_newline).split(line_end, 1)[1]
-    files = spark.createDataFrame([(7, "landing/x/Updated_1.CSV", body), (8, "landing/x/other.csv", "ignored"),
-                                   (9, "landing/x/notes.txt", "n")], "file_id long, path string, content string")
-    spark_dir = scratch_path(spark, "landing-test")
-    out = L.ingest_catalog(files, spark_dir + "/raw", spark_dir + "/snap", spark_dir + "/quarantine")
+    # A short record (7 fields) sits between the first and second rows: it goes to quarantine but
+    # keeps its record number, so the rows after it are numbered 3 and 4.
+    head = _csv_text(ODD_ROWS[:1], line_end, bom, True)
+    short = ",".join(["x"] * 7) + line_end
+    tail = _csv_text(ODD_ROWS[1:], line_end, False, final_newline).split(line_end, 1)[1]
+    files = spark.createDataFrame([(7, "landing/x/Updated_1.CSV", head + short + tail),
+                                   (8, "landing/x/other.csv", "ignored"), (9, "landing/x/notes.txt", "n")],
+                                  "file_id long, path string, content string")
+    base = scratch_path(spark, "landing-test")
+    out = L.ingest_catalog(files, base + "/raw", base + "/snap", base + "/quarantine")
     raw = to_frame(out["raw"]).sort_values("record_no")
     assert raw.record_no.tolist() == [1, 3, 4]
     expected = [[v if v != "" else None for v in r] for r in ODD_ROWS]
     assert [list(r) for r in raw[COLS].itertuples(index=False, name=None)] == expected
-    q = to_frame(out["quarantine"])
-    assert q.values.tolist() == [[7, 2, 7]]
+    assert to_frame(out["quarantine"]).values.tolist() == [[7, 2, 7]]
 
 
 def test_snapshot_created_once_unless_refreshed(spark):
