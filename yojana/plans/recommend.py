@@ -391,12 +391,13 @@ def recommend_filtered_job(spark: SparkSession, data_dir: str, generator=None,
     """
     recs = recommend_filtered(filtered_profiles_job(spark, data_dir))
     prompts_target = prompts_target or scratch_path(spark, "filtered-prompts")
-    save_table(recs.withColumn("prompt_hash", prompt_hash()), prompts_target)
-    stored = spark.read.parquet(prompts_target)
+    save_table(recs.select("profile_id", prompt_hash().alias("prompt_hash"), "prompt"), prompts_target)
     if generator is not None:
-        generate_once(stored.select("profile_id", "prompt"), generator,
+        generate_once(spark.read.parquet(prompts_target).select("profile_id", "prompt"), generator,
                       answers_target or scratch_path(spark, "filtered-answers"), ["profile_id"])
-    return stored.select("profile_id", "n_schemes", "scheme_ids", "context", "prompt")
+    # The hits behind ``recs`` are stored, so returning the plan (rather than reading the wide
+    # prompt table back) only repeats a broadcast join and per-row expressions.
+    return recs
 
 
 def recommend_direct_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,16 +407,20 @@ def recommend_direct_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_requests_job(spark: SparkSession, data_dir: str, generator=None,
                            answers_target: str | None = None) -> DataFrame:
-    """Answer every filtered or direct request; answers are written keyed by request_id."""
+    """Answer every filtered or direct request; answers are written keyed by request_id.
+
+    Prompts are built (and sent, once each) only when a generator is supplied.
+    """
     index, encoder = _index(spark, data_dir)
     answers = answer_requests(read_table(spark, data_dir, "requests"), index, encoder)
     answers_target = answers_target or scratch_path(spark, "request-answers")
-    save_table(answers, answers_target)
+    keep = ["request_id", "mode", "n_schemes", "scheme_ids", "context"]
+    save_table(answers.select(*keep, *(["prompt"] if generator is not None else [])), answers_target)
     stored = spark.read.parquet(answers_target)
     if generator is not None:
         generate_once(stored.select("request_id", "prompt"), generator,
                       scratch_path(spark, "request-replies"), ["request_id"], on_error="capture")
-    return stored.select("request_id", "mode", "n_schemes", "scheme_ids", "context")
+    return stored.select(*keep)
 
 
 def render_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +430,9 @@ def render_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("profile").alias("source"), F.col("profile_id").alias("id"), F.lit("filtered").alias("template"),
         "context", "prompt")
     index, encoder = _index(spark, data_dir)
-    answers = materialize(answer_requests(read_table(spark, data_dir, "requests"), index, encoder), "request-answers")
+    # The search behind the answers is stored once inside answer_requests; both uses below only
+    # re-run the cheap join and projection, so the large prompt texts are never stored twice.
+    answers = answer_requests(read_table(spark, data_dir, "requests"), index, encoder)
     own = answers.select(F.lit("request").alias("source"), F.col("request_id").alias("id"),
                          F.col("mode").alias("template"), "context", "prompt")
     short = (answers.where(F.col("mode") == "direct")
