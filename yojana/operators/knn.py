@@ -33,10 +33,22 @@ _SENTINEL = np.int64(-(1 << 62))  # key of an empty candidate slot; sorts after
 _SCALE = 1_000_000                # scores are kept as integers in millionths
 _QUANTUM = Decimal("0.000001")
 
-DEFAULT_BLOCK_ROWS = 20_000
+DEFAULT_BLOCK_BYTES = 64 << 20
 DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 
 
+def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
+    """Rows per block so one block's vectors take about ``block_bytes`` as float64.
+
+    Pairing hash blocks shuffles about nQ * nI * (1/Sq + 1/Si) rows, so blocks should be as large
+    as task memory allows: about 131k rows at 64 dimensions, 22k at 384.
+    """
+    return max(1_000, block_bytes // (8 * max(dim, 1)))
+
+
+DEFAULT_BLOCK_ROWS = default_block_rows(64)
+
+
 def round_keys(r: np.ndarray) -> np.ndarray:
     """Scores rounded half away from zero to 6 places, as integers in millionths.
 
@@ -211,7 +223,7 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
                index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
                exclude_same: bool = False, strategy: str = "auto",
                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-               block_rows: int = DEFAULT_BLOCK_ROWS, n_queries: int | None = None) -> DataFrame:
+               block_rows: int | None = None, n_queries: int | None = None) -> DataFrame:
     """For each distinct query, its k best index rows as ``query_key, hits``.
 
     ``hits`` is an array of ``struct<rank int, <index_key> bigint, score double>`` in rank order.
@@ -230,6 +242,7 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
                 T.StructField("score", T.DoubleType())])))]))
     n_queries = queries.count() if n_queries is None else n_queries
     dim = _vector_dim(queries, query_vec) or _vector_dim(index, index_vec) or 64
+    block_rows = block_rows or default_block_rows(dim)
     query_bytes = n_queries * (dim * 8 + 64)
     if strategy == "auto":
         strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "blocked"
@@ -297,7 +310,7 @@ def _block_pairs(a_ids, A, b_ids, B, threshold_key: int, same_block: bool):
 
 def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id", vec: str = "embedding",
                   strategy: str = "auto", max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int | None = None) -> DataFrame:
     """Every unordered pair of distinct keys whose rounded cosine is at least ``threshold``.
 
     ``vectors`` holds one valid vector per key. Returns ``<key>_a < <key>_b, score``. No cap: every
@@ -309,6 +322,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
     ka, kb = f"{key}_a", f"{key}_b"
     n = vectors.count()
     dim = _vector_dim(vectors, vec) or 64
+    block_rows = block_rows or default_block_rows(dim)
     nbytes = n * (dim * 8 + 64)
     if strategy == "auto":
         strategy = "broadcast" if nbytes <= max_broadcast_bytes else "blocked"

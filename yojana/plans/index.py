@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yojana.functions.encoders import HashingEncoder, embed
 from yojana.operators.catalog import clean_catalog, fill_null_text
 from yojana.session import scratch_path
-from yojana.sources.tables import read_table, save_table, spread
+from yojana.sources.tables import save_table, spread
 
 # Columns of the vector table, in order. ``details`` is left out: it is never searched or shown.
 INDEX_COLUMNS = ["scheme_id", "scheme_name", "category", "level", "eligibility", "benefits",
