@@ -66,3 +66,18 @@ def test_restart_with_retries_in_later_files(spark, sf01_dir):
     expected = S.semantic_search(requests, index, encoder, 10).select(*V.SEARCH_COLUMNS)
     assert_same_rows(got, expected)
     assert got.count() == got.dropDuplicates(["request_id", "rank"]).count()
+
+
+def test_stream_generation_runs_once_per_request(spark, sf01_dir):
+    from yojana.plans.generation import TemplateGenerator
+
+    sink, ckpt = scratch_path(spark, "gen-sink"), scratch_path(spark, "gen-ckpt")
+    V.recommend_stream_job(spark, os.path.join(data_root(), "sf0.001"), sink=sink, checkpoint=ckpt,
+                           generator=TemplateGenerator())
+    replies = spark.read.parquet(sink + "-replies")
+    answered = V.read_sink(spark, sink, V.ANSWER_COLUMNS).count()
+    assert replies.count() == answered == replies.select("request_id").distinct().count()
+    # A restart with nothing new neither answers nor generates again.
+    V.recommend_stream_job(spark, os.path.join(data_root(), "sf0.001"), sink=sink, checkpoint=ckpt,
+                           generator=TemplateGenerator())
+    assert spark.read.parquet(sink + "-replies").count() == answered

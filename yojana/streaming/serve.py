@@ -42,21 +42,28 @@ def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
 
 
 def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-          available_now: bool = True, generator=None) -> None:
+          available_now: bool = True, generator=None, replies: str | None = None) -> None:
     """Run ``answer`` on each micro-batch and write its rows idempotently per batch id.
 
+    With a ``generator``, each answered request's prompt is sent once: replies are stored keyed by
+    request_id and prompt hash in ``replies`` (default ``<sink>-replies``), and a replayed batch
+    finds its replies there instead of calling the generator again.
+
     With ``available_now`` the query processes everything present and stops; otherwise it keeps
-    running (the caller owns the returned query's lifetime through ``spark.streams``).
+    running and the caller manages it through ``spark.streams``.
     """
+    replies = replies or f"{sink.rstrip('/')}-replies"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             out = answer(batch)
-            if generator is not None:
-                from yojana.plans.generation import generate
-                out = generate(out, generator, on_error="capture")
             out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            if generator is not None:
+                from yojana.plans.generation import generate_once
+                written = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id}")
+                generate_once(written.select("request_id", "prompt"), generator, replies, ["request_id"],
+                              on_error="capture")
         finally:
             batch.unpersist()
 
