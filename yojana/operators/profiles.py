@@ -96,7 +96,7 @@ def validate_requests(requests: DataFrame, centres: DataFrame) -> DataFrame:
     reqs = dedupe_requests(requests, ["mode", "centre_code", "occupation", "state", "category", "age",
                                       "income", "query_text"])
     known = centres.select("centre_code").distinct().withColumn("known_centre", F.lit(True))
-    # Centres are a small reference table (broadcast after a count); at most one match per request.
+    # Centres are a small lookup table (broadcast after a size check); at most one match per request.
     joined = join_small(reqs, known, "centre_code", "left")
     mode_norm = normalize_token("mode")
     is_search = F.coalesce(mode_norm == "search", F.lit(False))

@@ -104,7 +104,7 @@ def extract_benefit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_scheme.select("scheme_id", annual_amount("benefits").alias("annual_amount"))
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 BUILD_CLEAN_CATALOG_SQL = CLEAN_CATALOG_SQL
 BUILD_VECTOR_INDEX_HASHED_SQL = VECTOR_INDEX_HASHED_SQL

@@ -45,7 +45,7 @@ def index_payload(index: DataFrame, cols: list[str]) -> DataFrame:
     return index.groupBy("scheme_id").agg(*[F.first(c).alias(c) for c in cols])
 
 
-# --- reference SQL (DuckDB dialect) used by the tests to check these jobs independently ---------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 # The clean catalog: required fields present, ``category`` renamed, combined text skipping nulls.
 CLEAN_CATALOG_SQL = """

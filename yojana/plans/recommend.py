@@ -3,7 +3,7 @@
 Plan shape. Each distinct search text is encoded and searched once (top 15 serves both presets: the
 direct preset's top 8 is its prefix). The per-text hit arrays, with each scheme's display text,
 lower-cased match text and yearly amount attached, are joined to the people by text; that join
-broadcasts the hit arrays when their counted size allows, so profiles are not shuffled at all.
+broadcasts the hit arrays when their measured size allows, so profiles are not shuffled at all.
 Everything per person (gate, cap, renumbering, counts, context, prompt) is then an array
 expression on that person's row.
 """
@@ -464,7 +464,7 @@ def capture_generation_errors_job(spark: SparkSession, data_dir: str, generator=
 DIRECT_PROMPT_LIMIT = 3000
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 # Unicode white space (the set Java's (?U)\s matches), for splitting keyword text.
 _WHITESPACE_RE = r"[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"

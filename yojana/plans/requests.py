@@ -23,7 +23,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.validate_requests(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "centres"))
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 DEDUPE_REQUESTS_SQL = """
 SELECT request_id, any_value(received_at) AS received_at, any_value(submitted_at) AS submitted_at,
@@ -71,7 +71,7 @@ def centre_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One centre may carry a large share of all requests. The per-(centre, day, request) step and the
     per-(centre, day) totals are both grouped aggregates that combine map-side, so a busy centre's
-    rows are reduced in every task before any shuffle. Centres come from the reference table
+    rows are reduced in every task before any shuffle. Centres come from the lookup table
     (joined after a size check); requests with a null or unknown code are kept with null location.
     """
     reqs = read_table(spark, data_dir, "requests").select(

@@ -204,7 +204,7 @@ def approximate_similar_schemes(spark: SparkSession, data_dir: str, k: int = SIM
     return explode_hits(hits).select("scheme_id", "rank", "neighbor_id", "score")
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 _SEARCH_REQUESTS_CTE = """
 reqs AS (SELECT request_id, any_value(query_text) AS query_text FROM requests

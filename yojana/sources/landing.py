@@ -204,7 +204,7 @@ def snapshot_catalog(spark: SparkSession, data_dir: str, snapshot_target: str |
     return out["snapshot"]
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 SELECT_CATALOG_FILES_SQL = """
 WITH f AS (
