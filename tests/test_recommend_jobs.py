@@ -36,3 +36,26 @@ def data_dir(request):
 def test_job_matches_sql(spark, data_dir, job, sql):
     got = job(spark, data_dir)
     assert_same_rows(got, run_sql(data_dir, sql))
+
+
+def test_request_latency_against_pandas(spark, data_dir):
+    """Counts and maximum exactly; percentiles within the sketch's rank error."""
+    import duckdb
+    con = duckdb.connect()
+    raw = con.sql(f"SELECT DISTINCT request_id, client, lower(trim(mode)) AS mode, "
+                  f"epoch_us(received_at) AS r, epoch_us(submitted_at) AS s "
+                  f"FROM read_parquet('{data_dir}/requests.parquet')").df()
+    raw["d"] = (raw["r"] - raw["s"]) / 1e6
+    got = Q.request_latency(spark, data_dir).toPandas()
+    assert got.n_requests.sum() == raw.request_id.nunique()
+    for _, row in got.iterrows():
+        grp = raw[(raw.client == row.client) & ((raw["mode"] == row["mode"]) if row["mode"] is not None
+                                                else raw["mode"].isna())]
+        d = grp["d"].dropna().sort_values().to_numpy()
+        assert row.n_requests == len(grp) and row.n_no_client_time == grp["d"].isna().sum()
+        assert row.n_late == (d > 3600).sum()
+        if len(d):
+            assert row.max_delay_s == pytest.approx(d.max())
+            for q, col in [(0.5, "p50_delay_s"), (0.95, "p95_delay_s")]:
+                rank = (d <= row[col]).mean()
+                assert abs(rank - q) <= 0.01 + 1 / len(d)

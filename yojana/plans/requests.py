@@ -108,3 +108,33 @@ SELECT d.centre_code, c.state, c.district, c.kind, d.day, d.n_requests, CAST(d.n
        d.n_direct, d.n_filtered, d.n_search, d.n_bad_mode
 FROM d LEFT JOIN centres c ON c.centre_code = d.centre_code
 """
+
+
+# A request counts as late when the client submitted it more than this many seconds before the
+# server received it.
+LATE_AFTER_SECONDS = 3600
+# Rank accuracy of the latency percentiles (relative rank error about 1 / accuracy).
+PERCENTILE_ACCURACY = 10_000
+
+
+def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between client submission and server receipt, per client and normalised mode.
+
+    Over distinct requests (retries once): how many there are, how many lack a client time, how
+    many arrived late, and the median, 95th percentile and maximum delay in seconds. A single
+    client and mode can hold a large share of all requests, so the percentiles come from a
+    mergeable sketch (``percentile_approx``) that combines map-side; counts and maximum are exact.
+    """
+    reqs = P.dedupe_requests(read_table(spark, data_dir, "requests").select(
+        "request_id", "client", "mode", "received_at", "submitted_at"), ["client", "mode", "received_at", "submitted_at"])
+    delay = F.expr("timestampdiff(MICROSECOND, submitted_at, received_at)") / F.lit(1_000_000.0)
+    rows = reqs.select("client", normalize_token("mode").alias("mode"), delay.alias("delay_s"))
+    quantiles = F.percentile_approx("delay_s", [0.5, 0.95], PERCENTILE_ACCURACY)
+    return (rows.groupBy("client", "mode").agg(
+                F.count(F.lit(1)).alias("n_requests"),
+                F.count_if(F.col("delay_s").isNull()).alias("n_no_client_time"),
+                F.count_if(F.col("delay_s") > LATE_AFTER_SECONDS).alias("n_late"),
+                quantiles.alias("q"),
+                F.max("delay_s").alias("max_delay_s"))
+            .select("client", "mode", "n_requests", "n_no_client_time", "n_late",
+                    F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p95_delay_s"), "max_delay_s"))
