@@ -109,3 +109,13 @@ def test_similar_pairs_threshold_inclusive(spark, strategy):
     got = similar_pairs(df, 0.9, strategy=strategy, block_rows=2).toPandas()
     pairs = sorted(zip(got.scheme_id_a, got.scheme_id_b))
     assert pairs == [(1, 2), (1, 4), (2, 4)]
+
+
+def test_index_refuses_queries_from_another_encoder(spark):
+    from yojana.functions.encoders import HashingEncoder
+    from yojana.plans.index import build_vector_index
+    from yojana.sources.tables import read_table
+    index = build_vector_index(read_table(spark, os.path.join(data_root(), "sf0.001"), "schemes"), HashingEncoder(64))
+    texts = spark.createDataFrame([("farmer Bihar government scheme",)], "query_text string")
+    with pytest.raises(ValueError, match="hashing-md5-64"):
+        S.search_texts(texts, index, HashingEncoder(32), 10, ["scheme_name"])

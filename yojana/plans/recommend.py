@@ -132,11 +132,12 @@ def _shown(c: str) -> Column:
 
 
 def _income_shown() -> Column:
-    """Whole rupees in plain digits, otherwise two decimals; 'not given' when missing."""
+    """Whole rupees as plain digits with '.0' (80000.0, 15000000.0), other amounts in their
+    shortest decimal form; 'not given' when missing."""
     inc = F.col("income")
     return (F.when(inc.isNull(), F.lit("not given"))
-             .when(inc == F.floor(inc), income_text(inc))
-             .otherwise(F.format_string("%.2f", inc)))
+             .when(inc == F.floor(inc), F.concat(income_text(inc), F.lit(".0")))
+             .otherwise(inc.cast("string")))
 
 
 def display_name() -> Column:
@@ -491,8 +492,8 @@ def _sql_literal(text: str) -> str:
 def _prompt_sql(template: list[str], context: str = "context") -> str:
     fields = {
         "name": f"CASE WHEN name IS NULL OR regexp_matches(name, '{_BLANK_RE}') THEN 'User' ELSE name END",
-        "income": ("coalesce(CASE WHEN income = floor(income) THEN CAST(CAST(trunc(income) AS BIGINT) AS VARCHAR) "
-                   "ELSE printf('%.2f', income) END, 'not given')"),
+        "income": ("coalesce(CASE WHEN income = floor(income) THEN CAST(CAST(trunc(income) AS BIGINT) AS VARCHAR) || '.0' "
+                   "ELSE CAST(income AS VARCHAR) END, 'not given')"),
         "age": "coalesce(CAST(age AS VARCHAR), 'not given')",
         "context": f"coalesce({context}, '')",
     }
