@@ -72,3 +72,8 @@ def first_line(c: str | Column) -> Column:
 def normalize_token(c: str | Column) -> Column:
     """Trimmed, lower-cased value; null stays null."""
     return F.lower(F.trim(_col(c)))
+
+
+def is_blank(c: str | Column) -> Column:
+    """True when the text is empty or only Unicode white space (null stays null)."""
+    return _col(c).rlike(r"(?U)^\s*$")

@@ -9,6 +9,7 @@ from yojana.operators.joins import join_small
 from yojana.functions.text import (
     DIRECT_QUERY_SUFFIX,
     FILTERED_QUERY_SUFFIX,
+    is_blank,
     normalize_token,
     profile_keywords,
     profile_query,
@@ -105,6 +106,6 @@ def validate_requests(requests: DataFrame, centres: DataFrame) -> DataFrame:
         _flag("mode", mode_norm.isNull() | ~mode_norm.isin(REQUEST_MODES)),
         _flag("centre", F.col("known_centre").isNull()),
         *[F.when(~is_search, f) for f in form],
-        F.when(is_search, _flag("query", F.col("query_text").isNull() | F.col("query_text").rlike(r"^\s*$"))),
+        F.when(is_search, _flag("query", F.col("query_text").isNull() | is_blank("query_text"))),
     ]
     return joined.select("request_id", mode_norm.alias("mode_norm"), error_list(flags).alias("errors"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yojana.functions.amounts import annual_amount
+from yojana.functions.text import is_blank
 from yojana.functions.encoders import HashingEncoder
 from yojana.operators import vectors as V
 from yojana.operators.catalog import REQUIRED_COLUMNS, clean_catalog
@@ -56,7 +57,7 @@ def audit_catalog(schemes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("scheme_name").isNull() | F.col("eligibility").isNull(), n).otherwise(0)).alias("n_dropped"),
         (F.sum(n) - F.count(F.lit(1))).alias("n_repeated_rows"),
         F.count_distinct("scheme_id").alias("n_distinct_ids"),
-        F.sum(F.when(F.col("eligibility").isNotNull() & F.col("eligibility").rlike(r"^\s*$"), n)
+        F.sum(F.when(F.col("eligibility").isNotNull() & is_blank("eligibility"), n)
               .otherwise(0)).alias("n_blank_eligibility"),
     )
     relisted = (schemes.where(F.col("slug").isNotNull())
@@ -118,7 +119,7 @@ SELECT count(*) AS n_rows,
        count(DISTINCT scheme_id) AS n_distinct_ids,
        (SELECT count(*) FROM (SELECT slug FROM schemes WHERE slug IS NOT NULL GROUP BY slug
                               HAVING count(DISTINCT scheme_id) >= 2)) AS n_relisted_slugs,
-       count(*) FILTER (WHERE eligibility IS NOT NULL AND regexp_matches(eligibility, '^[\t\n\x0B\f\r ]*$'))
+       count(*) FILTER (WHERE eligibility IS NOT NULL AND regexp_matches(eligibility, '^[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$'))
          AS n_blank_eligibility
 FROM schemes
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yojana.functions.amounts import annual_amount
 from yojana.functions.encoders import HashingEncoder
-from yojana.functions.text import blank_if_null, first_line, income_text, normalize_token, truncate
+from yojana.functions.text import blank_if_null, first_line, income_text, is_blank, normalize_token, truncate
 from yojana.operators.joins import join_small
 from yojana.operators.profiles import dedupe_requests, profile_queries, validate_profiles, with_queries
 from yojana.plans.generation import TemplateGenerator, generate, generate_once
@@ -142,7 +142,7 @@ def _income_shown() -> Column:
 
 def display_name() -> Column:
     """The person's name, or 'User' when it is missing or blank."""
-    return F.when(F.col("name").isNull() | F.col("name").rlike(r"^\s*$"), F.lit("User")).otherwise(F.col("name"))
+    return F.when(F.col("name").isNull() | is_blank("name"), F.lit("User")).otherwise(F.col("name"))
 
 
 # Prompt templates. Each is a list of literal strings and field names, concatenated in order.
@@ -469,7 +469,7 @@ DIRECT_PROMPT_LIMIT = 3000
 
 # Unicode white space (the set Java's (?U)\s matches), for splitting keyword text.
 _WHITESPACE_RE = r"[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
-_BLANK_RE = r"^[\t\n\x0B\f\r ]*$"
+_BLANK_RE = r"^[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$"
 
 
 def _keywords_sql() -> str:

@@ -32,6 +32,9 @@ SELECT request_id, any_value(received_at) AS received_at, any_value(submitted_at
 FROM requests GROUP BY request_id
 """
 
+# Text that is empty or only Unicode white space.
+_BLANK_SQL_RE = r"^[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$"
+
 # Domain checks of the intake form, shared by the profile and request checks.
 FORM_ERRORS_SQL = """
   CASE WHEN occupation IS NULL OR occupation NOT IN ('farmer', 'student', 'daily wage worker',
@@ -59,7 +62,7 @@ SELECT request_id, mode_norm,
     CASE WHEN mode_norm IS NULL OR mode_norm NOT IN ('direct', 'filtered', 'search') THEN 'mode' END,
     CASE WHEN centre_code IS NULL OR NOT known THEN 'centre' END]
     || CASE WHEN is_search THEN []::VARCHAR[] ELSE [{FORM_ERRORS_SQL}] END
-    || CASE WHEN is_search AND (query_text IS NULL OR regexp_matches(query_text, '^[\t\n\x0B\f\r ]*$'))
+    || CASE WHEN is_search AND (query_text IS NULL OR regexp_matches(query_text, '{_BLANK_SQL_RE}'))
             THEN ['query'] ELSE []::VARCHAR[] END,
     lambda e: e IS NOT NULL) AS errors
 FROM n

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yojana.functions.encoders import HashingEncoder, check_same_encoder, embed
-from yojana.functions.text import normalize_token
+from yojana.functions.text import is_blank, normalize_token
 from yojana.operators.ann import ivf_top_k
 from yojana.operators.catalog import clean_catalog
 from yojana.operators.joins import join_small
@@ -37,7 +37,7 @@ def search_requests(requests: DataFrame) -> DataFrame:
     """Search-mode requests with a non-blank query text, one row per request_id."""
     rows = (requests.select("request_id", "mode", "query_text")
             .where((normalize_token("mode") == "search")
-                   & F.col("query_text").isNotNull() & (F.trim("query_text") != "")))
+                   & F.col("query_text").isNotNull() & ~is_blank("query_text")))
     return dedupe_by_id(rows.select("request_id", "query_text"), "request_id")
 
 
@@ -206,9 +206,10 @@ def approximate_similar_schemes(spark: SparkSession, data_dir: str, k: int = SIM
 
 # --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
-_SEARCH_REQUESTS_CTE = """
+_SEARCH_REQUESTS_CTE = r"""
 reqs AS (SELECT request_id, any_value(query_text) AS query_text FROM requests
-         WHERE lower(trim(mode)) = 'search' AND query_text IS NOT NULL AND trim(query_text) <> ''
+         WHERE lower(trim(mode)) = 'search' AND query_text IS NOT NULL
+           AND NOT regexp_matches(query_text, '^[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
          GROUP BY request_id)
 """
 
