@@ -108,7 +108,9 @@ def block_top_k(q_ids: np.ndarray, Q: np.ndarray, c_ids: np.ndarray, C: np.ndarr
         rows, cols = np.nonzero(sel)
         out_keys[s:e, :kk] = keys[rows, cols].reshape(e - s, kk)
         out_ids[s:e, :kk] = c_ids[cols].reshape(e - s, kk)
-    return out_keys, out_ids
+    # Selection leaves each row in id order; put it in rank order (score desc, id asc).
+    order = np.lexsort((out_ids, -out_keys), axis=1)
+    return np.take_along_axis(out_keys, order, 1), np.take_along_axis(out_ids, order, 1)
 
 
 def merge_top_k(keys_a, ids_a, keys_b, ids_b, k: int):
