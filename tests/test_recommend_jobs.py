@@ -27,6 +27,7 @@ def data_dir(request):
     (R.recommend_filtered_job, R.RECOMMEND_FILTERED_SQL),
     (R.benefit_total_job, R.BENEFIT_TOTAL_SQL),
     (R.scheme_reach_job, R.SCHEME_REACH_SQL),
+    (R.scheme_reach_by_state_job, R.SCHEME_REACH_BY_STATE_SQL),
     (R.recommend_direct_job, R.RECOMMEND_DIRECT_SQL),
     (R.recommend_requests_job, R.RECOMMEND_REQUESTS_SQL),
     (Q.dedupe_requests, Q.DEDUPE_REQUESTS_SQL),

@@ -205,11 +205,12 @@ def filtered_profiles(profiles: DataFrame, index: DataFrame, encoder, **knn_opti
                   .withColumn("final", gate_hits(F.col("retrieved"))))
 
 
-def _final_rows(df: DataFrame, key: str) -> DataFrame:
+def _final_rows(df: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
     # explode_outer plus a null filter: a plain explode makes the optimizer add a size() filter
     # that evaluates the whole gate expression a second time.
-    rows = df.select(key, "keywords", F.explode_outer("final").alias("h")).where(F.col("h").isNotNull())
-    return rows.select(key, "keywords", "h.*")
+    rows = (df.select(key, *carry, "keywords", F.explode_outer("final").alias("h"))
+            .where(F.col("h").isNotNull()))
+    return rows.select(key, *carry, "keywords", "h.*")
 
 
 def profile_filter_hits(filtered: DataFrame, key: str = "profile_id") -> DataFrame:
@@ -282,6 +283,21 @@ def scheme_reach(filtered: DataFrame, key: str = "profile_id") -> DataFrame:
     )
 
 
+def scheme_reach_by_state(filtered: DataFrame, key: str = "profile_id") -> DataFrame:
+    """``scheme_reach`` split by the person's state as stored (null kept as its own group).
+
+    A popular scheme in a populous state is a hot group; the distinct count runs as two grouped
+    aggregates (by state, scheme and person, then by state and scheme), both combining map-side.
+    """
+    rows = _final_rows(filtered, key, carry=("state",))
+    return rows.groupBy("state", "scheme_id").agg(
+        F.count_distinct(key).alias("n_profiles"),
+        F.count(F.lit(1)).alias("n_hits"),
+        F.min("rank").cast("int").alias("best_rank"),
+        F.count_if(F.col("passed_on") == "score").alias("n_on_score"),
+    )
+
+
 # --- requests: the direct preset and mixed batches -----------------------------------------------
 
 def answerable_requests(requests: DataFrame, modes=("filtered", "direct")) -> DataFrame:
@@ -383,6 +399,10 @@ def scheme_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheme_reach(filtered_profiles_job(spark, data_dir))
 
 
+def scheme_reach_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheme_reach_by_state(filtered_profiles_job(spark, data_dir))
+
+
 def recommend_filtered_job(spark: SparkSession, data_dir: str, generator=None,
                            prompts_target: str | None = None, answers_target: str | None = None) -> DataFrame:
     """Filtered recommendation for every profile.
@@ -593,6 +613,14 @@ SELECT scheme_id, count(DISTINCT pk) AS n_profiles, count(*) AS n_hits, CAST(min
 FROM kept GROUP BY scheme_id
 """
 
+SCHEME_REACH_BY_STATE_SQL = f"""
+WITH {_FILTERED_PROFILE_CTES}
+SELECT p.state, k.scheme_id, count(DISTINCT k.pk) AS n_profiles, count(*) AS n_hits,
+       CAST(min(k.rank) AS INTEGER) AS best_rank, count(*) FILTER (WHERE k.ps) AS n_on_score
+FROM kept k JOIN people p ON p.pk = k.pk
+GROUP BY p.state, k.scheme_id
+"""
+
 _REQUESTS_CTES = f"""{HASHED_INDEX_CTES},
 reqs AS (
   SELECT request_id, lower(trim(any_value(mode))) AS mode, any_value(name) AS name,
