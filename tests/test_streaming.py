@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, run_sql
 from yojana.functions.encoders import HashingEncoder
@@ -39,12 +41,18 @@ def _write_arrival(df, folder: str, name: str) -> None:
     pq.write_table(df.toArrow(), os.path.join(local, f"{name}.parquet"))
 
 
-def test_restart_with_retries_in_later_files(spark, sf01_dir):
+@pytest.mark.parametrize("horizon", [None, "30 days"])
+def test_restart_with_retries_in_later_files(spark, sf01_dir, horizon):
     """Requests arrive in four files; retries of earlier ids appear in later files; the stream
-    stops after two files and restarts on the same checkpoint."""
+    stops after two files and restarts on the same checkpoint. Without a horizon the files hold
+    requests in any order; with one they arrive in server-time order, as the service receives them."""
     requests = read_table(spark, sf01_dir, "requests")
     landing = scratch_path(spark, "arrivals")
-    parts = requests.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
+    if horizon is None:
+        parts = requests.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
+    else:
+        ordered = requests.withColumn("q", F.ntile(4).over(Window.orderBy("received_at", "request_id")))
+        parts = [ordered.where(F.col("q") == i + 1).drop("q") for i in range(4)]
     # Retries: a copy of some of the first file's rows lands again in the last file.
     parts[3] = parts[3].unionByName(parts[0].sample(fraction=0.3, seed=5))
     for i in range(2):
@@ -54,7 +62,7 @@ def test_restart_with_retries_in_later_files(spark, sf01_dir):
     sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
 
     def run():
-        stream = V.request_stream(spark, landing, requests.schema)
+        stream = V.request_stream(spark, landing, requests.schema, retry_horizon=horizon)
         V.serve(stream, V.search_answerer(index, encoder), sink, ckpt)
 
     run()

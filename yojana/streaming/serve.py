@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yojana.functions.encoders import HashingEncoder
 from yojana.plans.index import build_vector_index
@@ -31,14 +32,26 @@ SINK_SCHEMAS = {
 
 
 def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request files of ``folder`` as a stream, with retried request_ids dropped."""
+                   max_files_per_trigger: int | None = None, retry_horizon: str | None = None) -> DataFrame:
+    """The request files of ``folder`` as a stream, with retried request_ids dropped.
+
+    By default every answered id stays in the state store, so a retry is dropped however late it
+    comes; the state grows with the number of requests (use the RocksDB state store provider for
+    large streams). With ``retry_horizon`` (for example ``"1 day"``) ids are kept only until the
+    watermark on ``received_at`` passes them by that much: the state stays bounded, retries within
+    the horizon are dropped, and a row arriving later than the horizon is dropped as late data.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).dropDuplicates(["request_id"])
+    stream = reader.parquet(folder)
+    if retry_horizon:
+        # Watermarks need a zoned timestamp; the server time is read in the session's time zone.
+        timed = stream.withColumn("event_time", F.col("received_at").cast("timestamp"))
+        return timed.withWatermark("event_time", retry_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    return stream.dropDuplicates(["request_id"])
 
 
 def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
