@@ -80,12 +80,13 @@ def validate_profiles(profiles: DataFrame) -> DataFrame:
 def dedupe_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per request_id with ``n_copies``, the number of rows (client retries) carrying it.
 
-    Rows sharing a request_id are copies, so the grouped ``first`` keeps any of them; the aggregate
-    combines map-side, so a request retried very many times is never gathered in one task.
+    Rows sharing a request_id are exact copies, so grouping on the id and the kept columns yields
+    one group per id. It is a hash aggregate that combines map-side: a request retried very many
+    times is reduced to one row in every task before the shuffle.
     """
     columns = columns or [c for c in requests.columns if c != "request_id"]
-    return (requests.groupBy("request_id")
-            .agg(*[F.first(c).alias(c) for c in columns], F.count(F.lit(1)).cast("int").alias("n_copies")))
+    return (requests.groupBy("request_id", *columns)
+            .agg(F.count(F.lit(1)).cast("int").alias("n_copies")))
 
 
 def validate_requests(requests: DataFrame, centres: DataFrame) -> DataFrame:

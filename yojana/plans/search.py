@@ -27,10 +27,9 @@ HIT_TEXT_COLUMNS = ["scheme_name", "category", "level", "eligibility", "benefits
 
 
 def dedupe_by_id(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``; rows sharing a key are copies, so the grouped ``first`` of each column
-    keeps any one of them and combines map-side even when one key holds very many copies."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+    """One row per ``key``: rows sharing a key are exact copies, so ``distinct`` over the selected
+    columns keeps one of each; it combines map-side even when one key holds very many copies."""
+    return df.distinct()
 
 
 def search_requests(requests: DataFrame) -> DataFrame:
