@@ -101,7 +101,7 @@ def export_vectors_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_benefit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly rupee amount read from each clean-catalog scheme's benefits text."""
     clean = clean_catalog(read_table(spark, data_dir, "schemes"))
-    per_scheme = clean.groupBy("scheme_id").agg(F.first("benefits").alias("benefits"))
+    per_scheme = clean.select("scheme_id", "benefits").distinct()  # rows of one id are copies
     return per_scheme.select("scheme_id", annual_amount("benefits").alias("annual_amount"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yojana.functions.encoders import HashingEncoder, embed
 from yojana.operators.catalog import clean_catalog, fill_null_text
@@ -39,10 +38,11 @@ def build_vector_index(raw_catalog: DataFrame, encoder=None, target: str | None
 def index_payload(index: DataFrame, cols: list[str]) -> DataFrame:
     """One row per scheme_id with the given text columns.
 
-    Rows sharing a scheme_id are copies, so any one stands for all; the grouped ``first`` combines
-    map-side, which keeps a scheme repeated very many times from landing whole in one task.
+    Rows sharing a scheme_id are exact copies, so ``distinct`` over the id and the columns keeps
+    one; it is a hash aggregate that combines map-side, so a scheme repeated very many times never
+    lands whole in one task.
     """
-    return index.groupBy("scheme_id").agg(*[F.first(c).alias(c) for c in cols])
+    return index.select("scheme_id", *cols).distinct()
 
 
 # --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
