@@ -329,8 +329,10 @@ def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filt
         presets["direct_hits"] = ("query_direct", DIRECT_K)
     people = attach_hits(people, index, encoder, presets, **knn_options)
     if "filtered" in modes:
-        people = (people.withColumn("retrieved", annotate_hits(F.col("retrieved"), F.col("keywords")))
-                        .withColumn("final", gate_hits(F.col("retrieved"))))
+        # Only filtered requests are gated; direct requests skip the keyword scan entirely.
+        filtered = F.col("mode") == "filtered"
+        people = (people.withColumn("retrieved", F.when(filtered, annotate_hits(F.col("retrieved"), F.col("keywords"))))
+                        .withColumn("final", F.when(filtered, gate_hits(F.col("retrieved")))))
     by_mode = {
         "filtered": ("final", detailed_context, "filtered"),
         "direct": ("direct_hits", compact_context, "direct"),
