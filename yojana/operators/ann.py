@@ -54,7 +54,7 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
               index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
               exclude_same: bool = False, n_lists: int | None = None, n_probe: int | None = None,
               probe_fraction: float = DEFAULT_PROBE_FRACTION, block_rows: int = DEFAULT_BLOCK_ROWS,
-              train_rows: int = DEFAULT_TRAIN_ROWS, seed: int = 7) -> DataFrame:
+              train_rows: int = DEFAULT_TRAIN_ROWS, seed: int = 7, max_iter: int = 10) -> DataFrame:
     """Approximate ``top_k_hits``: same output shape, exact scores, possibly missing neighbours.
 
     ``n_lists`` defaults to sqrt(index rows) and ``n_probe`` to ``probe_fraction`` of the lists.
@@ -83,7 +83,7 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     n_lists = min(n_lists, n_nonzero)
     n_probe = min(n_probe, n_lists)
     train = nonzero_idx if n_nonzero <= train_rows else nonzero_idx.sample(fraction=train_rows / n_nonzero, seed=seed)
-    model = KMeans(k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=20, featuresCol="features",
+    model = KMeans(k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="list").fit(train.select(array_to_vector("vec").alias("features")))
     centers = np.array(model.clusterCenters())
     assigned = (model.transform(nonzero_idx.withColumn("features", array_to_vector("vec")))
