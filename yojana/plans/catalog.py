@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yojana.functions.amounts import annual_amount
 from yojana.functions.text import is_blank
-from yojana.functions.encoders import HashingEncoder
+from yojana.functions.encoders import HashingEncoder, SentenceModelEncoder
 from yojana.operators import vectors as V
 from yojana.operators.catalog import REQUIRED_COLUMNS, clean_catalog
 from yojana.plans.index import CLEAN_CATALOG_SQL, INDEX_COLUMNS, VECTOR_INDEX_HASHED_SQL, build_vector_index
@@ -35,6 +35,14 @@ def build_vector_index_hashed(spark: SparkSession, data_dir: str, target: str |
     return build_vector_index(read_table(spark, data_dir, "schemes"), HashingEncoder(64), target).select(*INDEX_COLUMNS)
 
 
+def build_vector_index_model(spark: SparkSession, data_dir: str, target: str | None = None,
+                             batch_size: int = 32) -> DataFrame:
+    """The vector table with 384-dimension sentence-model vectors (all-MiniLM-L6-v2), encoded in
+    batches on the executors. Needs sentence-transformers and the model weights on every worker."""
+    encoder = SentenceModelEncoder("all-MiniLM-L6-v2", 384, batch_size)
+    return build_vector_index(read_table(spark, data_dir, "schemes"), encoder, target).select(*INDEX_COLUMNS)
+
+
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row data-quality report on the raw catalog."""
     return audit_catalog(read_table(spark, data_dir, "schemes"))

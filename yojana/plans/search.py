@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yojana.functions.encoders import HashingEncoder, check_same_encoder, embed
+from yojana.functions.encoders import HashingEncoder, SentenceModelEncoder, check_same_encoder, embed
 from yojana.functions.text import is_blank, normalize_token
 from yojana.operators.ann import ivf_top_k
 from yojana.operators.catalog import clean_catalog
@@ -124,6 +124,16 @@ def semantic_search_requests(spark: SparkSession, data_dir: str, k: int = SEARCH
     return semantic_search(read_table(spark, data_dir, "requests"), hashed_index(spark, data_dir), HashingEncoder(64), k)
 
 
+def semantic_search_model(spark: SparkSession, data_dir: str, k: int = SEARCH_K) -> DataFrame:
+    """Top-k search with query and catalog encoded by the same sentence model (all-MiniLM-L6-v2).
+
+    Needs sentence-transformers and the model weights on every worker.
+    """
+    encoder = SentenceModelEncoder("all-MiniLM-L6-v2", 384)
+    index = build_vector_index(read_table(spark, data_dir, "schemes"), encoder)
+    return semantic_search(read_table(spark, data_dir, "requests"), index, encoder, k)
+
+
 def embed_query_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request text with its request count and hashed vector."""
     return embed_query_texts(read_table(spark, data_dir, "requests"), HashingEncoder(64))
