@@ -303,10 +303,11 @@ def scheme_reach_by_state(filtered: DataFrame, key: str = "profile_id") -> DataF
 def answerable_requests(requests: DataFrame, modes=("filtered", "direct")) -> DataFrame:
     """One row per request_id whose normalised mode is in ``modes``, with ``mode`` normalised."""
     cols = ["mode", "name", "occupation", "state", "income", "category", "gender", "age"]
-    reqs = dedupe_requests(requests.select("request_id", *cols), cols)
-    return (reqs.withColumn("mode", normalize_token("mode"))
-                .where(F.col("mode").isin(list(modes)))
-                .drop("n_copies"))
+    # Filter before de-duplicating (copies share their mode), so other modes are never shuffled.
+    rows = (requests.select("request_id", *cols)
+            .withColumn("mode", normalize_token("mode"))
+            .where(F.col("mode").isin(list(modes))))
+    return dedupe_requests(rows, cols).drop("n_copies")
 
 
 def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filtered", "direct"),
