@@ -119,3 +119,11 @@ def test_index_refuses_queries_from_another_encoder(spark):
     texts = spark.createDataFrame([("farmer Bihar government scheme",)], "query_text string")
     with pytest.raises(ValueError, match="hashing-md5-64"):
         S.search_texts(texts, index, HashingEncoder(32), 10, ["scheme_name"])
+
+
+def test_broadcast_plan_splits_index_for_large_query_sets(spark, monkeypatch):
+    import yojana.operators.knn as K
+    monkeypatch.setattr(K, "MAX_PAIRS_PER_TASK", 10_000)
+    index = spark.range(10_000).selectExpr("id AS scheme_id", "array(CAST(id AS DOUBLE), 1.0D) AS embedding").coalesce(1)
+    assert K._split_for_pairs(index, 5).rdd.getNumPartitions() == 5
+    assert K._split_for_pairs(index, 1).rdd.getNumPartitions() == 1

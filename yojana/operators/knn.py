@@ -35,6 +35,8 @@ _QUANTUM = Decimal("0.000001")
 
 DEFAULT_BLOCK_BYTES = 64 << 20
 DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
+# Query x index pairs one task scores in the broadcast plan before the index is split further.
+MAX_PAIRS_PER_TASK = 2_000_000_000
 
 
 def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
@@ -221,6 +223,19 @@ def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key:
     return cogroup_candidates(q, c, ["qb", "ib"], k, index_key, exclude_same, queries.schema[query_key].dataType)
 
 
+def _split_for_pairs(index: DataFrame, n_queries: int) -> DataFrame:
+    """Split the index so that no task scores much more than ``MAX_PAIRS_PER_TASK`` pairs.
+
+    Each index partition is scored against every broadcast query, so a large query set against an
+    index stored in few large splits would make few, very long tasks.
+    """
+    rows_per_task = max(1_000, MAX_PAIRS_PER_TASK // max(n_queries, 1))
+    needed = math.ceil(index.count() / rows_per_task)
+    if index.rdd.getNumPartitions() >= needed:
+        return index
+    return index.repartition(needed)
+
+
 def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str = "query_id",
                index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
                exclude_same: bool = False, strategy: str = "auto",
@@ -251,7 +266,8 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     if strategy == "broadcast":
         if query_bytes > max_broadcast_bytes:
             raise ValueError(f"{n_queries} queries exceed the broadcast bound of {max_broadcast_bytes} bytes")
-        cand = _broadcast_candidates(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same)
+        cand = _broadcast_candidates(queries, _split_for_pairs(index, n_queries), k, query_key, index_key,
+                                     query_vec, index_vec, exclude_same)
     elif strategy == "blocked":
         cand = _blocked_candidates(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same,
                                    n_queries, index.count(), block_rows)
