@@ -55,7 +55,7 @@ def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
 
 
 def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-          available_now: bool = True, generator=None, replies: str | None = None) -> None:
+          available_now: bool = True, generator=None, replies: str | None = None):
     """Run ``answer`` on each micro-batch and write its rows idempotently per batch id.
 
     With a ``generator``, each answered request's prompt is sent once: replies are stored keyed by
@@ -63,7 +63,7 @@ def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str
     finds its replies there instead of calling the generator again.
 
     With ``available_now`` the query processes everything present and stops; otherwise it keeps
-    running and the caller manages it through ``spark.streams``.
+    running. Either way the ``StreamingQuery`` is returned.
     """
     replies = replies or f"{sink.rstrip('/')}-replies"
 
@@ -85,6 +85,7 @@ def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
