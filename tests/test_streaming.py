@@ -23,14 +23,18 @@ def sf01_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_search_stream_equals_batch(spark, sf01_dir):
-    got = V.search_stream_job(spark, sf01_dir)
-    assert_same_rows(got, run_sql(sf01_dir, S.SEMANTIC_SEARCH_REQUESTS_SQL_KEYS))
-
-
-def test_recommend_stream_equals_batch(spark, sf01_dir):
-    got = V.recommend_stream_job(spark, sf01_dir)
-    assert_same_rows(got, run_sql(sf01_dir, R.RECOMMEND_REQUESTS_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_search_stream_equals_batch(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = V.search_stream_job(spark, data_dir)
+    assert_same_rows(got, run_sql(data_dir, S.SEMANTIC_SEARCH_REQUESTS_SQL_KEYS))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommend_stream_equals_batch(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = V.recommend_stream_job(spark, data_dir)
+    assert_same_rows(got, run_sql(data_dir, R.RECOMMEND_REQUESTS_SQL))
 
 
 def _write_arrival(df, folder: str, name: str) -> None:
