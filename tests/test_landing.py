@@ -52,6 +52,19 @@ def test_ingest_matches_python_parse(spark, data_dir):
     assert sorted(map(tuple, rej.itertuples(index=False, name=None))) == sorted(bad)
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 700, 5000])
+def test_files_cut_into_pieces_parse_the_same(spark, data_dir, chunk_chars):
+    """Pieces far smaller than a file (even one record each) give the same records and numbers."""
+    good, bad = _python_parse(data_dir)
+    chosen = L.with_choice(spark.read.parquet(f"{data_dir}/catalog_files.parquet")).where("chosen")
+    got = to_frame(L.parse_catalog_files(chosen, chunk_chars=chunk_chars))
+    ok = got[got.n_fields == 10]
+    rows = sorted(((f, n, *fields) for f, n, fields in zip(ok.file_id, ok.record_no, ok.fields)), key=str)
+    assert rows == sorted(good, key=str)
+    rej = got[got.n_fields != 10]
+    assert sorted(zip(rej.file_id, rej.record_no, rej.n_fields)) == sorted(bad)
+
+
 def _csv_text(rows, line_end="\n", bom=False, final_newline=True):
     buf = io.StringIO()
     w = csv.writer(buf, lineterminator=line_end)

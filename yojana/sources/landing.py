@@ -1,11 +1,10 @@
 """Catalog files dropped in a landing folder: choosing them, parsing them, quarantining bad records.
 
-The landing folder is given as a table with one row per file (path and whole text). Files are
-parsed in parallel, one file per row inside ``mapInArrow``: RFC 4180 text cannot be split at
-arbitrary line breaks (quoted fields hold line breaks), so a file is the unit of parallelism, and
-records stream out of the task in bounded batches however large the file is.
-
-``read_csv`` covers the other shape, CSV files in a folder, with Spark's own reader.
+The landing folder is given as a table with one row per file (path and whole text). The task
+that reads a file only cuts it into pieces that end at record ends (quoted fields hold line
+breaks, so a cut is placed after a line feed with an even number of quotes before it); the
+pieces are spread over tasks and parsed in parallel, and record numbers are restored from
+per-piece counts. ``read_csv`` covers the other shape, CSV files in a folder, with Spark's reader.
 """
 
 from __future__ import annotations
@@ -19,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.sql import Window
+
+from yojana.operators.joins import join_small
 from yojana.session import scratch_path
-from yojana.sources.tables import read_table, save_table, snapshot_table
+from yojana.sources.tables import materialize, read_table, save_table, snapshot_table
 
 # Columns of a catalog CSV, in header order.
 CATALOG_CSV_COLUMNS = ["scheme_name", "slug", "details", "benefits", "eligibility", "application", "documents",
@@ -79,23 +81,62 @@ def select_catalog_files(files: DataFrame, prefer: str = PREFERRED_MARK) -> Data
     return with_choice(files, prefer).select("file_id", "path", "is_csv", "chosen")
 
 
-_RECORD_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType(), False),
-    T.StructField("record_no", T.LongType(), False),
-    T.StructField("n_fields", T.IntegerType(), False),
-    T.StructField("fields", T.ArrayType(T.StringType()), True),
-])
-_RECORD_ARROW = pa.schema([("file_id", pa.int64(), False), ("record_no", pa.int64(), False),
-                           ("n_fields", pa.int32(), False), ("fields", pa.list_(pa.string()))])
+def split_at_records(text: str, chunk_chars: int) -> list[str]:
+    """Cut CSV text into pieces of about ``chunk_chars`` characters, each ending at a record end.
+
+    A line feed ends a record only outside quotes, and inside a quoted field quotes come in pairs
+    (a quote inside is doubled), so a cut after a line feed is safe when the text before it holds
+    an even number of quote characters. Counting quotes and finding line feeds are C-speed scans.
+    """
+    pieces, start, n = [], 0, len(text)
+    while start < n:
+        cut = start + chunk_chars
+        pos = text.find("\n", cut) if cut < n else -1
+        if pos == -1:
+            pieces.append(text[start:])
+            break
+        quotes = text.count('"', start, pos)
+        while quotes % 2 == 1:
+            nxt = text.find("\n", pos + 1)
+            if nxt == -1:
+                pos = n - 1
+                break
+            quotes += text.count('"', pos, nxt)
+            pos = nxt
+        pieces.append(text[start:pos + 1])
+        start = pos + 1
+    return pieces
+
+
+def _field_order(header: list[str], columns: list[str]) -> list[int]:
+    width = len(columns)
+    if len(header) == width and all(c in header for c in columns):
+        return [header.index(c) for c in columns]
+    return list(range(width))
+
+
+def parse_csv_records(text: str, order: list[int], width: int) -> Iterator[tuple[int, int, list | None]]:
+    """Yield ``(local_no, n_fields, fields)`` for each record of a header-less piece of CSV text.
+
+    RFC 4180: quoted fields may hold commas, doubled quotes and line breaks; LF or CRLF line ends;
+    a final line end adds no record; empty fields and "" both become null. Fields of a record with
+    ``width`` fields are returned in ``order``; other records return ``None`` fields.
+    """
+    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    for local_no, record in enumerate(reader, 1):
+        if not record:
+            record = [""]
+        if len(record) != width:
+            yield local_no, len(record), None
+            continue
+        yield local_no, width, [record[i] if record[i] != "" else None for i in order]
 
 
 def parse_csv_text(text: str, columns: list[str] = CATALOG_CSV_COLUMNS) -> Iterator[tuple[int, int, list | None]]:
-    """Yield ``(record_no, n_fields, fields)`` for each data record of one CSV text.
+    """Yield ``(record_no, n_fields, fields)`` for each data record of one whole CSV text.
 
-    RFC 4180: the first record is the header (a leading byte-order mark is ignored); LF or CRLF
-    line ends; a final line end adds no record; empty fields and "" both become null. Fields of a
-    well-formed record are returned in ``columns`` order (matched by header name when the header
-    names them all, else by position); malformed records return ``None`` fields.
+    The first record is the header (a leading byte-order mark is ignored); fields of well-formed
+    records come in ``columns`` order, matched by header name when the header names them all.
     """
     if text.startswith(_BOM):
         text = text[1:]
@@ -103,41 +144,94 @@ def parse_csv_text(text: str, columns: list[str] = CATALOG_CSV_COLUMNS) -> Itera
     header = next(reader, None)
     if header is None:
         return
-    width = len(columns)
-    order = ([header.index(c) for c in columns]
-             if len(header) == width and all(c in header for c in columns) else list(range(width)))
-    for record_no, record in enumerate(reader, 1):
-        if not record:
-            record = [""]
-        if len(record) != width:
-            yield record_no, len(record), None
-            continue
-        yield record_no, width, [record[i] if record[i] != "" else None for i in order]
+    rest = text[_header_end(text):]
+    yield from parse_csv_records(rest, _field_order(header, columns), len(columns))
 
 
-def parse_catalog_files(files: DataFrame, columns: list[str] = CATALOG_CSV_COLUMNS) -> DataFrame:
-    """One row per data record of each file: ``file_id, record_no, n_fields, fields``."""
+def _header_end(text: str) -> int:
+    """Offset just past the header record (a line feed outside quotes)."""
+    pos, quotes = -1, 0
+    while True:
+        nxt = text.find("\n", pos + 1)
+        if nxt == -1:
+            return len(text)
+        quotes += text.count('"', pos + 1, nxt)
+        pos = nxt
+        if quotes % 2 == 0:
+            return pos + 1
 
-    def parse(batches):
+
+DEFAULT_CHUNK_CHARS = 8_000_000
+
+_CHUNK_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("chunk_no", T.IntegerType(), False),
+    T.StructField("order", T.ArrayType(T.IntegerType()), False),
+    T.StructField("text", T.StringType(), False),
+])
+_CHUNK_ARROW = pa.schema([("file_id", pa.int64(), False), ("chunk_no", pa.int32(), False),
+                          ("order", pa.list_(pa.int32()), False), ("text", pa.string(), False)])
+_PIECE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("chunk_no", T.IntegerType(), False),
+    T.StructField("local_no", T.LongType(), False),
+    T.StructField("n_fields", T.IntegerType(), False),
+    T.StructField("fields", T.ArrayType(T.StringType()), True),
+])
+_PIECE_ARROW = pa.schema([("file_id", pa.int64(), False), ("chunk_no", pa.int32(), False),
+                          ("local_no", pa.int64(), False), ("n_fields", pa.int32(), False),
+                          ("fields", pa.list_(pa.string()))])
+
+
+def parse_catalog_files(files: DataFrame, columns: list[str] = CATALOG_CSV_COLUMNS,
+                        chunk_chars: int = DEFAULT_CHUNK_CHARS) -> DataFrame:
+    """One row per data record of each file: ``file_id, record_no, n_fields, fields``.
+
+    A file is read by one task, which only cuts it into pieces of about ``chunk_chars`` that end at
+    record ends; the pieces are spread over tasks and parsed in parallel, so a very large file is
+    not parsed by one task. Record numbers are restored from per-piece record counts (a prefix
+    sum over a narrow table with one row per piece).
+    """
+    width = len(columns)
+
+    def cut(batches):
         for batch in batches:
-            ids = batch.column("file_id").to_pylist()
-            texts = batch.column("content").to_pylist()
-            for file_id, text in zip(ids, texts):
-                if text is None:
+            for file_id, text in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
+                if not text:
                     continue
-                out = {"file_id": [], "record_no": [], "n_fields": [], "fields": []}
-                for record_no, n_fields, fields in parse_csv_text(text, columns):
-                    out["file_id"].append(file_id)
-                    out["record_no"].append(record_no)
-                    out["n_fields"].append(n_fields)
-                    out["fields"].append(fields)
+                if text.startswith(_BOM):
+                    text = text[1:]
+                end = _header_end(text)
+                header = next(csv.reader(io.StringIO(text[:end], newline=""), strict=False), [])
+                order = _field_order(header, columns)
+                for chunk_no, piece in enumerate(split_at_records(text[end:], chunk_chars)):
+                    yield pa.RecordBatch.from_pydict(
+                        {"file_id": [file_id], "chunk_no": [chunk_no], "order": [order], "text": [piece]},
+                        schema=_CHUNK_ARROW)
+
+    def parse(batches):
+        for batch in batches:
+            cols = [batch.column(c).to_pylist() for c in ("file_id", "chunk_no", "order", "text")]
+            for file_id, chunk_no, order, text in zip(*cols):
+                out = {"file_id": [], "chunk_no": [], "local_no": [], "n_fields": [], "fields": []}
+                for local_no, n_fields, fields in parse_csv_records(text, order, width):
+                    for key, value in (("file_id", file_id), ("chunk_no", chunk_no), ("local_no", local_no),
+                                       ("n_fields", n_fields), ("fields", fields)):
+                        out[key].append(value)
                     if len(out["file_id"]) >= _BATCH_RECORDS:
-                        yield pa.RecordBatch.from_pydict(out, schema=_RECORD_ARROW)
+                        yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
                         out = {k: [] for k in out}
                 if out["file_id"]:
-                    yield pa.RecordBatch.from_pydict(out, schema=_RECORD_ARROW)
+                    yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
 
-    return files.select("file_id", "content").mapInArrow(parse, _RECORD_SCHEMA)
+    chunks = materialize(files.select("file_id", "content").mapInArrow(cut, _CHUNK_SCHEMA), "landing-chunks")
+    pieces = materialize(chunks.repartition("file_id", "chunk_no").mapInArrow(parse, _PIECE_SCHEMA),
+                         "landing-records")
+    counts = pieces.groupBy("file_id", "chunk_no").agg(F.max("local_no").alias("n"))
+    earlier = Window.partitionBy("file_id").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_id", "chunk_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    numbered = join_small(pieces, offsets, ["file_id", "chunk_no"], "inner")
+    return numbered.select("file_id", (F.col("offset") + F.col("local_no")).alias("record_no"), "n_fields", "fields")
 
 
 def catalog_records(records: DataFrame, columns: list[str] = CATALOG_CSV_COLUMNS) -> DataFrame:
@@ -152,7 +246,8 @@ def rejected_records(records: DataFrame, width: int = len(CATALOG_CSV_COLUMNS))
 
 
 def ingest_catalog(files: DataFrame, raw_target: str, snapshot_target: str, quarantine_target: str,
-                   refresh: bool = False, prefer: str = PREFERRED_MARK) -> dict:
+                   refresh: bool = False, prefer: str = PREFERRED_MARK,
+                   chunk_chars: int = DEFAULT_CHUNK_CHARS) -> dict:
     """Parse the chosen landing files into the raw table, quarantine bad records, keep a snapshot.
 
     The raw table is overwritten with this run's rows; the snapshot is created from it only when
@@ -162,7 +257,7 @@ def ingest_catalog(files: DataFrame, raw_target: str, snapshot_target: str, quar
     spark = files.sparkSession
     chosen = with_choice(files, prefer).where("chosen")
     parsed_target = scratch_path(spark, "parsed-records")
-    save_table(parse_catalog_files(chosen), parsed_target)  # each file is parsed once
+    save_table(parse_catalog_files(chosen, chunk_chars=chunk_chars), parsed_target)  # parsed once
     records = spark.read.parquet(parsed_target)
     save_table(catalog_records(records), raw_target)
     save_table(rejected_records(records), quarantine_target)
