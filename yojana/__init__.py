@@ -7,6 +7,14 @@ reports. Every function takes and returns DataFrames; nothing is collected to th
 size-checked query matrices that are broadcast.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions and classes of this package that run on executors (encoders, scoring kernels, the CSV
+# parser) are pickled by value, so executors need not have the package installed or shipped.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
