@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yojana.llm import language, mixture, quality
+from yojana.llm import jaccard_join, language, mixture, quality, secrets, token_files, urls
+from yojana.session import scratch_path
 from yojana.sources.tables import materialize, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -52,3 +53,40 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guess = language.identify(language.learn_prototypes(docs.where("NOT held_out")))
     return (docs.select("doc_id", "held_out", guess("text").alias("guess"))
             .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"))
+
+
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts per kind, a digest of the pattern matches, and all spans as text."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", secrets.scan_secrets()("text").alias("found"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(written(F.filter("found", lambda s: s.kind != "random")), 256).alias("base_sha256"),
+                        written(F.col("found")).alias("spans"), number("random"))
+
+
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of each page's url."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files, and return each one's place, length and checksum as read back."""
+    target = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), target)
+    return token_files.read_token_files(spark, target)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and the smallest document that near-duplicate links lead to."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
