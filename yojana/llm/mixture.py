@@ -7,7 +7,7 @@ last, fractional repetition it gives a seeded sample of its documents.
 
 Null texts have no words. Documents of size 0 are never taken, nor is any document of a source whose
 weight is null, zero or negative. A null source is a source of its own. Repeated rows each count, and
-columns named like the ones added here are replaced.
+columns named like those in ``ADDED`` are replaced.
 """
 
 from __future__ import annotations
@@ -83,20 +83,22 @@ def plan_mixture(sizes: DataFrame, weights: DataFrame, max_epochs: float = MAX_E
     return repetition_plan(sizes, water_fill(weighed, share * total, max_epochs), seed, doc_id)
 
 
+ADDED = ("source_size", "target", "copies", "part_words")
+
+
 def take(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
     """Add source_size, target, ``copies`` (whole repetitions) and ``part_words`` (words of one more, cut copy).
 
     ``docs`` has the columns ``source`` and ``size``. The plan has one row per source, which Spark
     broadcasts when it is small; else it splits the hot sources of the join.
     """
-    cell = _cell(doc_id, seed)
-    rows = docs.drop("source_size", "target").join(
-        plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
-    part = F.when(cell == F.col("part.cell"), F.floor(F.col("size") * F.col("part.share"))).otherwise(0).cast("long")
-    whole = F.when(F.col("size") > 0, F.col("whole") + (cell <= F.col("last_cell")).cast("int")).otherwise(0)
-    return (rows.withColumn("copies", F.coalesce(whole, F.lit(0)).cast("int"))
-            .withColumn("part_words", F.coalesce(part, F.lit(0)))
-            .drop("of", "whole", "last_cell", "part"))
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("row"))
+    rows = own.join(plan, F.col("row.source").eqNullSafe(F.col("source")), "left")
+    cell, size = _cell(f"row.{doc_id}", seed), F.col("row.size")
+    part = F.when(cell == F.col("part.cell"), F.floor(size * F.col("part.share"))).otherwise(0)
+    whole = F.when(size > 0, F.col("whole") + (cell <= F.col("last_cell")).cast("int")).otherwise(0)
+    return rows.select("row.*", "source_size", "target", F.coalesce(whole, F.lit(0)).cast("int").alias("copies"),
+                       F.coalesce(part, F.lit(0)).cast("long").alias("part_words"))
 
 
 @F.arrow_udf("string")
@@ -116,7 +118,8 @@ def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
 def repeat_documents(taken: DataFrame) -> DataFrame:
     """One row per repetition of each document; the last may hold only the document's first words."""
     copies = F.sequence(F.lit(1), F.col("copies") + F.when(F.col("part_words") > 0, 1).otherwise(0))
-    rows = taken.where("copies > 0 OR part_words > 0").withColumn("copy", F.explode(copies))
-    whole = rows.where("copy <= copies")
-    cut = rows.where("copy > copies").withColumn("text", first_words("text", "part_words"))
-    return whole.unionByName(cut).drop("copies", "part_words", "copy")
+    text = F.when(F.col("copy") <= F.col("copies"), F.col("text")).otherwise(F.col("cut"))
+    return (taken.where("copies > 0 OR part_words > 0")
+            .withColumn("cut", first_words(F.when(F.col("part_words") > 0, F.col("text")), "part_words"))
+            .withColumn("copy", F.explode(copies)).withColumn("text", text)
+            .drop("copies", "part_words", "copy", "cut"))

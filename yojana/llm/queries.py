@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yojana.llm import jaccard_join, language, mixture, quality, secrets, token_files, urls
+from yojana.llm import decontamination, jaccard_join, language, mixture, quality, repeats, secrets, token_files, urls
 from yojana.session import scratch_path
 from yojana.sources.tables import materialize, read_table
 
@@ -90,3 +90,27 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of shingles and the smallest document that near-duplicate links lead to."""
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, question, answer) of the benchmark texts: the first two thirds of the words ask, the rest answers."""
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    asked = F.ceil(F.size("words") * 2 / 3).cast("int")
+    return (read_table(spark, data_dir, "benchmark").where("text IS NOT NULL").select("item_id", words.alias("words"))
+            .select("item_id", F.array_join(F.slice("words", 1, asked), " ").alias("question"),
+                    F.array_join(F.slice("words", asked + 1, F.size("words")), " ").alias("answer")))
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that stand in each document, with their scores; clean documents have no row."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also start elsewhere."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    changed = repeats.remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole_sha256"))
+    return whole.join(changed, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))

@@ -100,14 +100,14 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url: str =
 
     Pages that a rule decides label the templates of their host; the templates decide the others.
     """
-    host, path = url_host(F.col(url)), url_path(F.col(url))
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     blocked = reduce(lambda a, b: a | b, [F.col("rule") == r for r in block], F.lit(False))
-    ruled = (pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    ruled = (pages.select(F.struct(*kept).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
              .withColumn("rule", first_rule(F.col("host"), F.col("path"), [*allow, *block]))
              .withColumn("rejected", F.when(F.col("rule").isNotNull(), blocked)))
     templated = materialize(path_templates(ruled.withColumn("full_path", F.col("path"))), "url-templates")
     names = ["host", *[f"t{i}" for i in range(1, LEVELS + 1)]]
     judged = templated.join(template_purity(templated), names, "left")
     reject = F.coalesce(F.col("rejected"), F.col("rejected_share") > REJECT_SHARE, F.lit(False))
-    return (judged.withColumn("verdict", F.when(reject, "block").otherwise("allow"))
-            .drop(*names[1:], "rejected", "rejected_share").withColumnRenamed("full_path", "path"))
+    return judged.select("page.*", "host", F.col("full_path").alias("path"), "rule",
+                         F.when(reject, "block").otherwise("allow").alias("verdict"))
