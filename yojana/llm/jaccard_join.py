@@ -3,9 +3,11 @@
 Two texts link when their sets of distinct five-word shingles have a Jaccard similarity of 0.75 or more.
 
 * Equal sets are one node from the start, so copies cost nothing further.
-* Shingles are ordered rare ones first. A set's prefix is long enough that two linked sets must share a
-  signature in their prefixes: a rare shingle alone, or a combination of two frequent shingles of the
-  same class. Frequent ones alone would bring together all texts with a common line.
+* Every shingle is counted over all distinct sets. At most a quarter of a set can be missing from a
+  linked one, so a set with more shingles of its own than that links to nothing and is done.
+* The others are put in one order, rare shingles first. A set's prefix is long enough that two linked
+  sets must share a signature in their prefixes: a rare shingle alone, or a combination of two frequent
+  shingles of the same class. Alone, frequent ones would bring together all texts with a common line.
 * The sets that share a signature meet in the group of the smallest of them. There every set is
   compared with that pivot, and only those that do not link to it with all others. The group yields a
   spanning forest of its links, not its pairs. Groups beyond ``GROUP_SHINGLES`` are split into parts that
@@ -30,8 +32,8 @@ from yojana.sources.tables import materialize
 
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
-FREQUENT_IN_BATCH = 8
-MAX_FREQUENT = 200_000
+#: Shingles of at least this many sets match in combinations of two.
+FREQUENT = 32
 CLASSES = 32
 GROUP_SHINGLES = 4_000_000
 _TURN = np.uint64(0xD6E8FEB86659FD93)
@@ -43,95 +45,153 @@ def set_id(shingles: np.ndarray) -> int:
         return int(mix(mix(shingles ^ _TURN).sum(dtype=np.uint64) + np.uint64(len(shingles))) >> np.uint64(1))
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The signatures of a set given as sorted hashes; ``frequent`` are the sorted frequent ones.
+def signatures(shared: np.ndarray, frequent: np.ndarray, need: int) -> np.ndarray:
+    """The signatures of a set from its shingles that other sets have too, in the common order.
 
-    At most a quarter of a set can be missing from a linked one. The prefix therefore holds one
-    shingle more than that quarter, not counting the first of every class of frequent shingles, from
-    which a match needs two. A set too small for such a prefix adds its frequent shingles alone.
+    ``need`` is how many of these the prefix must hold, not counting the first of every class of
+    frequent shingles, from which a match needs two. A set too small for such a prefix adds its
+    frequent shingles alone.
     """
-    need = len(shingles) * (100 - PERCENT) // 100 + 1
-    if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    else:
-        common = np.zeros(len(shingles), bool)
-    rare, rest = shingles[~common], shingles[common]
+    rare, rest = shared[~frequent], shared[frequent]
     if len(rare) >= need:
         return rare[:need]
-    kinds = (rest >> np.uint64(20)) % np.uint64(CLASSES)
-    seen = np.zeros(CLASSES, np.int64)
+    kinds = (mix(rest) % np.uint64(CLASSES)).astype(np.int64)
     short, members, found = need - len(rare), [[] for _ in range(CLASSES)], []
     with np.errstate(over="ignore"):
-        for shingle, kind in zip(rest, kinds.astype(np.int64)):
+        for shingle, kind in zip(rest, kinds):
             found += [mix(other * _TURN + shingle) for other in members[kind]]
+            short -= len(members[kind]) > 0
             members[kind].append(shingle)
-            short -= seen[kind] > 0
-            seen[kind] += 1
             if short <= 0:
                 break
     alone = mix(rest[:need - len(rare)] ^ _TURN) if short > 0 else rest[:0]
     return np.concatenate([rare, np.array(found, np.uint64), alone])
 
 
-def describe_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, set_id, n) of every document, and (shingle, n) of shingles frequent in a batch of rows."""
-    schema = f"{doc_id} {docs.schema[doc_id].dataType.simpleString()}, set_id long, shingle long, n long"
+def name_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, set_id, n): the name and size of every document's shingle set; no name for empty sets."""
+    @F.arrow_udf("set_id long, n long")
+    def name(texts: pa.Array) -> pa.Array:
+        found = [(set_id(s) if len(s) else None, len(s)) for s in text_shingles(texts)]
+        return pa.StructArray.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["set_id", "n"])
+    return docs.select(doc_id, name(text).alias("of")).select(doc_id, "of.*")
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes, every = [], [], {}
-            for shingles in text_shingles(batch.column(1)):
-                ids.append(set_id(shingles) if len(shingles) else None)
-                sizes.append(len(shingles))
-                every[ids[-1]] = shingles
-            rows = pa.array([None] * len(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), rows, pa.array(sizes, pa.int64())],
-                                             names=[doc_id, "set_id", "shingle", "n"])
-            values = np.sort(np.concatenate([np.zeros(0, np.uint64), *every.values()]))
-            starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-            counts = np.diff(starts, append=len(values))
-            common = counts >= FREQUENT_IN_BATCH
-            none = pa.nulls(int(common.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [none.cast(batch.schema.field(0).type), none.cast(pa.int64()), pa.array(values[starts[common]].view(np.int64)),
-                 pa.array(counts[common], pa.int64())], names=[doc_id, "set_id", "shingle", "n"])
-
-    return docs.select(doc_id, text).mapInArrow(describe, schema)
-
-
-def shared_signatures(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
-    """(pivot, set_id, n): the sets that share a signature, by the smallest set that has it.
-
-    Signatures travel in arrays, one per batch and receiving partition.
+
+def _dealt(part: np.ndarray, parts: int, owner: np.ndarray, values: list[np.ndarray], names: np.ndarray, sizes: np.ndarray) -> Iterator[list]:
+    """Rows (part, cells): values by receiving part, with the names, sizes and numbers of values of their sets."""
+    order = np.lexsort((owner, part))
+    part, owner = part[order], owner[order]
+    edges = np.searchsorted(part, np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(edges)):
+        own = slice(edges[p], edges[p + 1])
+        used, counts = np.unique(owner[own], return_counts=True)
+        cells = [*[v[order[own]] for v in values], names[used], sizes[used].astype(np.int32), counts.astype(np.int32)]
+        yield [int(p), *[c.tobytes() for c in cells]]
+
+
+def _cells(batches: Iterator[pa.RecordBatch], kinds: tuple) -> Iterator[list]:
+    for batch in batches:
+        for row in zip(*[c.to_pylist() for c in batch.columns]):
+            yield [row[0], *[np.frombuffer(x, k) for x, k in zip(row[1:], kinds)]]
+
+
+def _rows(rows: list[list], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(len(names))], names=names)
+
+
+def linkable_sets(docs: DataFrame, text: str) -> DataFrame:
+    """(set_id, n, shingles, signs): the sets that may link, with their shingles that other sets have too.
+
+    Shingles are dealt by value to be counted, and those of several sets go back to their sets. They
+    travel in arrays, one per batch and receiving partition, as 32 bits beside the partition's number.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_id(s): s for s in text_shingles(batch.column(0)) if len(s)}
+            if sets:
+                sizes, every = np.array([len(s) for s in sets.values()]), np.concatenate(list(sets.values()))
+                low = (every // np.uint64(parts)).astype(np.uint32)
+                owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+                yield _rows(list(_dealt((every % np.uint64(parts)).astype(np.int32), parts, owner, [low], np.array(list(sets)), sizes)),
+                            ["part", "low", "names", "sizes", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_part: dict[int, list] = {}
+        for part, *cells in _cells(batches, (np.uint32, np.int64, np.int32, np.int32)):
+            by_part.setdefault(part, []).append(cells)
+        for here, rows in by_part.items():
+            low = np.concatenate([r[0] for r in rows])
+            name, size = [np.concatenate([np.repeat(r[k], r[3]) for r in rows]) for k in (1, 2)]
+            order = np.argsort(low)
+            low = low[order]
+            again = np.zeros(len(low), bool)
+            again[1:] = low[1:] == low[:-1]
+            again[:-1] |= again[1:]
+            low, order = low[again], order[again]
+            name, size = name[order], size[order]
+            order = np.lexsort((name, low))
+            low, name, size = low[order], name[order], size[order]
+            fresh = np.ones(len(low), bool)
+            fresh[1:] = (low[1:] != low[:-1]) | (name[1:] != name[:-1])
+            low, name, size = low[fresh], name[fresh], size[fresh]
+            _, back, df = np.unique(low, return_inverse=True, return_counts=True)
+            df = df[back]
+            low, name, size, df = low[df > 1], name[df > 1], size[df > 1], df[df > 1]
+            names, first, owner = np.unique(name, return_index=True, return_inverse=True)
+            if len(names):
+                rarity = np.log2(df).astype(np.uint8)
+                rows = _dealt((names % parts).astype(np.int32)[owner], parts, owner, [low, rarity], names, size[first])
+                yield _rows([[r[0], np.int32(here).tobytes(), *r[1:]] for r in rows],
+                            ["part", "source", "low", "rarity", "names", "sizes", "counts"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(_cells(batches, (np.int32, np.uint32, np.uint8, np.int64, np.int32, np.int32)))
+        if not rows:
+            return
+        shingle = np.concatenate([r[2].astype(np.uint64) * np.uint64(parts) + np.uint64(r[1][0]) for r in rows])
+        rarity = np.concatenate([r[3] for r in rows])
+        name, size = [np.concatenate([np.repeat(r[k], r[6]) for r in rows]) for k in (4, 5)]
+        del rows
+        order = np.lexsort((shingle, rarity, name))
+        shingle, rarity, name, size = shingle[order], rarity[order], name[order], size[order]
+        starts = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+        ends = np.append(starts[1:], len(name))
+        need = size[starts] * (100 - PERCENT) // 100 + 1 - (size[starts] - (ends - starts))
+        for at in np.array_split(np.flatnonzero(need > 0), max(1, np.count_nonzero(need > 0) // 1000)):
+            cells = [(int(name[starts[i]]), int(size[starts[i]]), np.sort(shingle[starts[i]:ends[i]]).tobytes(),
+                      signatures(shingle[starts[i]:ends[i]], 2 ** rarity[starts[i]:ends[i]].astype(int) >= FREQUENT, int(need[i])).tobytes())
+                     for i in at]
+            yield pa.RecordBatch.from_arrays([pa.array([c[k] for c in cells], kind) for k, kind in
+                                              enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                             names=["set_id", "n", "shingles", "signs"])
+
+    counts = docs.select(text).mapInArrow(deal, "part int, low binary, names binary, sizes binary, counts binary").repartition(parts, "part")
+    back = counts.mapInArrow(count, "part int, source binary, low binary, rarity binary, names binary, sizes binary, counts binary")
+    return back.repartition(parts, "part").mapInArrow(choose, "set_id long, n long, shingles binary, signs binary").dropDuplicates(["set_id"])
+
+
+def shared_signatures(sets: DataFrame) -> DataFrame:
+    """(pivot, set_id, n): the sets that share a signature, by the smallest set that has it."""
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {set_id(s): (len(s), signatures(s, frequent)) for s in text_shingles(batch.column(0)) if len(s)}
-            if not sets:
-                continue
-            owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for _, s in sets.values()])
-            signs = np.concatenate([s for _, s in sets.values()])
-            names, sizes = np.array(list(sets)), np.array([n for n, _ in sets.values()])
-            order = np.argsort(signs % np.uint64(parts), kind="stable")
-            ends = np.searchsorted((signs % np.uint64(parts))[order], np.arange(parts + 1))
-            for part in range(parts):
-                own = order[ends[part]:ends[part + 1]]
-                used, at = np.unique(owner[own], return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in
-                     (signs[own], at.astype(np.int32), names[used], sizes[used])]], names=["part", "signs", "at", "names", "sizes"])
+            signs = [np.frombuffer(x, np.uint64) for x in batch.column(2).to_pylist()]
+            if signs:
+                owner, every = np.repeat(np.arange(len(signs)), [len(x) for x in signs]), np.concatenate(signs)
+                names, sizes = [batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
+                yield _rows(list(_dealt((mix(every) % np.uint64(parts)).astype(np.int32), parts, owner, [every], names, sizes)),
+                            ["part", "signs", "names", "sizes", "counts"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs, names, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            for row in batch.to_pylist():
-                at = np.frombuffer(row["at"], np.int32)
-                signs.append(np.frombuffer(row["signs"], np.uint64))
-                names.append(np.frombuffer(row["names"], np.int64)[at])
-                sizes.append(np.frombuffer(row["sizes"], np.int64)[at])
-        sign, name, size = np.concatenate(signs), np.concatenate(names), np.concatenate(sizes)
+        signs, names, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for _, own, name, size, counts in _cells(batches, (np.uint64, np.int64, np.int32, np.int32)):
+            signs.append(own)
+            names.append(np.repeat(name, counts))
+            sizes.append(np.repeat(size, counts))
+        sign, name, size = np.concatenate(signs), np.concatenate(names), np.concatenate(sizes).astype(np.int64)
         order = np.lexsort((name, sign))
         sign, name, size = sign[order], name[order], size[order]
         fresh = np.ones(len(sign), bool)
@@ -150,18 +210,18 @@ def shared_signatures(docs: DataFrame, text: str, frequent: np.ndarray) -> DataF
         for a in range(0, int(fresh.sum()), 50_000):
             yield pa.RecordBatch.from_arrays([pa.array(x[fresh][a:a + 50_000]) for x in (pivot, name, size)], names=["pivot", "set_id", "n"])
 
-    chunks = docs.select(text).mapInArrow(sign, "part int, signs binary, at binary, names binary, sizes binary")
+    chunks = sets.select("set_id", "n", "signs").mapInArrow(sign, "part int, signs binary, names binary, sizes binary, counts binary")
     return chunks.repartition(parts, "part").mapInArrow(meet, "pivot long, set_id long, n long").distinct()
 
 
-def spanning_links(names: np.ndarray, sets: list[np.ndarray], probes: list[int] | None) -> tuple[list[tuple[int, int]], list[int]]:
+def spanning_links(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], probes: list[int] | None) -> tuple[list[tuple[int, int]], list[int]]:
     """Links that connect whatever the links among these sets connect, and the sets not linked to the first.
 
-    Without ``probes`` the first set is compared with all, then each that is not connected to it. With
+    ``sizes`` are those of the whole sets; ``sets`` may leave out shingles that no other set has. Without ``probes`` the first set is compared with all, then each that is not connected to it. With
     them, only the links of the probes are sought.
     """
-    sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
+    ends = np.cumsum([len(s) for s in sets])
+    starts = np.concatenate([[0], ends[:-1]])
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     group = np.arange(len(sets))
     marks = np.zeros(int(tokens.max()) + 1, np.uint8)
@@ -169,7 +229,7 @@ def spanning_links(names: np.ndarray, sets: list[np.ndarray], probes: list[int]
     for i in range(len(sets)) if probes is None else probes:
         if probes is None and i and group[i] == group[0]:
             continue
-        own = tokens[starts[i]:starts[i] + sizes[i]]
+        own = tokens[starts[i]:ends[i]]
         marks[own] = 1
         both = np.add.reduceat(marks[tokens], starts, dtype=np.int64)
         marks[own] = 0
@@ -180,27 +240,17 @@ def spanning_links(names: np.ndarray, sets: list[np.ndarray], probes: list[int]
     return links, [int(names[i]) for i in range(len(sets)) if group[i] != group[0]]
 
 
-def compare_groups(docs: DataFrame, visits: DataFrame, doc_id: str, text: str) -> DataFrame:
+def compare_groups(sets: DataFrame, visits: DataFrame) -> DataFrame:
     """(a, b, pivot, left): links between sets, and rows with ``left`` for sets not linked to their pivot.
 
-    ``visits`` has rows (doc_id, set_id, pivot, part, probe); each brings the document's shingles to a
-    part of the pivot's group.
+    ``visits`` has rows (set_id, pivot, part, probe); each brings a set's shingles to a part of the
+    pivot's group.
     """
-    to = visits.groupBy(doc_id, "set_id").agg(F.collect_list(F.struct("pivot", "part", "probe")).alias("visits"))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, places, shingles in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), text_shingles(batch.column(0))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v[k] for v in places], kind) for k, kind in (("pivot", pa.int64()), ("part", pa.int32()), ("probe", pa.bool_()))]
-                    + [pa.array([name] * len(places), pa.int64()), pa.array([shingles.tobytes()] * len(places), pa.binary())],
-                    names=["pivot", "part", "probe", "set_id", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(key, rows):
             rows.sort(key=lambda r: (r["set_id"] != key[0], r["set_id"]))
             probes = [i for i, r in enumerate(rows) if r["probe"]]
-            links, left = spanning_links(np.array([r["set_id"] for r in rows]),
+            links, left = spanning_links(np.array([r["set_id"] for r in rows]), np.array([r["n"] for r in rows]),
                                          [np.frombuffer(r["shingles"], np.uint64) for r in rows], probes or None)
             left = [] if probes else left
             return pa.RecordBatch.from_arrays(
@@ -218,8 +268,7 @@ def compare_groups(docs: DataFrame, visits: DataFrame, doc_id: str, text: str) -
         if len(rows) > 1:
             yield solve(key, rows)
 
-    sent = (docs.select(doc_id, text).join(to, doc_id).select(text, "set_id", "visits")
-            .mapInArrow(send, "pivot long, part int, probe boolean, set_id long, shingles binary"))
+    sent = visits.join(sets.select("set_id", "n", "shingles"), "set_id").select("pivot", "part", "probe", "set_id", "n", "shingles")
     return sent.repartition("pivot", "part").sortWithinPartitions("pivot", "part").mapInArrow(
         compare, "a long, b long, pivot long, left long")
 
@@ -227,32 +276,29 @@ def compare_groups(docs: DataFrame, visits: DataFrame, doc_id: str, text: str) -
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id): each document with the smallest id that links lead to."""
-    described = materialize(describe_sets(docs, doc_id, text), "shingle-sets")
-    owners = described.where("shingle IS NULL").select(doc_id, "set_id", "n")
-    top = (described.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"].to_numpy(np.int64))
-    frequent = np.sort(top.view(np.uint64))
-
-    sets = owners.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(doc_id).alias(doc_id))
-    shared = materialize(shared_signatures(docs, text, frequent), "shared-signatures")
+    owners = materialize(name_sets(docs, doc_id, text), "shingle-sets")
+    sets = materialize(linkable_sets(docs, text), "linkable-sets")
+    shared = materialize(shared_signatures(sets), "shared-signatures")
     parts = shared.groupBy("pivot").agg(F.ceil(F.sum("n") / group_shingles).cast("int").alias("parts"))
-    placed = materialize(shared.join(parts, "pivot").join(sets, "set_id"), "signature-groups")
+    placed = materialize(shared.join(parts, "pivot"), "signature-groups")
     some = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    visits = placed.select(doc_id, "set_id", "pivot", F.lit(False).alias("probe"),
+    visits = placed.select("set_id", "pivot", F.lit(False).alias("probe"),
                            F.explode(F.when(F.col("set_id") == F.col("pivot"), everywhere).otherwise(F.array(some))).alias("part"))
-    found = materialize(compare_groups(docs, visits, doc_id, text), "links")
+    found = materialize(compare_groups(sets, visits), "links")
     links = found.where("a IS NOT NULL").select("a", "b")
-    left = found.where("left IS NOT NULL").select("pivot", F.col("left").alias("set_id")).join(parts.where("parts > 1"), "pivot").select("pivot", "set_id")
+    left = (found.where("left IS NOT NULL").select("pivot", F.col("left").alias("set_id"))
+            .join(parts.where("parts > 1"), "pivot").select("pivot", "set_id", F.lit(True).alias("probe")))
     if not left.isEmpty():
-        again = placed.join(left.select("pivot").distinct(), "pivot").join(left.withColumn("probe", F.lit(True)), ["pivot", "set_id"], "left")
+        again = placed.join(left.select("pivot").distinct(), "pivot").join(left, ["pivot", "set_id"], "left")
         probe = F.coalesce("probe", F.lit(False))
-        visits = again.select(doc_id, "set_id", "pivot", probe.alias("probe"),
+        visits = again.select("set_id", "pivot", probe.alias("probe"),
                               F.explode(F.when(probe, everywhere).otherwise(F.array(some))).alias("part"))
-        links = links.union(compare_groups(docs, visits, doc_id, text).where("a IS NOT NULL").select("a", "b"))
+        links = links.union(compare_groups(sets, visits).where("a IS NOT NULL").select("a", "b"))
 
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    rooted = sets.join(roots, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    names = owners.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(doc_id).alias(doc_id))
+    rooted = names.join(roots, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rooted.groupBy("component").agg(F.min(doc_id).alias("component_id"))
     named = rooted.join(least, "component").select("set_id", "component_id")
     return (owners.join(named, "set_id", "left")
