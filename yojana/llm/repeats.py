@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,14 +103,23 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _passages(runs: list[dict]) -> np.ndarray:
-    """Places of all passages of some stretches, in order."""
-    places = [np.arange(r["start"], r["start"] + r["count"]) for r in runs]
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *places]))
+def _gathered(batches: Iterator[pa.RecordBatch], kinds: tuple) -> list[np.ndarray]:
+    """The binary cells of a partition's rows, after the first column, as one array per column."""
+    cells: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
+    for batch in batches:
+        for column, kind, into in zip(batch.columns[1:], kinds, cells):
+            into += [np.frombuffer(x, kind) for x in column.to_pylist()]
+    return [np.concatenate(c) for c in cells]
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places from each start on, so many each."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
 def repeated_stretches(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(doc_id, start, count, repeated, open): stretches that are repeated, and those to rank at full length."""
+    """(doc_id, start, count, rank, repeated, open): stretches that are repeated, and those to rank at full length."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,13 +136,7 @@ def repeated_stretches(docs: DataFrame, doc_id: str, text: str, size: int) -> Da
                                                  names=["part", "ranks", "whole", "ids", "start", "count"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = np.uint64, np.uint64, np.int64, np.int32, np.int32
-        cells: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
-        for batch in batches:
-            for column, kind, into in zip(batch.columns[1:], kinds, cells):
-                into += [np.frombuffer(x, kind) for x in column.to_pylist()]
-        ranks, whole, ids, start, count = [np.concatenate(c) for c in cells]
-        del cells
+        ranks, whole, ids, start, count = _gathered(batches, (np.uint64, np.uint64, np.int64, np.int32, np.int32))
         order = np.lexsort((whole, ranks))
         ranks, whole = ranks[order], whole[order]
         new_rank, new_whole = np.ones(len(order), bool), np.ones(len(order), bool)
@@ -147,52 +151,55 @@ def repeated_stretches(docs: DataFrame, doc_id: str, text: str, size: int) -> Da
             own = kept[a:a + 100_000]
             at = order[own]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[at]), pa.array(start[at]), pa.array(count[at]), pa.array(repeated[own]), pa.array(still_open[own])],
-                names=[doc_id, "start", "count", "repeated", "open"])
+                [pa.array(ids[at]), pa.array(start[at]), pa.array(count[at]), pa.array(ranks[own].view(np.int64)),
+                 pa.array(repeated[own]), pa.array(still_open[own])], names=[doc_id, "start", "count", "rank", "repeated", "open"])
 
     dealt = docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
         rank, "part int, ranks binary, whole binary, ids binary, start binary, count binary")
-    return dealt.repartition(parts, "part").mapInArrow(meet, f"{doc_id} long, start int, count int, repeated boolean, open boolean")
+    return dealt.repartition(parts, "part").mapInArrow(meet, f"{doc_id} long, start int, count int, rank long, repeated boolean, open boolean")
 
 
 def repeated_passages(found: DataFrame, doc_id: str, size: int) -> DataFrame:
-    """(doc_id, part, repeated): for the open passages of each text, dealt by hash, one byte that says if repeated."""
+    """(doc_id, start, count): runs of passages in open stretches that stand elsewhere too.
+
+    Equal passages lie in stretches of one rank, so a stretch is dealt as a whole.
+    """
     parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, runs = batch.column(0), batch.column(2).to_pylist()
+            ids, runs = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+            lengths, every = pc.list_value_length(runs).to_numpy(zero_copy_only=False), runs.flatten()
+            row_of = np.repeat(np.arange(len(runs)), lengths)
+            start, count, ranks = [every.field(k).to_numpy(zero_copy_only=False) for k in ("start", "count", "rank")]
             for row, end, data, offsets in slices(batch.column(1)):
-                hasher = Hasher(data)
-                for i in range(row, end):
-                    places = _passages([r for r in runs[i] if r["open"]])
-                    if len(places):
-                        start = places + offsets[i - row]
-                        ranks = hasher.at(start, start + size)
-                        part = (ranks % np.uint64(parts)).astype(np.int32)
-                        counts = np.bincount(part, minlength=parts)
-                        used = np.flatnonzero(counts)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([ids[i].as_py()] * len(used), pa.int64()), pa.array(used.astype(np.int32)),
-                             _binary(ranks[np.argsort(part, kind="stable")], counts[used])], names=[doc_id, "part", "ranks"])
+                own = slice(*np.searchsorted(row_of, [row, end]))
+                part = (mix(ranks[own].view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                texts, starts, counts = [x[own][order] for x in (row_of, start.astype(np.int64), count.astype(np.int64))]
+                places = _ranges(starts + offsets[texts - row], counts)
+                stretches_of, passages_of = [np.bincount(part, w, minlength=parts).astype(np.int64) for w in (None, count[own])]
+                cells = [(Hasher(data).at(places, places + size), passages_of), (ids[texts].astype(np.int64), stretches_of),
+                         (starts.astype(np.int32), stretches_of), (counts.astype(np.int32), stretches_of)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *[_binary(*c) for c in cells]],
+                                                 names=["part", "ranks", "ids", "start", "count"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [b for b in batches if b.num_rows]
-        if not kept:
-            return
-        rows = [[np.frombuffer(x, np.uint64) for x in b.column(2).to_pylist()] for b in kept]
-        ranks = np.concatenate([x for r in rows for x in r])
+        ranks, ids, start, count = _gathered(batches, (np.uint64, np.int64, np.int32, np.int32))
         _, back, n = np.unique(ranks, return_inverse=True, return_counts=True)
-        again = (n[back] > 1).astype(np.uint8)
-        at = 0
-        for batch, own in zip(kept, rows):
-            counts = np.array([len(x) for x in own])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _binary(again[at:at + counts.sum()], counts)],
-                                             names=[doc_id, "part", "repeated"])
-            at += counts.sum()
+        again = n[back] > 1
+        own = np.repeat(np.arange(len(ids)), count)
+        first, last = again.copy(), again.copy()
+        first[1:] &= ~again[:-1] | (own[1:] != own[:-1])
+        last[:-1] &= ~again[1:] | (own[1:] != own[:-1])
+        first, last = np.flatnonzero(first), np.flatnonzero(last)
+        start = start[own[first]] + first - (np.cumsum(count) - count)[own[first]]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[own[first]]), pa.array(start.astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
+                                         names=[doc_id, "start", "count"])
 
-    dealt = found.select(doc_id, "text", "runs").mapInArrow(rank, f"{doc_id} long, part int, ranks binary")
-    return dealt.repartition(parts, "part").mapInArrow(meet, f"{doc_id} long, part int, repeated binary")
+    dealt = (found.select(doc_id, "text", F.filter("runs", lambda r: r["open"]).alias("runs")).where(F.size("runs") > 0)
+             .mapInArrow(rank, "part int, ranks binary, ids binary, start binary, count binary"))
+    return dealt.repartition(parts, "part").mapInArrow(meet, f"{doc_id} long, start int, count int")
 
 
 def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,31 +207,22 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, doc_id: str = "doc_id
 
     ``kept`` is what remains, as bytes: a passage may begin or end within a character.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (repeated_stretches(docs, doc_id, text, size).groupBy(doc_id)
-            .agg(F.collect_list(F.struct("start", "count", "repeated", "open")).alias("runs")))
+            .agg(F.collect_list(F.struct("start", "count", "rank", "repeated", "open")).alias("runs")))
     found = materialize(docs.select(F.col(doc_id).cast("long").alias(doc_id), F.col(text).alias("text")).join(runs, doc_id), "repeated-stretches")
-    marks = repeated_passages(found, doc_id, size).groupBy(doc_id).agg(F.collect_list(F.struct("part", "repeated")).alias("marks"))
+    more = repeated_passages(found, doc_id, size).groupBy(doc_id).agg(F.collect_list(F.struct("start", "count")).alias("more"))
+    whole = F.transform(F.filter("runs", lambda r: r["repeated"]), lambda r: F.struct(r["start"], r["count"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, all_runs, all_marks = batch.column(0), batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            rows = []
+            ids, places, rows = batch.column(0), batch.column(2), []
             for row, end, data, offsets in slices(batch.column(1)):
-                hasher = Hasher(data)
                 for i in range(row, end):
-                    own = data[offsets[i - row]:offsets[i - row + 1]]
-                    again = _passages([r for r in all_runs[i] if r["repeated"]])
-                    places = _passages([r for r in all_runs[i] if r["open"]])
-                    if len(places):
-                        start = places + offsets[i - row]
-                        part = (hasher.at(start, start + size) % np.uint64(parts)).astype(np.int32)
-                        said = {m["part"]: m["repeated"] for m in all_marks[i]}
-                        flags = np.frombuffer(b"".join(said[p] for p in sorted(said)), np.uint8)
-                        again = np.concatenate([again, places[np.argsort(part, kind="stable")][flags > 0]])
-                    if not len(again):
+                    if not len(places[i]):
                         continue
-                    depth = np.bincount(again, minlength=len(own) + 1) - np.bincount(again + size, minlength=len(own) + 1)
+                    own = data[offsets[i - row]:offsets[i - row + 1]]
+                    start, count = [places[i].values.field(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
+                    depth = np.bincount(start, minlength=len(own) + 1) - np.bincount(start + count + size - 1, minlength=len(own) + 1)
                     gone = np.cumsum(depth[:len(own)]) > 0
                     spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
                     rows.append((ids[i].as_py(), own[~gone].tobytes(), int(gone.sum()), spans))
@@ -232,5 +230,5 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, doc_id: str = "doc_id
                                               enumerate((pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
                                              names=[doc_id, "kept", "n_removed", "n_spans"])
 
-    return (found.join(marks, doc_id, "left").select(doc_id, "text", "runs", "marks")
+    return (found.join(more, doc_id, "left").select(doc_id, "text", F.concat(whole, F.coalesce("more", F.array())).alias("places"))
             .mapInArrow(cut, f"{doc_id} long, kept binary, n_removed long, n_spans long"))
