@@ -1,4 +1,4 @@
-"""Sums of long number arrays per key, added up within partitions before anything is shuffled."""
+"""Sums of long number arrays per key over all partitions, in two steps."""
 
 from __future__ import annotations
 
@@ -28,10 +28,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sum_arrays(df: DataFrame, key: str, values: str) -> DataFrame:
     """(key, values): the element-wise sum of the arrays of each key; arrays of a key have one length.
 
-    The rows that reach one task are bounded twice: by partial sums within each partition, and by
-    sums over ``SALTS`` groups of partitions before the last one.
+    Rows are expected to be sums over partitions already, a few for each. They are added up in
+    ``SALTS`` groups of partitions first, which bounds the rows that reach the last task of a key.
     """
     part = df.select(key, (F.spark_partition_id() % SALTS).alias("salt"), F.col(values).cast("array<double>").alias(values))
-    once = part.mapInArrow(_add_up, part.schema).repartition(F.col(key), F.col("salt")).mapInArrow(_add_up, part.schema)
+    once = part.repartition(F.col(key), F.col("salt")).mapInArrow(_add_up, part.schema)
     last = once.select(key, F.lit(0).alias("salt"), values)
     return last.repartition(F.col(key)).mapInArrow(_add_up, last.schema).drop("salt")

@@ -114,7 +114,7 @@ def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[np.ndar
     if ("pieces", path) not in cache:
         cache["pieces", path] = Pieces(path)
     known: Pieces = cache["pieces", path]
-    for _, _, data, offsets in slices(texts, 2 << 20):
+    for _, _, data, offsets in slices(texts, 1 << 19):
         raw = data.tobytes()
         rows = [raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:])]
         joined = "\n".join(rows) + "\n"
