@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yojana.llm import decontamination, jaccard_join, language, mixture, token_files
 from yojana.llm.queries import benchmark_items, source_weights
+from yojana.operators.joins import join_small
 from yojana.session import scratch_path
 from yojana.sources.tables import materialize, read_table
 
@@ -30,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates, and one row per id."""
     groups = materialize(jaccard_join.near_duplicate_groups(docs), "near-duplicates")
-    kept = docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    kept = join_small(docs, groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept.select(docs.columns)
@@ -41,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
     leaks = materialize(decontamination.find_items(docs, benchmark_items(spark, sf_dir)), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return join_small(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

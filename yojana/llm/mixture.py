@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yojana.llm.words import word_spans, slices
+from yojana.llm.words import slices, word_spans
+from yojana.operators.joins import join_small
+from yojana.sources.tables import materialize
 
 MAX_EPOCHS = 3
 SAMPLE_CELLS = 4096
@@ -80,7 +82,7 @@ def plan_mixture(sizes: DataFrame, weights: DataFrame, max_epochs: float = MAX_E
     weighed = (totals.join(weights.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source")), "left")
                .select("source", "source_size", "weight"))
     total = weighed.agg(F.sum("source_size")).first()[0] or 0
-    return repetition_plan(sizes, water_fill(weighed, share * total, max_epochs), seed, doc_id)
+    return materialize(repetition_plan(sizes, water_fill(weighed, share * total, max_epochs), seed, doc_id), "mixture-plan")
 
 
 ADDED = ("source_size", "target", "copies", "part_words")
@@ -89,11 +91,11 @@ ADDED = ("source_size", "target", "copies", "part_words")
 def take(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
     """Add source_size, target, ``copies`` (whole repetitions) and ``part_words`` (words of one more, cut copy).
 
-    ``docs`` has the columns ``source`` and ``size``. The plan has one row per source, which Spark
-    broadcasts when it is small; else it splits the hot sources of the join.
+    ``docs`` has the columns ``source`` and ``size``. The plan has one row per source. It is
+    broadcast when measured to be small; else Spark splits the hot sources of the join.
     """
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("row"))
-    rows = own.join(plan, F.col("row.source").eqNullSafe(F.col("source")), "left")
+    rows = join_small(own, plan, F.col("row.source").eqNullSafe(F.col("source")), "left")
     cell, size = _cell(f"row.{doc_id}", seed), F.col("row.size")
     part = F.when(cell == F.col("part.cell"), F.floor(size * F.col("part.share"))).otherwise(0)
     whole = F.when(size > 0, F.col("whole") + (cell <= F.col("last_cell")).cast("int")).otherwise(0)
