@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yojana.llm.words import text_shingles
 
@@ -65,7 +66,7 @@ def contained(a: np.ndarray, b: np.ndarray) -> float:
     return min(1.0, common / distinct_count(a))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint of each text."""
     shift = np.uint64(64 - 8 * HASH_BYTES)
@@ -88,7 +89,7 @@ def containment(a, b):
     return F.arrow_udf(_pairwise(contained), "double")(a, b)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def distinct_shingles(fingerprints: pa.Array) -> pa.Array:
     """Estimated number of distinct shingles behind each fingerprint."""
     return pa.array([distinct_count(decode(x)) for x in fingerprints.to_pylist()], pa.float64())

@@ -15,6 +15,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yojana.llm.words import slices, word_spans
 from yojana.operators.joins import join_small
@@ -103,7 +104,7 @@ def take(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id"
                        F.coalesce(part, F.lit(0)).cast("long").alias("part_words"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     """The start of each text up to the end of its n-th word."""
     out: list[str] = []

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yojana.llm.sums import sum_arrays
 from yojana.llm.words import slices, word_hashes
@@ -57,7 +58,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.array(rows, np.float64).reshape(-1, STATISTICS)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     """The statistics of each text as an array column."""
     values = statistics(texts)

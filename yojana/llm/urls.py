@@ -76,7 +76,8 @@ def template_purity(templated: DataFrame) -> DataFrame:
 
     From the root down, each branch's share is drawn towards its parent's by ``PRIOR_PAGES`` pages. A
     branch within ``MAX_DEVIATIONS`` standard deviations of its parent takes the parent's share: the two
-    are merged. Pages whose ``rejected`` is null are not labelled.
+    are merged. Pages whose ``rejected`` is null are not labelled;
+    a template without labelled pages has no share and is not rejected.
     """
     names = ["host", *[f"t{i}" for i in range(1, LEVELS + 1)]]
     bad = F.sum(F.col("rejected").cast("int"))
@@ -92,7 +93,7 @@ def template_purity(templated: DataFrame) -> DataFrame:
                                              > MAX_DEVIATIONS * F.sqrt(F.col("share") * (1 - F.col("share"))))
         tree = (tree.join(branch, names[:depth]).withColumn("share", F.when(differs, smoothed).otherwise(F.col("share")))
                 .drop("n_branch", "bad_branch"))
-    return tree.select(*names, F.col("share").alias("rejected_share"))
+    return tree.select(*names, F.when(F.col("n") > 0, F.col("share")).alias("rejected_share"))
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url: str = "url") -> DataFrame:
