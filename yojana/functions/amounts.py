@@ -33,7 +33,6 @@ def annual_amount(text, pattern: str = AMOUNT_PATTERN) -> Column:
     multiplier = F.lit(1)
     for word, factor in MAGNITUDE.items():
         multiplier = F.when(unit == word, F.lit(factor)).otherwise(multiplier)
-    value = (number.try_cast("decimal(38,6)")
-             * multiplier.cast("decimal(12,0)")
-             * F.when(monthly, F.lit(12)).otherwise(F.lit(1)).cast("decimal(3,0)"))
+    value = F.try_multiply(F.try_multiply(number.try_cast("decimal(38,6)"), multiplier.cast("decimal(12,0)")),
+                           F.when(monthly, F.lit(12)).otherwise(F.lit(1)).cast("decimal(3,0)"))
     return F.when(F.coalesce(t.rlike(pattern), F.lit(False)), value.try_cast("decimal(18,2)"))

@@ -14,7 +14,7 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # A number, or one of the non-finite literals the JSON reader also understands.
 _JSON_NUMBER_OR_LITERAL = rf"(?:{_JSON_NUMBER}|NaN|-?Infinity)"
 # A whole text that is one JSON array of numbers (white space allowed around the parts).
-JSON_NUMBER_ARRAY = rf"^\s*\[\s*(?:{_JSON_NUMBER_OR_LITERAL}(?:\s*,\s*{_JSON_NUMBER_OR_LITERAL})*)?\s*\]\s*$"
+JSON_NUMBER_ARRAY = rf"^\s*\[\s*(?:{_JSON_NUMBER_OR_LITERAL}(?:\s*,\s*{_JSON_NUMBER_OR_LITERAL})*+)?\s*\]\s*$"
 
 _POS_INF = float("inf")
 

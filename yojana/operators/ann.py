@@ -32,7 +32,6 @@ from yojana.operators.knn import DEFAULT_BLOCK_ROWS, cogroup_candidates, merge_c
 from yojana.sources.tables import materialize
 
 DEFAULT_PROBE_FRACTION = 0.25
-DEFAULT_TRAIN_ROWS = 200_000
 
 
 def _probe_udf(centers: np.ndarray, n_probe: int):
@@ -54,7 +53,7 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
               index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
               exclude_same: bool = False, n_lists: int | None = None, n_probe: int | None = None,
               probe_fraction: float = DEFAULT_PROBE_FRACTION, block_rows: int = DEFAULT_BLOCK_ROWS,
-              train_rows: int = DEFAULT_TRAIN_ROWS, seed: int = 7, max_iter: int = 10) -> DataFrame:
+              seed: int = 7, max_iter: int = 10) -> DataFrame:
     """Approximate ``top_k_hits``: same output shape, exact scores, possibly missing neighbours.
 
     ``n_lists`` defaults to sqrt(index rows) and ``n_probe`` to ``probe_fraction`` of the lists.
@@ -75,16 +74,15 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     nonzero_idx = idx.where(squared_norm("vec") > 0)
     zero_idx = idx.where(squared_norm("vec") == 0)
 
-    # Train on a bounded sample; the model (n_lists centres) is small by construction.
+    # Train on all rows; the model (n_lists centres) is small by construction.
     n_nonzero = nonzero_idx.count()
     if n_nonzero == 0:
         return top_k_hits(queries, index, k, query_key=query_key, index_key=index_key, query_vec=query_vec,
                           index_vec=index_vec, exclude_same=exclude_same, n_queries=n_queries)
     n_lists = min(n_lists, n_nonzero)
     n_probe = min(n_probe, n_lists)
-    train = nonzero_idx if n_nonzero <= train_rows else nonzero_idx.sample(fraction=train_rows / n_nonzero, seed=seed)
     model = KMeans(k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="list").fit(train.select(array_to_vector("vec").alias("features")))
+                   predictionCol="list").fit(nonzero_idx.select(array_to_vector("vec").alias("features")))
     centers = np.array(model.clusterCenters())
     assigned = (model.transform(nonzero_idx.withColumn("features", array_to_vector("vec")))
                 .select(F.col("list").cast("int").alias("list"), "ik", "vec", "row_id"))

@@ -96,11 +96,18 @@ def generate_once(prompts: DataFrame, generator, answers_target: str, keys: list
     keyed = prompts.withColumn("prompt_hash", F.sha2(F.col(prompt_col), 256))
     join_keys = [*keys, "prompt_hash"]
     if table_exists(spark, answers_target):
-        done = spark.read.parquet(answers_target).select(*join_keys)
+        done = _answered(spark.read.parquet(answers_target)).select(*join_keys)
         todo = keyed.join(done, join_keys, "left_anti")
     else:
         todo = keyed
     fresh = generate(todo.select(*join_keys, prompt_col), generator, prompt_col, on_error)
     save_table(fresh.drop(prompt_col), answers_target, mode="append")
     stored = spark.read.parquet(answers_target)
-    return keyed.join(stored, join_keys, "inner")
+    answered = _answered(stored)
+    failed = stored.join(answered.select(*join_keys), join_keys, "left_anti").dropDuplicates(join_keys)
+    return keyed.join(answered.unionByName(failed), join_keys, "inner")
+
+
+def _answered(stored: DataFrame) -> DataFrame:
+    """Stored replies without the failed calls, which are tried again."""
+    return stored.where("error IS NULL") if "error" in stored.columns else stored

@@ -146,32 +146,23 @@ def display_name() -> Column:
 
 
 # Prompt templates. Each is a list of literal strings and field names, concatenated in order.
+_REPLY_FORMAT = (
+    "\n\nReply in plain words. Leave out schemes whose conditions the person does not meet. Every scheme you keep "
+    "gets one paragraph: its name, the condition that the person fulfils, what it pays or provides, and how and "
+    "where to apply. Close with one figure: what all kept schemes together are worth in a year."
+)
 FILTERED_TEMPLATE = [
-    "You are a welfare-scheme advisor helping a citizen find public schemes they may qualify for.\n\n"
-    "Citizen profile:\n- Name: ", "name", "\n- Occupation: ", "occupation", "\n- State: ", "state",
-    "\n- Annual income (Rs.): ", "income", "\n- Social category: ", "category", "\n- Gender: ", "gender",
-    "\n- Age: ", "age", "\n\nCandidate schemes from the catalog:\n", "context",
-    "\n\nUsing only the schemes above, decide which ones this citizen is eligible for. "
-    "For each eligible scheme give:\n1. the scheme name\n2. why the citizen qualifies, tied to the profile\n"
-    "3. the main benefit, in rupees or other concrete terms\n4. a one-line step to apply\n\n"
-    "Write a numbered list and finish with the estimated total annual benefit in rupees.",
+    "SCHEMES ON FILE", "context", "\n\nWHO IS ASKING\n", "name", ", aged ", "age", " (gender: ", "gender", "), works as: ",
+    "occupation", ". Lives in: ", "state", ". Community: ", "category", ". Earns per year, in rupees: ", "income", ".",
+    _REPLY_FORMAT,
 ]
 DIRECT_TEMPLATE = [
-    "You are a welfare-scheme advisor helping a citizen find public schemes they may qualify for.\n\n"
-    "Citizen: Name: ", "name", ", Occupation: ", "occupation", ", State: ", "state", ",\n"
-    "Annual income: Rs. ", "income", ", Category: ", "category", ", Age: ", "age",
-    "\n\nCandidate schemes from the catalog:\n", "context",
-    "\n\nDecide which of these schemes the citizen is eligible for. For each one give:\n"
-    "1. the scheme name\n2. why the citizen qualifies\n3. the benefit amount in rupees or concrete terms\n"
-    "4. how to apply, in brief steps\n\n"
-    "Write a numbered list and finish with the estimated total annual benefit in rupees.",
+    "SCHEMES ON FILE", "context", "\n\nWHO IS ASKING\n", "name", ", aged ", "age", ", works as: ", "occupation",
+    ". Lives in: ", "state", ". Community: ", "category", ". Earns per year, in rupees: ", "income", ".", _REPLY_FORMAT,
 ]
 SHORT_TEMPLATE = [
-    "Find welfare schemes for this citizen.\nName: ", "name", ", Occupation: ", "occupation",
-    ", State: ", "state", ",\nAnnual income: Rs. ", "income", ", Category: ", "category", ", Age: ", "age",
-    "\n\nSchemes:\n", "context",
-    "\n\nList the eligible schemes with name, why they qualify, benefit amount and how to apply. "
-    "End with the estimated total annual benefit in rupees.",
+    "name", " | ", "age", " | ", "occupation", " | ", "state", " | ", "category", " | Rs ", "income", "\n", "context",
+    "\n\nWhich of these fit? Per scheme, in one line: name, reason, benefit, way to apply. Then the yearly sum.",
 ]
 TEMPLATES = {"filtered": FILTERED_TEMPLATE, "direct": DIRECT_TEMPLATE, "short": SHORT_TEMPLATE}
 _FIELDS = {"name", "occupation", "state", "income", "category", "gender", "age", "context"}
@@ -470,22 +461,17 @@ def generate_answers_job(spark: SparkSession, data_dir: str, generator=None) ->
     a failed call fails the job."""
     recs = recommend_filtered_job(spark, data_dir)
     gen = generator or TemplateGenerator()
-    return generate(recs.select("profile_id", "n_schemes", "prompt"), gen, on_error="raise")
+    return materialize(generate(recs.select("profile_id", "n_schemes", "prompt"), gen, on_error="raise"), "replies")
 
 
 def capture_generation_errors_job(spark: SparkSession, data_dir: str, generator=None) -> DataFrame:
     """Direct-preset prompts sent to the generator; a failed call becomes that request's error.
 
-    The default generator is the offline template generator with a bounded prompt length, so
-    over-long prompts fail the way a model with a small context window would.
+    Each prompt is sent once, however often the result is read.
     """
     recs = recommend_direct_job(spark, data_dir).drop("error")
-    gen = generator or TemplateGenerator(max_prompt_chars=DIRECT_PROMPT_LIMIT)
-    return generate(recs.select("request_id", "scheme_ids", "prompt"), gen, on_error="capture")
-
-
-# Prompt length the default generator accepts in the direct preset.
-DIRECT_PROMPT_LIMIT = 3000
+    gen = generator or TemplateGenerator()
+    return materialize(generate(recs.select("request_id", "scheme_ids", "prompt"), gen, on_error="capture"), "replies")
 
 
 # --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------

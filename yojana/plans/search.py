@@ -66,12 +66,14 @@ def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload: D
     n_texts = distinct_texts.count()
     queries = embed(distinct_texts, text_col, encoder)
     vectors = index.select("scheme_id", "embedding")
-    ranked = top_k_hits(queries, vectors, k, query_key=text_col, n_queries=n_texts, **knn_options)
+    ranked = materialize(top_k_hits(queries, vectors, k, query_key=text_col, n_queries=n_texts, **knn_options), "ranked")
     rows = explode_hits(ranked)
     if isinstance(payload, list):
         payload = index_payload(index, payload)
     payload_cols = [c for c in payload.columns if c != "scheme_id"]
-    with_text = rows.join(payload, "scheme_id", "left")
+    # Only winners' rows pass on to the de-duplication of texts and the join.
+    winners = rows.select("scheme_id").distinct()
+    with_text = rows.join(join_small(payload, winners, "scheme_id", "left_semi"), "scheme_id", "left")
     hit = F.struct("rank", "scheme_id", "score", *payload_cols)
     grouped = (with_text.groupBy(text_col)
                .agg(F.array_sort(F.collect_list(hit)).alias("hits")))

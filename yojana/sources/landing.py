@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +34,9 @@ _BOM = "﻿"
 _BATCH_RECORDS = 4096
 
 
+_LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header; quoted fields may hold commas, doubled quotes and line breaks.
 
@@ -115,6 +120,21 @@ def _field_order(header: list[str], columns: list[str]) -> list[int]:
     return list(range(width))
 
 
+def _csv_rows(text: str) -> Iterator[list[str]]:
+    """Records of a CSV text with fields of any length.
+
+    Only LF and CRLF end a record. The parser would also end one at a lone CR, so such characters are
+    replaced by one that the text lacks, and put back.
+    """
+    csv.field_size_limit(sys.maxsize)
+    if not _LONE_CR.search(text):
+        yield from csv.reader(io.StringIO(text, newline=""), strict=False)
+        return
+    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    for record in csv.reader(io.StringIO(_LONE_CR.sub(mark, text), newline=""), strict=False):
+        yield [field.replace(mark, "\r") for field in record]
+
+
 def parse_csv_records(text: str, order: list[int], width: int) -> Iterator[tuple[int, int, list | None]]:
     """Yield ``(local_no, n_fields, fields)`` for each record of a header-less piece of CSV text.
 
@@ -122,7 +142,7 @@ def parse_csv_records(text: str, order: list[int], width: int) -> Iterator[tuple
     a final line end adds no record; empty fields and "" both become null. Fields of a record with
     ``width`` fields are returned in ``order``; other records return ``None`` fields.
     """
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    reader = _csv_rows(text)
     for local_no, record in enumerate(reader, 1):
         if not record:
             record = [""]
@@ -140,7 +160,7 @@ def parse_csv_text(text: str, columns: list[str] = CATALOG_CSV_COLUMNS) -> Itera
     """
     if text.startswith(_BOM):
         text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    reader = _csv_rows(text)
     header = next(reader, None)
     if header is None:
         return
@@ -202,7 +222,7 @@ def parse_catalog_files(files: DataFrame, columns: list[str] = CATALOG_CSV_COLUM
                 if text.startswith(_BOM):
                     text = text[1:]
                 end = _header_end(text)
-                header = next(csv.reader(io.StringIO(text[:end], newline=""), strict=False), [])
+                header = next(_csv_rows(text[:end]), [])
                 order = _field_order(header, columns)
                 for chunk_no, piece in enumerate(split_at_records(text[end:], chunk_chars)):
                     yield pa.RecordBatch.from_pydict(

@@ -34,6 +34,12 @@ def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool
         return False
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def load_table(spark: SparkSession, target: str, fmt: str = "parquet", produced_by: str | None = None) -> DataFrame:
     """Read a table written by an earlier stage; if it is missing, say which stage makes it."""
     if not table_exists(spark, target, fmt):

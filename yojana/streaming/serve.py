@@ -21,7 +21,7 @@ from yojana.plans.index import build_vector_index
 from yojana.plans.recommend import answer_requests
 from yojana.plans.search import semantic_search
 from yojana.session import scratch_path
-from yojana.sources.tables import read_table, table_exists
+from yojana.sources.tables import is_folder, read_table, table_exists
 
 SEARCH_COLUMNS = ["request_id", "rank", "scheme_id", "score"]
 ANSWER_COLUMNS = ["request_id", "mode", "n_schemes", "scheme_ids", "context"]
@@ -31,10 +31,17 @@ SINK_SCHEMAS = {
 }
 
 
+# Request files that one micro-batch takes at most, so that a backlog runs as several batches.
+FILES_PER_BATCH = 32
+
+
 def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None, retry_horizon: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, retry_horizon: str | None = None,
+                   modes: list[str] | None = None) -> DataFrame:
     """The request files of ``folder`` as a stream, with retried request_ids dropped.
 
+    With ``modes`` other requests are left out first, so that their ids take no state.
+
     By default every answered id stays in the state store, so a retry is dropped however late it
     comes; the state grows with the number of requests (use the RocksDB state store provider for
     large streams). With ``retry_horizon`` (for example ``"1 day"``) ids are kept only until the
@@ -47,6 +54,8 @@ def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
+    if modes:
+        stream = stream.where(F.lower("mode").rlike("|".join(modes)))
     if retry_horizon:
         # Watermarks need a zoned timestamp; the server time is read in the session's time zone.
         timed = stream.withColumn("event_time", F.col("received_at").cast("timestamp"))
@@ -108,13 +117,16 @@ def recommend_answerer(index: DataFrame, encoder) -> Callable[[DataFrame], DataF
     return answer
 
 
-def _run(spark: SparkSession, data_dir: str, make_answerer, columns, sink, checkpoint, generator=None) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, make_answerer, columns, modes, sink, checkpoint, generator=None) -> DataFrame:
     encoder = HashingEncoder(64)
     index = build_vector_index(read_table(spark, data_dir, "schemes"), encoder)  # once per run
     schema = read_table(spark, data_dir, "requests").schema
-    stream = request_stream(spark, data_dir.rstrip("/"), schema, file_glob="requests.parquet")
+    table = f"{data_dir.rstrip('/')}/requests.parquet"
+    # A stream reads folders; a table that is one file is read as the only such file of its folder.
+    folder, file_glob = (table, None) if is_folder(spark, table) else (data_dir.rstrip("/"), "requests.parquet")
+    stream = request_stream(spark, folder, schema, file_glob, max_files_per_trigger=FILES_PER_BATCH, modes=modes)
     sink = sink or scratch_path(spark, "stream-sink")
-    checkpoint = checkpoint or scratch_path(spark, "stream-checkpoint")
+    checkpoint = checkpoint or f"{sink.rstrip('/')}-checkpoint"
     serve(stream, make_answerer(index, encoder), sink, checkpoint, generator=generator)
     return read_sink(spark, sink, columns)
 
@@ -122,10 +134,10 @@ def _run(spark: SparkSession, data_dir: str, make_answerer, columns, sink, check
 def search_stream_job(spark: SparkSession, data_dir: str, sink: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Serve the search requests of ``data_dir`` as a stream; returns the sink's rows."""
-    return _run(spark, data_dir, search_answerer, SEARCH_COLUMNS, sink, checkpoint)
+    return _run(spark, data_dir, search_answerer, SEARCH_COLUMNS, ["search"], sink, checkpoint)
 
 
 def recommend_stream_job(spark: SparkSession, data_dir: str, sink: str | None = None,
                          checkpoint: str | None = None, generator=None) -> DataFrame:
     """Serve filtered and direct requests of ``data_dir`` as a stream; returns the sink's rows."""
-    return _run(spark, data_dir, recommend_answerer, ANSWER_COLUMNS, sink, checkpoint, generator)
+    return _run(spark, data_dir, recommend_answerer, ANSWER_COLUMNS, ["filtered", "direct"], sink, checkpoint, generator)
