@@ -12,7 +12,7 @@ import pytest
 
 from yojana.session import get_session, ship_package
 
-TABLES = ["schemes", "scheme_vectors", "catalog_files", "profiles", "requests", "centres"]
+TABLES = ["schemes", "scheme_vectors", "catalog_files", "profiles", "requests", "centres", "decisions"]
 
 
 def data_root() -> str:

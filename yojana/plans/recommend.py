@@ -532,7 +532,7 @@ _COMPACT_BLOCK_SQL = ("chr(10) || '- ' || scheme_name || ': Eligibility: ' || le
                       " || ' | Benefits: ' || left(benefits, 200)")
 
 _PROFILES_CTES = f"{HASHED_INDEX_CTES}, people AS ({_people_sql('profiles', 'profile_id')})"
-_FILTERED_PROFILE_CTES = f"{_PROFILES_CTES}, {_gated_sql('people')}"
+FILTERED_PROFILE_CTES = f"{_PROFILES_CTES}, {_gated_sql('people')}"
 
 PROFILE_QUERIES_SQL = f"""
 WITH people AS ({_people_sql('profiles', 'profile_id')})
@@ -546,14 +546,14 @@ FROM profiles
 """
 
 PROFILE_FILTER_HITS_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES}
+WITH {FILTERED_PROFILE_CTES}
 SELECT pk AS profile_id, CAST(rank AS INTEGER) AS rank, CAST(orig_rank AS INTEGER) AS orig_rank, scheme_id,
        scheme_name, score, CASE WHEN ps THEN 'score' ELSE 'keyword' END AS passed_on
 FROM kept
 """
 
 FILTER_OUTCOME_COUNTS_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES}
+WITH {FILTERED_PROFILE_CTES}
 SELECT p.pk AS profile_id,
        CAST(count(r.pk) AS INTEGER) AS n_retrieved,
        CAST(count(r.pk) FILTER (WHERE r.ps) AS INTEGER) AS n_pass_score,
@@ -565,7 +565,7 @@ GROUP BY p.pk
 """
 
 EXPLAIN_MATCHES_SQL = rf"""
-WITH {_FILTERED_PROFILE_CTES}
+WITH {FILTERED_PROFILE_CTES}
 SELECT k.pk AS profile_id, CAST(k.rank AS INTEGER) AS rank, k.scheme_id,
        list_filter(list_filter(p.kws, lambda w, i: list_position(p.kws, w) = i),
                    lambda w: contains(lower(k.eligibility), w) OR contains(lower(k.category), w)) AS matched_keywords,
@@ -575,7 +575,7 @@ FROM kept k JOIN people p ON p.pk = k.pk
 """
 
 RECOMMEND_FILTERED_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES},
+WITH {FILTERED_PROFILE_CTES},
 ctx AS (SELECT pk, string_agg({_DETAILED_BLOCK_SQL}, '' ORDER BY rank) AS context,
                list(scheme_id ORDER BY rank) AS ids, count(*) AS n
         FROM kept GROUP BY pk),
@@ -586,7 +586,7 @@ SELECT pk AS profile_id, n_schemes, scheme_ids, context, {_prompt_sql(FILTERED_T
 """
 
 BENEFIT_TOTAL_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES},
+WITH {FILTERED_PROFILE_CTES},
 amounts AS ({EXTRACT_BENEFIT_AMOUNTS_SQL})
 SELECT p.pk AS profile_id, CAST(count(k.scheme_id) AS INTEGER) AS n_schemes,
        CAST(count(a.annual_amount) AS INTEGER) AS n_priced,
@@ -596,14 +596,14 @@ GROUP BY p.pk
 """
 
 SCHEME_REACH_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES}
+WITH {FILTERED_PROFILE_CTES}
 SELECT scheme_id, count(DISTINCT pk) AS n_profiles, count(*) AS n_hits, CAST(min(rank) AS INTEGER) AS best_rank,
        count(*) FILTER (WHERE ps) AS n_on_score
 FROM kept GROUP BY scheme_id
 """
 
 SCHEME_REACH_BY_STATE_SQL = f"""
-WITH {_FILTERED_PROFILE_CTES}
+WITH {FILTERED_PROFILE_CTES}
 SELECT p.state, k.scheme_id, count(DISTINCT k.pk) AS n_profiles, count(*) AS n_hits,
        CAST(min(k.rank) AS INTEGER) AS best_rank, count(*) FILTER (WHERE k.ps) AS n_on_score
 FROM kept k JOIN people p ON p.pk = k.pk
