@@ -30,6 +30,17 @@ def truncate(c: str | Column, n: int) -> Column:
     return F.substring(_col(c), 1, n)
 
 
+def shorten(c: str | Column, width: int) -> Column:
+    """Text of more than ``width`` code points cut to that length, its last three being '...'."""
+    cut = F.substring(F.concat(truncate(c, max(width - 3, 0)), F.lit("...")), 1, width)
+    return F.when(F.char_length(_col(c)) > width, cut).otherwise(_col(c))
+
+
+def trim_unicode(c: str | Column) -> Column:
+    """Text without leading and trailing Unicode white space."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def blank_if_null(c: str | Column) -> Column:
     return F.coalesce(_col(c), F.lit(""))
 

@@ -1,7 +1,7 @@
 """Approximate cosine top-k with an inverted-file (IVF) index, for catalogs too large to scan.
 
-Index vectors are clustered with Spark ML's k-means (cosine distance), trained on a bounded
-sample; each query probes its ``n_probe`` nearest cluster centres and is scored exactly against
+Index vectors are clustered with Spark ML's k-means (cosine distance), trained on all of
+them; each query probes its ``n_probe`` nearest cluster centres and is scored exactly against
 the rows of those clusters only. Work per query drops from the whole index to about
 ``n_probe / n_lists`` of it.
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yojana.functions.amounts import annual_amount
-from yojana.functions.text import is_blank
 from yojana.functions.encoders import HashingEncoder, SentenceModelEncoder
+from yojana.functions.text import blank_if_null, is_blank, shorten, trim_unicode
+from yojana.functions.vectors import vector_to_json
 from yojana.operators import vectors as V
 from yojana.operators.catalog import REQUIRED_COLUMNS, clean_catalog
 from yojana.plans.index import CLEAN_CATALOG_SQL, INDEX_COLUMNS, VECTOR_INDEX_HASHED_SQL, build_vector_index
@@ -113,6 +114,33 @@ def extract_benefit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_scheme.select("scheme_id", annual_amount("benefits").alias("annual_amount"))
 
 
+# Commas between topics; one followed by white space is part of a topic's name.
+TOPIC_SEPARATOR = r"(?U),(?!\s)"
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schemes, and schemes that state an amount, per topic and government level; ``*`` stands for all.
+
+    A scheme of several topics counts under each of them and once in the totals.
+    """
+    clean = clean_catalog(read_table(spark, data_dir, "schemes")).select("scheme_id", "category", "level", "benefits").distinct()
+    named = F.transform(F.split(blank_if_null("category"), TOPIC_SEPARATOR), lambda t: F.lower(trim_unicode(t)))
+    topics = F.array_distinct(F.filter(named, lambda t: t != ""))
+    rows = clean.select(
+        annual_amount("benefits").isNotNull().alias("priced"),
+        F.explode(F.array(F.lower(trim_unicode(blank_if_null("level"))), F.lit("*"))).alias("level"),
+        F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit(""))).alias("topics"))
+    per_topic = rows.select("level", "priced", F.explode(F.concat("topics", F.array(F.lit("*")))).alias("topic"))
+    return per_topic.groupBy("topic", "level").agg(F.count(F.lit(1)).alias("n_schemes"), F.count_if("priced").alias("n_priced"))
+
+
+def preview_vector_index(spark: SparkSession, data_dir: str, n: int = 5, width: int = 50) -> DataFrame:
+    """The first ``n`` rows of the vector table by scheme_id, no text longer than ``width``."""
+    index = build_vector_index_hashed(spark, data_dir).withColumn("embedding", vector_to_json("embedding"))
+    texts = [shorten(c, width).alias(c) for c in ("scheme_name", "category", "level", "embedding")]
+    return index.orderBy("scheme_id").limit(n).select("scheme_id", *texts)
+
+
 # --- DuckDB SQL stating the same results independently; the tests compare the jobs with it -------
 
 BUILD_CLEAN_CATALOG_SQL = CLEAN_CATALOG_SQL
@@ -204,3 +232,24 @@ SELECT scheme_id,
     * CASE WHEN g.monthly <> '' THEN 12 ELSE 1 END AS DECIMAL(18, 2)) END AS annual_amount
 FROM m
 """
+
+_SPACES = r"[\t\n\x0B\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CATALOG_COVERAGE_SQL = rf"""
+WITH amounts AS ({EXTRACT_BENEFIT_AMOUNTS_SQL}),
+one AS (
+  SELECT scheme_id, coalesce(any_value(schemeCategory), '') AS category,
+         lower(regexp_replace(coalesce(any_value(level), ''), '^{_SPACES}+|{_SPACES}+$', '', 'g')) AS level
+  FROM schemes WHERE scheme_name IS NOT NULL AND eligibility IS NOT NULL GROUP BY scheme_id),
+-- A comma before white space is hidden from the split and put back after it.
+parts AS (
+  SELECT scheme_id, unnest(string_split(regexp_replace(category, ',({_SPACES})', chr(1) || '\1', 'g'), ',')) AS part FROM one),
+topics AS (
+  SELECT DISTINCT scheme_id, lower(regexp_replace(replace(part, chr(1), ','), '^{_SPACES}+|{_SPACES}+$', '', 'g')) AS topic FROM parts),
+labelled AS (
+  SELECT scheme_id, topic FROM topics WHERE topic <> '' UNION ALL SELECT scheme_id, '*' FROM one
+  UNION ALL SELECT scheme_id, '' FROM one WHERE scheme_id NOT IN (SELECT scheme_id FROM topics WHERE topic <> ''))
+SELECT topic, l.level, count(*) AS n_schemes, count(annual_amount) AS n_priced
+FROM labelled JOIN one USING (scheme_id) JOIN amounts USING (scheme_id), LATERAL (SELECT unnest([one.level, '*']) AS level) l
+GROUP BY ALL
+"""

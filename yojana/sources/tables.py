@@ -88,14 +88,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def preview(df: DataFrame, cols: list[str] | None = None, n: int = 5, width: int = 50,
             order_by: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows (by ``order_by``, else the first column) with cells cut to ``width``.
+    """The first ``n`` rows (by ``order_by``, else the first column) with long cells shortened to ``width``.
 
     A short look at a stage's output; the limit is the point of it. Only ``n`` rows per task
     reach the final single-task limit.
     """
     from pyspark.sql import functions as F
 
+    from yojana.functions.text import shorten
+
     cols = cols or df.columns
     order = order_by or [cols[0]]
-    shown = [F.substring(F.col(c).cast("string"), 1, width).alias(c) for c in cols]
+    shown = [shorten(F.col(c).cast("string"), width).alias(c) for c in cols]
     return df.orderBy(*order).limit(n).select(*shown)
