@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, run_sql, to_frame
 from yojana.sources import landing as L
@@ -126,3 +127,22 @@ def test_no_csv_is_an_error(spark):
     files = spark.createDataFrame([(1, "landing/readme.txt", "x")], "file_id long, path string, content string")
     with pytest.raises(FileNotFoundError):
         L.select_catalog_files(files)
+
+
+def test_tables_folder_keeps_the_first_snapshot(spark, sf001, tmp_path):
+    """With a tables folder set, a second load replaces the raw table and leaves the snapshot alone."""
+    from yojana.sources.landing import ingest_catalog_files
+    from yojana.sources.tables import save_table
+
+    other = tmp_path / "later"
+    files = spark.read.parquet(f"{sf001}/catalog_files.parquet")
+    text = "scheme_name,slug,details,benefits,eligibility,application,documents,level,schemeCategory,tags\na,b,c,d,e,f,g,h,i,j\n"
+    save_table(files.limit(1).selectExpr("file_id", "'new_updated.csv' AS path", "modified_at", "size_bytes").withColumn("content", F.lit(text)),
+               str(other / "catalog_files.parquet"))
+    spark.conf.set("spark.yojana.tables.dir", str(tmp_path / "tables"))
+    try:
+        first = ingest_catalog_files(spark, sf001).count()
+        assert ingest_catalog_files(spark, str(other)).count() == 1
+        assert spark.read.parquet(str(tmp_path / "tables" / "catalog-snapshot")).count() == first > 1
+    finally:
+        spark.conf.unset("spark.yojana.tables.dir")

@@ -6,9 +6,13 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from conftest import data_root
 from yojana.functions.encoders import HashingEncoder
+from yojana.operators.knn import top_k_hits
 from yojana.plans import recommend as R
+from yojana.plans.catalog import audit_catalog
 from yojana.plans.index import build_vector_index, vector_rows
 from yojana.operators.catalog import clean_catalog
 from yojana.plans.search import search_requests
@@ -32,6 +36,19 @@ def test_profiles_join_hits_by_broadcast_without_key_shuffle(spark):
     assert "hashpartitioning(profile_id" not in plan.lower()
 
 
+def test_catalog_audit_shuffles_no_text(spark):
+    plan = _plan(audit_catalog(read_table(spark, os.path.join(data_root(), "sf0.01"), "schemes")))
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any(c in line for line in shuffled for c in ("details#", "benefits#", "application#"))
+
+
+def test_long_query_texts_count_towards_the_broadcast_bound(spark):
+    queries = spark.createDataFrame([("x" * 5000, [1.0, 0.0])], "query_text string, embedding array<double>")
+    index = spark.createDataFrame([(1, [1.0, 0.0])], "scheme_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="broadcast bound"):
+        top_k_hits(queries, index, 1, query_key="query_text", strategy="broadcast", max_broadcast_bytes=4000)
+
+
 def test_encoder_runs_once_per_row(spark):
     d = os.path.join(data_root(), "sf0.01")
     df = vector_rows(clean_catalog(read_table(spark, d, "schemes")), HashingEncoder(64))

@@ -261,6 +261,8 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     dim = _vector_dim(queries, query_vec) or _vector_dim(index, index_vec) or 64
     block_rows = block_rows or default_block_rows(dim)
     query_bytes = n_queries * (dim * 8 + 64)
+    if isinstance(queries.schema[query_key].dataType, T.StringType):
+        query_bytes += queries.agg(F.sum(F.octet_length(query_key).cast("long"))).first()[0] or 0
     if strategy == "auto":
         strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "blocked"
     if strategy == "broadcast":

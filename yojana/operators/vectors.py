@@ -38,7 +38,9 @@ def import_vectors(scheme_vectors: DataFrame, model: str = STORED_MODEL, dim: in
     text, null text last. An older valid row never replaces a latest invalid one. Returns
     ``scheme_id, embedded_at, status ('ok'|'invalid'), embedding`` (null unless ok).
     """
-    rows = parse_vectors(scheme_vectors.where(F.col("model") == model), "embedding", dim)
+    # Only the text is shuffled; the winner is parsed again afterwards.
+    valid = is_valid_vector(parse_number_array("embedding", "double"), dim)
+    rows = scheme_vectors.where(F.col("model") == model).select("scheme_id", "embedded_at", "embedding", valid.alias("valid"))
     # Smallest struct wins: latest time first (negated), then valid, then non-null, then smallest text.
     order = F.struct(
         F.expr("timestampdiff(MICROSECOND, embedded_at, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("neg_ts"),
@@ -46,16 +48,14 @@ def import_vectors(scheme_vectors: DataFrame, model: str = STORED_MODEL, dim: in
         F.col("embedding").isNull().alias("no_text"),
         F.col("embedding").alias("text"),
         F.col("embedded_at").alias("embedded_at"),
-        F.col("vector").alias("vector"),
-        F.col("vector_exact").alias("vector_exact"),
     )
-    best = rows.groupBy("scheme_id").agg(F.min(order).alias("b"))
+    best = parse_vectors(rows.groupBy("scheme_id").agg(F.min(order).alias("b")).select("scheme_id", "b.*"), "text", dim)
     return best.select(
         "scheme_id",
-        F.col("b.embedded_at").alias("embedded_at"),
-        F.when(F.col("b.invalid"), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
-        F.col("b.vector").alias("embedding"),
-        F.col("b.vector_exact").alias("embedding_exact"),
+        "embedded_at",
+        F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
+        F.col("vector").alias("embedding"),
+        F.col("vector_exact").alias("embedding_exact"),
     )
 
 

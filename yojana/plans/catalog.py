@@ -17,7 +17,7 @@ from yojana.functions.vectors import vector_to_json
 from yojana.operators import vectors as V
 from yojana.operators.catalog import REQUIRED_COLUMNS, clean_catalog
 from yojana.plans.index import CLEAN_CATALOG_SQL, INDEX_COLUMNS, VECTOR_INDEX_HASHED_SQL, build_vector_index
-from yojana.session import scratch_path
+from yojana.session import table_path
 from yojana.sources.tables import read_table, save_table
 
 CLEAN_COLUMNS = ["scheme_id", "scheme_name", "category", "level", "details", "eligibility", "benefits",
@@ -26,14 +26,15 @@ CLEAN_COLUMNS = ["scheme_id", "scheme_name", "category", "level", "details", "el
 
 def build_clean_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite the clean catalog table from the raw schemes and return it."""
-    target = target or scratch_path(spark, "clean-catalog")
+    target = target or table_path(spark, "clean-catalog")
     save_table(clean_catalog(read_table(spark, data_dir, "schemes")).select(*CLEAN_COLUMNS), target)
     return spark.read.parquet(target)
 
 
 def build_vector_index_hashed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite the vector table with 64-dimension hashed vectors of each clean row's text."""
-    return build_vector_index(read_table(spark, data_dir, "schemes"), HashingEncoder(64), target).select(*INDEX_COLUMNS)
+    return build_vector_index(read_table(spark, data_dir, "schemes"), HashingEncoder(64),
+                              target or table_path(spark, "vector-index")).select(*INDEX_COLUMNS)
 
 
 def build_vector_index_model(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -52,22 +53,24 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_catalog(schemes: DataFrame) -> DataFrame:
     """Missing required fields, exact repeats, distinct ids, re-listed slugs and blank eligibility.
 
-    Whole-row repeats are counted by grouping on every column (nulls compare equal there); the
-    group counts then feed every other total, so the table is shuffled once for them. Re-listed
+    Whole-row repeats are counted by grouping on a digest of the row, with the few flags that the other
+    totals need, so no text is shuffled. Re-listed
     slugs come from a second, narrow aggregate over (slug, scheme_id).
     """
-    cols = schemes.columns
-    groups = schemes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    flags = {"no_name": F.col("scheme_name").isNull(), "no_eligibility": F.col("eligibility").isNull(),
+             "blank": F.coalesce(is_blank("eligibility"), F.lit(False))}
+    digest = F.sha2(F.to_json(F.struct(*schemes.columns)), 256)
+    groups = (schemes.select("scheme_id", digest.alias("digest"), *[c.alias(name) for name, c in flags.items()])
+              .groupBy("scheme_id", "digest", *flags).agg(F.count(F.lit(1)).alias("_n")))
     n = F.col("_n")
     whole = groups.agg(
         F.sum(n).alias("n_rows"),
-        F.sum(F.when(F.col("scheme_name").isNull(), n).otherwise(0)).alias("n_null_name"),
-        F.sum(F.when(F.col("eligibility").isNull(), n).otherwise(0)).alias("n_null_eligibility"),
-        F.sum(F.when(F.col("scheme_name").isNull() | F.col("eligibility").isNull(), n).otherwise(0)).alias("n_dropped"),
+        F.sum(F.when(F.col("no_name"), n).otherwise(0)).alias("n_null_name"),
+        F.sum(F.when(F.col("no_eligibility"), n).otherwise(0)).alias("n_null_eligibility"),
+        F.sum(F.when(F.col("no_name") | F.col("no_eligibility"), n).otherwise(0)).alias("n_dropped"),
         (F.sum(n) - F.count(F.lit(1))).alias("n_repeated_rows"),
         F.count_distinct("scheme_id").alias("n_distinct_ids"),
-        F.sum(F.when(F.col("eligibility").isNotNull() & is_blank("eligibility"), n)
-              .otherwise(0)).alias("n_blank_eligibility"),
+        F.sum(F.when(F.col("blank"), n).otherwise(0)).alias("n_blank_eligibility"),
     )
     relisted = (schemes.where(F.col("slug").isNotNull())
                 .select("slug", "scheme_id").distinct()

@@ -441,10 +441,10 @@ def recommend_requests_job(spark: SparkSession, data_dir: str, generator=None,
 def render_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt the service would send: profiles in the filtered template, requests in their
     own preset's template, and direct requests also in the short template."""
-    profiles = recommend_filtered(filtered_profiles_job(spark, data_dir)).select(
+    index, encoder = _index(spark, data_dir)
+    profiles = recommend_filtered(filtered_profiles(read_table(spark, data_dir, "profiles"), index, encoder)).select(
         F.lit("profile").alias("source"), F.col("profile_id").alias("id"), F.lit("filtered").alias("template"),
         "context", "prompt")
-    index, encoder = _index(spark, data_dir)
     # The search behind the answers is stored once inside answer_requests; both uses below only
     # re-run the cheap join and projection, so the large prompt texts are never stored twice.
     answers = answer_requests(read_table(spark, data_dir, "requests"), index, encoder)

@@ -145,7 +145,9 @@ def search_by_vector_job(spark: SparkSession, data_dir: str, query_vector: list[
                          k: int = SEARCH_K) -> DataFrame:
     """Top-k current stored vectors for one query vector (default: the first unit vector)."""
     q = query_vector if query_vector is not None else [1.0] + [0.0] * (STORED_DIM - 1)
-    return search_by_vector(current_vectors(read_table(spark, data_dir, "scheme_vectors")), q, k)
+    # Stored first: the search counts its index before it reads it.
+    vectors = materialize(current_vectors(read_table(spark, data_dir, "scheme_vectors")), "current-vectors")
+    return search_by_vector(vectors, q, k)
 
 
 def candidate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/yojana/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its output table between runs.
+
+    With the setting ``spark.yojana.tables.dir`` it is a fixed folder there, so a later run overwrites
+    or finds the table; without it, a fresh folder for this run.
+    """
+    kept = spark.conf.get("spark.yojana.tables.dir", None)
+    return f"{kept.rstrip('/')}/{name}" if kept else scratch_path(spark, name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, as ``--py-files`` would.
 

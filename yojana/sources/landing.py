@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from yojana.operators.joins import join_small
-from yojana.session import scratch_path
+from yojana.session import scratch_path, table_path
 from yojana.sources.tables import materialize, read_table, save_table, snapshot_table
 
 # Columns of a catalog CSV, in header order.
@@ -303,9 +303,9 @@ def ingest_catalog_files(spark: SparkSession, data_dir: str, raw_target: str | N
                          snapshot_target: str | None = None, quarantine_target: str | None = None,
                          refresh: bool = False) -> DataFrame:
     out = ingest_catalog(read_table(spark, data_dir, "catalog_files"),
-                         raw_target or scratch_path(spark, "raw-catalog"),
-                         snapshot_target or scratch_path(spark, "catalog-snapshot"),
-                         quarantine_target or scratch_path(spark, "catalog-quarantine"), refresh)
+                         raw_target or table_path(spark, "raw-catalog"),
+                         snapshot_target or table_path(spark, "catalog-snapshot"),
+                         quarantine_target or table_path(spark, "catalog-quarantine"), refresh)
     return out["raw"]
 
 
@@ -313,9 +313,9 @@ def snapshot_catalog(spark: SparkSession, data_dir: str, snapshot_target: str |
                      refresh: bool = False) -> DataFrame:
     """The catalog snapshot after this run's load (created on first load, replaced on refresh)."""
     out = ingest_catalog(read_table(spark, data_dir, "catalog_files"),
-                         scratch_path(spark, "raw-catalog"),
-                         snapshot_target or scratch_path(spark, "catalog-snapshot"),
-                         scratch_path(spark, "catalog-quarantine"), refresh)
+                         table_path(spark, "raw-catalog"),
+                         snapshot_target or table_path(spark, "catalog-snapshot"),
+                         table_path(spark, "catalog-quarantine"), refresh)
     return out["snapshot"]
 
 
