@@ -133,6 +133,19 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(0, 50, 5)}
 
 
+def test_short_answers_and_short_items_are_found(spark):
+    question = "Which city on the Seine is the capital of France?"
+    items = [(1, question, "Paris"), (2, question, "New York"), (3, "Largest planet?", "Jupiter"), (4, "Who?", "Ada Lovelace"), (5, "C++", None),
+             (6, "Capital", "the river with the longest name in all of Wales"), (7, "Largest planet?", "Jupiter"), (8, " ", "")]
+    fill = sentences(300, 1)
+    rows = [(1, f"{fill} {question} “Paris”. {fill}"), (2, f"{fill} {question} New, York old York New {fill}"), (3, f"{question} (new york)"),
+            (4, f"{fill} largest planet? JUPITER! {fill}"), (5, "Jupiter is the largest planet"), (6, "who? Ada"), (7, "Lovelace"), (8, "I like C++."), (9, "I like C."),
+            (10, f"Capital: the river with the longest name in all of Wales {fill}"), (11, f"the river with the longest name in all of Wales {fill}"), (12, None), (13, "")]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 2), (4, 3), (4, 7), (8, 5), (10, 6)]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     opaque = "Zk3Qw9Xv7Lp2Rt8Yn4Bm6"

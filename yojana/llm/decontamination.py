@@ -6,10 +6,13 @@ passages, long enough to hold any item whole, and each passage is a query. As in
 largest impact of every word in each block of items bounds what a passage can score there, and only
 blocks that may reach the threshold are scored. This is done for thousands of passages at a time.
 All items above the threshold are then verified: enough of the question's and of the answer's word
-triples must stand in the passage.
+triples must stand in the passage. A question or an answer of one or two words must stand there whole.
 
-Case does not count. Items of fewer than ``MIN_ITEM_WORDS`` words would match ordinary prose and are left out, as are null
-items. Null and empty documents hold no items. Equal items are each reported.
+Items of fewer than ``MIN_ITEM_WORDS`` words share too much with ordinary prose to be found by parts of them.
+They are found where the question's words and then the answer's follow one another in the document.
+
+Case does not count, nor does punctuation around the words of what must stand whole. Items without words are left
+out. Null and empty documents hold no items. Equal items are each reported.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yojana.llm.words import shingle_hashes, slices, word_hashes
+from yojana.llm.words import shingle_hashes, slices, word_hashes, word_spans
 
 THRESHOLD = 0.6
 MIN_OVERLAP = 0.5
@@ -31,20 +34,44 @@ TRIPLE = 3
 BLOCKS = 64
 ITEMS_PER_INDEX = 20_000
 _K1, _B = 1.2, 0.75
+_PUNCTUATION = np.array([ord(c) for c in ".,;:!?\"'()[]{}*_…«»“”‘’„।"], np.uint32)
+
+
+def bare_word_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hash of every word in order without the punctuation around it; words of punctuation alone stay as they are."""
+    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    starts, ends, _ = word_spans(data, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    marks = np.isin(points, _PUNCTUATION)[np.cumsum((data & 0xC0) != 0x80) - 1]
+    solid = np.append(np.flatnonzero(~marks), len(data))
+    first, last = solid[np.searchsorted(solid, starts)], solid[np.searchsorted(solid, ends) - 1] + 1
+    bare = first < ends
+    change = np.zeros(len(data) + 1, np.int8)
+    change[np.where(bare, first, starts)] += 1
+    change[np.where(bare, last, ends)] -= 1
+    return word_hashes(np.where(np.cumsum(change[:-1]) > 0, data, np.uint8(32)), offsets)[0]
 
 
 class ItemIndex:
-    """An inverted index of (item_id, question, answer) rows with block maxima."""
+    """An inverted index of (item_id, question, answer) rows with block maxima, and the short items' word sequences."""
 
     def __init__(self, rows: list[tuple]):
-        kept = []
+        kept, short = [], []
         for item, *parts in rows:
-            words = [self._hashes(p) for p in parts]
+            words, bare = zip(*[self._hashes(p) for p in parts])
             if sum(map(len, words)) >= MIN_ITEM_WORDS:
-                kept.append((item, np.concatenate(words), [self._triples(w) for w in words]))
+                kept.append((item, np.concatenate(words), [self._part(*w) for w in zip(words, bare)]))
+            elif any(map(len, words)):
+                short.append((item, np.concatenate(bare)))
         kept.sort(key=lambda k: (len(k[1]), str(k[0])))
-        self.ids = [k[0] for k in kept]
-        self.triples = [k[2] for k in kept]
+        self.ids = [k[0] for k in kept] + [s[0] for s in short]
+        self.parts = [k[2] for k in kept]
+        self.sizes = {size for parts in self.parts for size, _ in parts}
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, (_, words) in enumerate(short, len(kept)):
+            self.short.setdefault(len(words), {}).setdefault(int(self._runs(words, len(words))[0]), []).append(i)
+        self.needs_bare = bool(self.short or self.sizes - {TRIPLE})
         lengths = np.array([len(k[1]) for k in kept] or [1])
         self.step = int(lengths.max())
         found = [np.unique(k[1], return_counts=True) for k in kept]
@@ -63,12 +90,27 @@ class ItemIndex:
         self.postings = np.searchsorted(at[order], np.arange(len(self.terms) + 1))
 
     @staticmethod
-    def _hashes(text: str | None) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *[word_hashes(d, o)[0] for _, _, d, o in slices(pc.utf8_lower(pa.array([text or ""])))]])
+    def _hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words as they are and without punctuation around them."""
+        _, _, data, offsets = next(slices(pc.utf8_lower(pa.array([text or ""]))))
+        return word_hashes(data, offsets)[0], bare_word_hashes(data, offsets)
 
     @staticmethod
-    def _triples(words: np.ndarray) -> np.ndarray:
-        return np.unique(shingle_hashes(words, np.array([0, len(words)]), TRIPLE)[0])
+    def _runs(words: np.ndarray, size: int) -> np.ndarray:
+        return np.unique(shingle_hashes(words, np.array([0, len(words)]), size)[0])
+
+    def _part(self, words: np.ndarray, bare: np.ndarray) -> tuple[int, np.ndarray]:
+        """What of a question or an answer is looked for: its word triples, or all of it if it is shorter."""
+        return (TRIPLE, self._runs(words, TRIPLE)) if len(words) >= TRIPLE or not len(words) else (len(words), self._runs(bare, len(words)))
+
+    def short_matches(self, bare: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) for every short item that stands whole in a text."""
+        for size, items in self.short.items():
+            runs, upto = shingle_hashes(bare, before, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            for text, run in set(zip((np.searchsorted(upto, at, side="right") - 1).tolist(), runs[at].tolist())):
+                for item in items[run]:
+                    yield text, item
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """The index's number of each word, or the number of its words for others."""
@@ -85,8 +127,14 @@ class ItemIndex:
         found = np.flatnonzero(total >= THRESHOLD - 1e-9)
         return found, total[found]
 
-    def matches(self, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
         """(text, item, score, overlaps) for every item verified in a passage of the texts."""
+        words, before = word_hashes(data, offsets)
+        bare = bare_word_hashes(data, offsets) if self.needs_bare else words
+        for text, item in self.short_matches(bare, before):
+            yield text, item, 1.0, [1.0, 1.0]
+        if not self.parts:
+            return
         counts = -(-np.diff(before) // self.step)
         chunk_text = np.repeat(np.arange(len(counts)), counts)
         first = np.concatenate([[0], np.cumsum(counts)])
@@ -110,9 +158,9 @@ class ItemIndex:
             if not len(found):
                 continue
             stop = starts[last] if last < len(starts) and chunk_text[last] == chunk_text[i] else before[chunk_text[i] + 1]
-            triples = self._triples(words[starts[i]:stop])
+            runs = {n: self._runs((words if n == TRIPLE else bare)[starts[i]:stop], n) for n in self.sizes}
             for item, score in zip(found, scores):
-                overlaps = [np.isin(t, triples).mean() if len(t) else 1.0 for t in self.triples[item]]
+                overlaps = [np.isin(own, runs[n]).mean() if len(own) else 1.0 for n, own in self.parts[item]]
                 if min(overlaps) >= MIN_OVERLAP:
                     yield int(chunk_text[i]), item, float(score), overlaps
 
@@ -138,7 +186,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
             for batch in batches:
                 best: dict = {}
                 for row, _, data, offsets in slices(pc.utf8_lower(batch.column(1))):
-                    for at, item, score, overlaps in index.matches(*word_hashes(data, offsets)):
+                    for at, item, score, overlaps in index.matches(data, offsets):
                         key = row + at, item
                         best[key] = max(best.get(key, (0.0,)), (score, *map(float, overlaps)))
                 ids = batch.column(0).take(pa.array([k[0] for k in best], pa.int64()))
