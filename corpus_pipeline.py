@@ -16,13 +16,13 @@ from yojana.operators.joins import join_small
 from yojana.session import scratch_path
 from yojana.sources.tables import materialize, read_table
 
-#: Texts must be more like a language than this, the value of texts without any known trigram.
+#: Texts too short to be told from noise must be more like a language than this, the value of texts without any known trigram.
 MIN_LANGUAGE_SCORE = 0.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language that the table's other documents are in."""
-    guess = language.identify(language.learn_prototypes(docs))
+    guess = language.identify(language.learn_prototypes(docs), reject_noise=True)
     judged = docs.select(F.struct("*").alias("row"), guess("text").alias("guess"))
     known = (F.col("guess.lang") != language.UNDETERMINED) & (F.col("guess.score") > MIN_LANGUAGE_SCORE)
     return judged.where(known).select("row.*")

@@ -74,6 +74,19 @@ def test_pipeline_stages_drop_only_what_they_should(spark, folders):
     assert docs.count() == len(kept[2])
 
 
+def test_pipeline_drops_texts_in_no_known_language(spark):
+    rng = random.Random(3)
+    known = [(i, prose(GERMAN if i % 2 else ENGLISH, 120, i), "de" if i % 2 else "en") for i in range(40)]
+    known += [(40, "kalt", None), (41, "the old boats came over the river", None)]
+    # Made-up gibberish, short and long, and texts in scripts that no labelled document has.
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/",
+                 "абвгдежзийклмнопрстуфхцчшщыэюя", "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह", "水火山石田土木金日月人口手足目耳"]
+    unknown = ["".join(rng.choice(a + "  ") for _ in range(n)) for a in alphabets for n in (200, 2_000, 50_000)]
+    docs = spark.createDataFrame([*known, *[(100 + i, t, None) for i, t in enumerate(unknown)]], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()
+    assert {r[0] for r in kept} == {k[0] for k in known}
+
+
 def test_pipeline_runs(spark, folders):
     assert corpus_pipeline.run(spark, folders["empty"]).count() == 0
     placed = corpus_pipeline.run(spark, folders["odd"]).orderBy("start").collect()

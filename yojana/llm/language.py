@@ -11,6 +11,11 @@ about ``1/sqrt(DIMENSIONS)``.
 
 A text that is null or has no letter has language ``und`` and score 0; so has every text if there was
 nothing to learn from. Equal cosines go to the language that sorts first.
+
+Texts in no learnt language have cosines a little above 0 too: by chance, with a spread of about
+``1/sqrt(DIMENSIONS)``, and because long texts of random letters hold many trigrams of any language.
+On request texts that are not clearly above this are ``und``; very short ones cannot be told apart and keep
+their language.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from yojana.llm.words import slices, worker_cache
 DIMENSIONS = 2048
 LETTERS = 64
 UNDETERMINED = "und"
+#: Texts of fewer distinct trigrams may have a cosine near 0 although they are in a learnt language.
+MIN_TRIGRAMS = 40
 SEED = 7
 
 
@@ -121,8 +128,16 @@ def trigram_products(prototypes: np.ndarray) -> np.ndarray:
     return out.reshape(-1, len(prototypes))
 
 
-def identify(prototypes: dict[str, np.ndarray]):
-    """A column function: text to (lang, score), the score being the cosine, at least 0."""
+def noise_level(distinct: int) -> float:
+    """A cosine that random letters with so many distinct trigrams hardly ever reach."""
+    return 5 / np.sqrt(DIMENSIONS) + np.sqrt(distinct / LETTERS**3) / 2 if distinct >= MIN_TRIGRAMS else 0.0
+
+
+def identify(prototypes: dict[str, np.ndarray], reject_noise: bool = False):
+    """A column function: text to (lang, score), the score being the cosine, at least 0.
+
+    With ``reject_noise`` texts that are no more like a language than random letters are undetermined.
+    """
     names = list(prototypes)
     matrix = np.array([prototypes[k] for k in names], np.float32)
 
@@ -141,6 +156,10 @@ def identify(prototypes: dict[str, np.ndarray]):
                 grams, n = np.unique(row, return_counts=True)
                 cosines = (n.astype(np.float32) @ cache[key][grams]) / np.sqrt(DIMENSIONS * float(n @ n))
                 best = int(np.argmax(cosines))
+                if reject_noise and cosines[best] < noise_level(len(grams)):
+                    langs.append(UNDETERMINED)
+                    scores.append(0.0)
+                    continue
                 langs.append(names[best])
                 scores.append(float(np.clip(cosines[best], 0.0, 1.0)))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
