@@ -46,10 +46,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their weights; repetitions are rows of their own."""
+    """Repeat or drop documents so that the sources meet their weights; repetitions are rows of their own.
+
+    Texts stay whole, unless one is so long that its source would clearly miss its weight.
+    """
     size = mixture.word_count(F.col("text")).alias("size")
     sizes = materialize(docs.select("doc_id", "source", size), "document-sizes")
-    plan = mixture.plan_mixture(sizes, source_weights(sizes))
+    plan = mixture.round_to_documents(mixture.plan_mixture(sizes, source_weights(sizes)), sizes)
     taken = mixture.take(docs.select("doc_id", "source", "text", size, F.struct("*").alias("own")), plan)
     return mixture.repeat_documents(taken).select(F.col("own").withField("text", F.col("text")).alias("own")).select("own.*")
 

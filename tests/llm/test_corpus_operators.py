@@ -102,6 +102,19 @@ def test_mixture_meets_targets(docs):
     assert copies.agg(F.sum(mixture.word_count(F.col("text")))).first()[0] == taken["words"].sum()
 
 
+@pytest.mark.parametrize("cells", [1, 4, mixture.SAMPLE_CELLS])
+def test_mixture_keeps_documents_whole(spark, monkeypatch, cells):
+    monkeypatch.setattr(mixture, "SAMPLE_CELLS", cells)
+    rows = [(i, sentences(20 + i % 30, i), "ab"[i % 2]) for i in range(600)] + [(900, sentences(5000, 900), None)]
+    sized = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", mixture.word_count(F.col("text")))
+    weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0)], "source string, weight double")
+    taken = mixture.take(sized, mixture.round_to_documents(mixture.plan_mixture(sized, weights), sized)).toPandas()
+    taken["words"] = taken["copies"] * taken["size"] + taken["part_words"]
+    for _, own in taken.groupby("source", dropna=False):
+        assert abs(own["words"].sum() - own["target"].iloc[0]) <= mixture.MAX_MISS * own["target"].iloc[0] + 1
+    assert set(taken[taken["part_words"] > 0]["doc_id"]) == {900}
+
+
 def test_language_products_equal_explicit_vectors(docs, spark):
     two = {"aa": sentences(400, 1, ["the", "and", "thing"]), "bb": sentences(400, 2, ["öde", "zwei", "und"])}
     learnt = language.learn_prototypes(spark.createDataFrame([(t, k) for k, t in two.items()], "text string, lang string"))

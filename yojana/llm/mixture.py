@@ -3,7 +3,8 @@
 Targets come from capped water-filling: every source gets its weight's share of the total, no source
 more than ``max_epochs`` times its own size, and what is cut off is shared out among the others by
 weight until all targets are feasible. A source is then repeated as a whole as often as fits; of the
-last, fractional repetition it gives a seeded sample of its documents.
+last, fractional repetition it gives a seeded sample of its documents. To meet the target to the word, a few
+of these give only their first words; ``round_to_documents`` has them taken or left whole.
 
 Null texts have no words. Documents of size 0 are never taken, nor is any document of a source whose
 weight is null, zero or negative. A null source is a source of its own. Repeated rows each count, and
@@ -23,6 +24,8 @@ from yojana.sources.tables import materialize
 
 MAX_EPOCHS = 3
 SAMPLE_CELLS = 4096
+#: Part of a source's target that may be missed to keep a document whole.
+MAX_MISS = 0.01
 
 
 def word_count(text):
@@ -56,6 +59,10 @@ def _cell(doc_id: str, seed: int):
     return F.pmod(F.xxhash64(F.col(doc_id).cast("string"), F.lit(seed)), F.lit(SAMPLE_CELLS)).cast("int")
 
 
+def _order(doc_id: str, seed: int):
+    return F.xxhash64(F.lit("order"), F.col(doc_id).cast("string"), F.lit(seed))
+
+
 def repetition_plan(sizes: DataFrame, targets: DataFrame, seed: int, doc_id: str = "doc_id") -> DataFrame:
     """Per source: whole repetitions, the sample cells that get one more, and the share of the last cell.
 
@@ -86,6 +93,26 @@ def plan_mixture(sizes: DataFrame, weights: DataFrame, max_epochs: float = MAX_E
     return materialize(repetition_plan(sizes, water_fill(weighed, share * total, max_epochs), seed, doc_id), "mixture-plan")
 
 
+def round_to_documents(plan: DataFrame, sizes: DataFrame, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+    """The plan with the documents of each source's last cell taken or left whole, in seeded order.
+
+    The document that reaches the target is taken if this misses the target by less than leaving it. It is
+    cut only where both miss the target by more than ``MAX_MISS`` of it.
+    """
+    last = plan.where("part IS NOT NULL").select(F.col("source").alias("of"), "target", "part.*")
+    own = sizes.where("size > 0").select("source", "size", _cell(doc_id, seed).alias("own_cell"), _order(doc_id, seed).alias("order"))
+    own = join_small(own, last, F.col("source").eqNullSafe(F.col("of")) & (F.col("own_cell") == F.col("cell")), "inner")
+    source = Window.partitionBy("of")
+    wanted = F.col("share") * F.sum("size").over(source) - F.sum("size").over(source.orderBy("order")) + F.col("size")
+    turns = own.groupBy("of", "target", "share", "order").agg(F.sum("size").alias("size")).withColumn("wanted", wanted)
+    miss = F.least(F.col("wanted"), F.col("size") - F.col("wanted"))
+    cut = miss > F.greatest(F.lit(MAX_MISS) * F.col("target"), F.lit(0.0))
+    edges = turns.groupBy("of").agg(
+        F.max(F.when(~cut & (F.col("wanted") >= F.col("size") / 2), F.col("order"))).alias("last_order"),
+        F.min(F.when(cut, F.struct("order", (F.col("wanted") / F.col("size")).alias("share")))).alias("cut"))
+    return materialize(plan.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "whole-documents-plan")
+
+
 ADDED = ("source_size", "target", "copies", "part_words")
 
 
@@ -98,8 +125,13 @@ def take(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id"
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("row"))
     rows = join_small(own, plan, F.col("row.source").eqNullSafe(F.col("source")), "left")
     cell, size = _cell(f"row.{doc_id}", seed), F.col("row.size")
-    part = F.when(cell == F.col("part.cell"), F.floor(size * F.col("part.share"))).otherwise(0)
-    whole = F.when(size > 0, F.col("whole") + (cell <= F.col("last_cell")).cast("int")).otherwise(0)
+    in_part, once_more, share = cell == F.col("part.cell"), cell <= F.col("last_cell"), F.col("part.share")
+    if "last_order" in plan.columns:
+        order = _order(f"row.{doc_id}", seed)
+        once_more |= F.coalesce(in_part & (order <= F.col("last_order")), F.lit(False))
+        in_part, share = in_part & (order == F.col("cut.order")), F.col("cut.share")
+    part = F.when(in_part, F.floor(size * share)).otherwise(0)
+    whole = F.when(size > 0, F.col("whole") + once_more.cast("int")).otherwise(0)
     return rows.select("row.*", "source_size", "target", F.coalesce(whole, F.lit(0)).cast("int").alias("copies"),
                        F.coalesce(part, F.lit(0)).cast("long").alias("part_words"))
 
