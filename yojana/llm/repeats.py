@@ -1,8 +1,8 @@
 """Removing passages that stand elsewhere too: byte strings of a given length that start at two places.
 
-As in the construction of a suffix array by prefix doubling, positions are ranked by the string that
-starts there, positions whose rank is unique are dropped, and the others are ranked by a string twice as
-long. Texts are never split, so the first ranks need no sorting: they are hashes of half the length.
+This is sampled fingerprint matching (winnowing): hashes of strings of half the length, at sampled positions,
+select the passages that may be repeated, and hashes of the full length decide. No repeat is missed, and only
+a hash collision could add one. Sorting all positions, as for a suffix array, would move many times the text.
 
 1. Of all half-length strings in a passage, the one with the smallest hash stands for it. Neighbouring
    passages share theirs, so a few hundredths of the positions are enough. Those whose hash is unique
