@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yojana.llm import decontamination, jaccard_join, language, mixture, quality, repeats, secrets, token_files, urls
+from yojana.llm import decontamination, jaccard_join, language, mixture, quality, repeats, secrets, simhash, token_alignment, token_files, urls
 from yojana.session import scratch_path
 from yojana.sources.tables import materialize, read_table
 
@@ -92,6 +92,17 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal digits and the smallest document that close fingerprints lead to."""
+    groups = simhash.fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its linked ids are in all documents."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, question, answer) of the benchmark texts: the first two thirds of the words ask, the rest answers."""
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")

@@ -80,7 +80,7 @@ class Pieces:
         self.ids = np.concatenate([self.ids, ids])
 
 
-def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The indices starts[0], starts[0]+1, ... of all runs one after another."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
@@ -150,7 +150,7 @@ def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[np.ndar
         at = np.concatenate([[len(known.ids)], known.starts[found]])
         count = np.concatenate([[1], known.counts[found]])
         per_piece = count[back]
-        index = _runs(at[back], per_piece)
+        index = runs(at[back], per_piece)
         ends_at = np.flatnonzero(index == len(known.ids))
         index[ends_at] = 0
         ids = known.ids[index] if len(known.ids) else np.zeros(len(index), np.uint32)
