@@ -15,7 +15,8 @@ TABLES = {"documents": "doc_id long, text string, lang string, source string, n_
 # Columns that a table may have besides its own, named like those that the operators add.
 CLASHES = ["size", "row", "own", "guess", "item_id", "copies", "copy", "cut", "target", "set_id", "component_id", "statistics", "host", "t1"]
 PER_DOCUMENT = [queries.score_quality, queries.mix_sources, queries.identify_languages, queries.scan_documents,
-                queries.group_near_duplicates, queries.remove_repeated_passages, queries.write_tokens]
+                queries.group_near_duplicates, queries.remove_repeated_passages, queries.write_tokens,
+                queries.group_by_fingerprint, queries.align_tokens]
 ENGLISH = "the water of this river was high when they came over with their three small boats in winter".split()
 GERMAN = "das wasser der schule war nicht kalt und wir gingen durch eine enge strasse zum alten markt".split()
 

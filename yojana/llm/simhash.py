@@ -7,8 +7,8 @@ texts form groups.
 * Equal fingerprints are one entry from the start, so copies cost nothing further.
 * Fingerprints are dealt to shards by Spark. When the bits are cut into ``NEAR`` + k blocks, two close
   fingerprints agree in at least k of them, so a shard for every choice of k blocks brings each close pair
-  together. The number of blocks follows from the number of fingerprints, which keeps the shards small,
-  and shards that still grow beyond ``SHARD_ROWS`` are dealt again by finer blocks.
+  together. The number of blocks follows from the number of fingerprints, which keeps the shards small, and the
+  fingerprints of shards that still grow beyond ``SHARD_ROWS`` are dealt anew by finer blocks.
 * All shards of a task grow their vantage-point trees at once, level by level: the first entry of each is
   compared with the others, which links its neighbours. Entries within a radius go to one branch, the others to
   the second, and those of the second that the triangle inequality leaves within reach visit the first too.
@@ -28,7 +28,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -92,10 +92,10 @@ def enough_blocks(n: int) -> int:
     return next((b for b in range(NEAR + 1, MOST_BLOCKS) if n >> (64 * (b - NEAR) // b) < USUAL_ROWS), MOST_BLOCKS)
 
 
-def deal(rows: DataFrame, blocks: int, *within: Column) -> DataFrame:
-    """(shard, code): each fingerprint in a shard for every view, apart for different values of ``within``."""
-    shards = [F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(mask)), *within) for i, mask in enumerate(views(blocks))]
-    return rows.select(F.explode(F.array(*shards)).alias("shard"), "code")
+def deal(codes: DataFrame, blocks: int) -> DataFrame:
+    """(shard, code): each fingerprint in a shard for every view."""
+    shards = [F.xxhash64(F.lit(blocks), F.lit(i), F.col("code").bitwiseAND(F.lit(mask))) for i, mask in enumerate(views(blocks))]
+    return codes.select(F.explode(F.array(*shards)).alias("shard"), "code")
 
 
 def close_links(shard: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,8 @@ def close_fingerprints(codes: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFr
             break
         settled.append(join_small(dealt, large, "shard", "left_anti"))
         blocks = min(blocks + 2, MOST_BLOCKS)
-        dealt = materialize(deal(join_small(dealt, large, "shard", "left_semi"), blocks, F.col("shard")), "shards")
+        crowded = materialize(join_small(dealt, large, "shard", "left_semi").select("code").distinct(), "crowded-simhashes")
+        dealt = deal(crowded, blocks)
     for rows in settled:
         dealt = dealt.unionByName(rows)
     usual = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))

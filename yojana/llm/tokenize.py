@@ -20,6 +20,7 @@ LETTER, NUMBER, OTHER, WHITE, END = range(5)
 #: Code points below this (Latin, Greek, Cyrillic, Armenian) are classed; 0x2000-0x206F is added.
 CLASSED = 0x0590
 MAX_KNOWN_PIECES = 4_000_000
+LEARNT_AT_ONCE = 10_000
 _WHITE = {*range(9, 14), 0x20, 0x85, 0xA0, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F}
 
 
@@ -144,8 +145,8 @@ def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[np.ndar
             met = known.hashes[np.minimum(np.searchsorted(known.hashes, distinct), len(known.hashes) - 1)] == distinct
         met[0] = True
         new = np.flatnonzero(~met)
-        if len(new):
-            known.learn(distinct[new], [joined[a:a + n] for a, n in zip(starts[first[new]], sizes[first[new]])])
+        for some in np.array_split(new, len(new) // LEARNT_AT_ONCE + 1) if len(new) else []:
+            known.learn(distinct[some], [joined[a:a + n] for a, n in zip(starts[first[some]], sizes[first[some]])])
         found = np.searchsorted(known.hashes, distinct[1:])
         at = np.concatenate([[len(known.ids)], known.starts[found]])
         count = np.concatenate([[1], known.counts[found]])

@@ -7,6 +7,7 @@ small however many rows a batch has.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,14 @@ _LETTER[SPACE] = 0
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; the allocators keep it otherwise, and workers live through many stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string array into runs of rows of about ``budget`` bytes.
 
@@ -53,6 +62,7 @@ def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[int, in
         end = max(row + 1, int(np.searchsorted(at, at[row] + budget, side="right")) - 1)
         yield row, end, raw[at[row]:at[end]], at[row:end + 1] - at[row]
         row = end
+    release_memory()
 
 
 def powers(n: int) -> np.ndarray:
