@@ -146,3 +146,14 @@ def test_tables_folder_keeps_the_first_snapshot(spark, sf001, tmp_path):
         assert spark.read.parquet(str(tmp_path / "tables" / "catalog-snapshot")).count() == first > 1
     finally:
         spark.conf.unset("spark.yojana.tables.dir")
+
+
+def test_cuts_do_not_depend_on_stray_quotes():
+    """Made-up records with quotes that open no field, line ends inside fields, and text after a closing quote."""
+    text = ('a,5" pipe\n"x\n""y""\n",2\n3"",4\r\n"","q"z"\nb\rc,"d\n"\n\n"1"",\n2",3\n\r"e,f\n"open\nend')
+    whole = list(L._csv_rows(text))
+    for size in range(len(text) + 1):
+        pieces = L.split_at_records(text, size)
+        assert "".join(pieces) == text
+        assert [r for p in pieces for r in L._csv_rows(p)] == whole
+    assert len(L.split_at_records(text, 0)) == 9

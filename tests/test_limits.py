@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yojana.functions.amounts import annual_amount
 from yojana.functions.vectors import parse_number_array
 from yojana.operators.components import connected_components
-from yojana.plans.generation import generate_once
+from yojana.plans.generation import generate, generate_once
 from yojana.plans.recommend import TEMPLATES, capture_generation_errors_job, render_prompt
 from yojana.plans.search import semantic_search_requests
 from yojana.sources.landing import parse_csv_text
@@ -92,3 +92,10 @@ def test_connected_components(spark, edges):
         for a, b in edges:
             want[a] = want[b] = min(want[a], want[b])
     assert found == want
+
+
+def test_one_failed_generation_fails_the_job(spark):
+    prompts = spark.createDataFrame([(i, "bad" if i == 7 else f"prompt {i}") for i in range(20)], "id long, prompt string")
+    assert generate(prompts, fails_on("none")).where("answer IS NOT NULL").count() == 20
+    with pytest.raises(Exception, match="quota"):
+        generate(prompts, fails_on("bad")).collect()

@@ -1,4 +1,4 @@
-"""Search jobs against DuckDB SQL, and the two exact top-k plans against a brute force."""
+"""Search jobs against DuckDB SQL, and the exact top-k plans against a brute force."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from conftest import assert_same_rows, data_root, run_sql
+from yojana.operators import knn
 from yojana.operators.knn import round_keys, similar_pairs, top_k_rows
 from yojana.plans import search as S
+from yojana.sources.tables import materialize
 
 SCALES = ["sf0.01", "odd"]
 
@@ -68,8 +70,9 @@ def _brute_force(q_ids, Q, c_ids, C, k, exclude_same=False):
     return sorted(out)
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
-def test_top_k_plans_match_brute_force(spark, strategy):
+@pytest.mark.parametrize("options", [{"strategy": "broadcast"}, {"strategy": "blocked", "block_rows": 9}, {"max_broadcast_bytes": 5000}],
+                         ids=["broadcast", "blocked", "pieces"])
+def test_top_k_plans_match_brute_force(spark, options):
     rng = np.random.default_rng(7)
     # Small integer vectors make ties and zero vectors common; ids repeat in the index.
     Q = rng.integers(-2, 3, size=(23, 6)).astype(float)
@@ -81,12 +84,32 @@ def test_top_k_plans_match_brute_force(spark, strategy):
     queries = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(q_ids, Q)], "query_id long, embedding array<float>")
     index = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(c_ids, C)], "scheme_id long, embedding array<float>")
     for k in (0, 1, 4, 70):
-        got = top_k_rows(queries, index, k, strategy=strategy, block_rows=9).toPandas()
+        got = top_k_rows(queries, index, k, **options).toPandas()
         got_rows = sorted((int(a), int(b), int(c), round(float(d), 6)) for a, b, c, d in
                           got[["query_id", "rank", "scheme_id", "score"]].itertuples(index=False))
         assert got_rows == _brute_force(q_ids, Q, c_ids, C, k)
 
 
+def test_more_queries_than_a_broadcast_holds_leave_the_index_in_place(spark, monkeypatch):
+    """Every piece of the query set scans the index where it is; only candidates are shuffled."""
+    rows = [(i, [float(i % 7), 1.0]) for i in range(60)]
+    queries = materialize(spark.createDataFrame(rows, "query_id long, embedding array<float>"), "queries")
+    index = materialize(spark.createDataFrame(rows, "scheme_id long, embedding array<float>"), "index")
+    plans, sizes = [], []
+    plain = knn._broadcast_candidates
+
+    def watched(piece, *args):
+        found = plain(piece, *args)
+        sizes.append(piece.count())
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(knn, "_broadcast_candidates", watched)
+    got = knn.top_k_hits(queries, index, 3, max_broadcast_bytes=9000)
+    assert len(plans) > 2 and sum(sizes) == 60 and not any("Exchange" in p for p in plans)
+    assert got.count() == 60
+
+
 def test_top_k_rejects_negative_k(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
     with pytest.raises(ValueError):

@@ -93,3 +93,16 @@ def test_stream_generation_runs_once_per_request(spark, sf01_dir):
     V.recommend_stream_job(spark, os.path.join(data_root(), "sf0.001"), sink=sink, checkpoint=ckpt,
                            generator=TemplateGenerator())
     assert spark.read.parquet(sink + "-replies").count() == answered
+
+
+def test_index_is_prepared_once_for_all_batches(spark, sf01_dir, monkeypatch):
+    encoder = HashingEncoder(64)
+    index = build_vector_index(read_table(spark, sf01_dir, "schemes"), encoder)
+    made = []
+    monkeypatch.setattr(V, "hit_payload", lambda i: made.append(i) or R.hit_payload(i))
+    answer = V.recommend_answerer(index, encoder)
+    monkeypatch.setattr(R, "hit_payload", lambda i: pytest.fail("prepared again in a batch"))
+    requests = read_table(spark, sf01_dir, "requests").where("mode = 'direct'")
+    batches = [requests.where(F.col("request_id") % 50 == i) for i in range(3)]
+    assert all(answer(batch).count() == batch.select("request_id").distinct().count() for batch in batches)
+    assert len(made) == 1

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yojana.sources.tables import materialize
+
 _SENTINEL = np.int64(-(1 << 62))  # key of an empty candidate slot; sorts after every real score
 _SCALE = 1_000_000                # scores are kept as integers in millionths
 _QUANTUM = Decimal("0.000001")
@@ -223,14 +225,28 @@ def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key:
     return cogroup_candidates(q, c, ["qb", "ib"], k, index_key, exclude_same, queries.schema[query_key].dataType)
 
 
-def _split_for_pairs(index: DataFrame, n_queries: int) -> DataFrame:
+def _pieced_hits(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str, query_vec: str,
+                 index_vec: str, exclude_same: bool, n_queries: int, n_pieces: int, n_index: int | None) -> DataFrame:
+    """Exact search for more queries than one broadcast holds: the index stays in place, and pieces of the
+    query set visit it one after another. Each piece's hits are written before the next one is broadcast."""
+    index = _split_for_pairs(index, math.ceil(n_queries / n_pieces), n_index)
+    piece = F.pmod(F.xxhash64(query_key), F.lit(n_pieces))
+    hits = None
+    for i in range(n_pieces):
+        cand = _broadcast_candidates(queries.where(piece == i), index, k, query_key, index_key, query_vec, index_vec, exclude_same)
+        found = materialize(merge_candidates(cand, k, query_key, index_key), "piece-hits")
+        hits = found if hits is None else hits.unionByName(found)
+    return hits
+
+
+def _split_for_pairs(index: DataFrame, n_queries: int, n_index: int | None = None) -> DataFrame:
     """Split the index so that no task scores much more than ``MAX_PAIRS_PER_TASK`` pairs.
 
     Each index partition is scored against every broadcast query, so a large query set against an
     index stored in few large splits would make few, very long tasks.
     """
     rows_per_task = max(1_000, MAX_PAIRS_PER_TASK // max(n_queries, 1))
-    needed = math.ceil(index.count() / rows_per_task)
+    needed = math.ceil((index.count() if n_index is None else n_index) / rows_per_task)
     if index.rdd.getNumPartitions() >= needed:
         return index
     return index.repartition(needed)
@@ -240,13 +256,16 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
                index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
                exclude_same: bool = False, strategy: str = "auto",
                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-               block_rows: int | None = None, n_queries: int | None = None) -> DataFrame:
+               block_rows: int | None = None, n_queries: int | None = None, n_index: int | None = None) -> DataFrame:
     """For each distinct query, its k best index rows as ``query_key, hits``.
 
     ``hits`` is an array of ``struct<rank int, <index_key> bigint, score double>`` in rank order.
     Both inputs must hold only valid vectors of one dimension. With ``exclude_same`` an index row
     whose key equals the query key is skipped (self-matches in a self-join). A query with no
-    candidates gets no row. ``n_queries`` may pass a query count already known.
+    candidates gets no row. ``n_queries`` and ``n_index`` may pass row counts already known.
+
+    Queries beyond ``max_broadcast_bytes`` are broadcast in pieces of that size, so the index is never
+    shuffled. The strategy ``blocked`` moves blocks of both sides instead and needs no room on the driver.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
@@ -264,15 +283,18 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     if isinstance(queries.schema[query_key].dataType, T.StringType):
         query_bytes += queries.agg(F.sum(F.octet_length(query_key).cast("long"))).first()[0] or 0
     if strategy == "auto":
-        strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "blocked"
+        strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "pieces"
+    if strategy == "pieces":
+        return _pieced_hits(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same, n_queries,
+                            math.ceil(1.2 * query_bytes / max_broadcast_bytes), n_index)
     if strategy == "broadcast":
         if query_bytes > max_broadcast_bytes:
             raise ValueError(f"{n_queries} queries exceed the broadcast bound of {max_broadcast_bytes} bytes")
-        cand = _broadcast_candidates(queries, _split_for_pairs(index, n_queries), k, query_key, index_key,
+        cand = _broadcast_candidates(queries, _split_for_pairs(index, n_queries, n_index), k, query_key, index_key,
                                      query_vec, index_vec, exclude_same)
     elif strategy == "blocked":
         cand = _blocked_candidates(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same,
-                                   n_queries, index.count(), block_rows)
+                                   n_queries, index.count() if n_index is None else n_index, block_rows)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return merge_candidates(cand, k, query_key, index_key)

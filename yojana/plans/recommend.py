@@ -58,15 +58,18 @@ def hit_payload(index: DataFrame) -> DataFrame:
 
 
 def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str, tuple[str, int]],
-                **knn_options) -> DataFrame:
-    """Add one hit array per preset. ``presets`` maps an output column to (text column, k)."""
+                payload: DataFrame | None = None, **knn_options) -> DataFrame:
+    """Add one hit array per preset. ``presets`` maps an output column to (text column, k).
+
+    ``payload`` may pass the stored result of ``hit_payload``, for callers that search one index many times.
+    """
     text_cols = sorted({t for t, _ in presets.values()})
     texts = None
     for t in text_cols:
         part = people.select(F.col(t).alias("query_text"))
         texts = part if texts is None else texts.unionByName(part)
     k = max(kk for _, kk in presets.values())
-    hits, n_texts = search_texts(texts, index, encoder, k, hit_payload(index), **knn_options)
+    hits, n_texts = search_texts(texts, index, encoder, k, hit_payload(index) if payload is None else payload, **knn_options)
     hit_type = hits.schema["hits"].dataType
     out = spread(people)
     for out_col, (t, kk) in presets.items():

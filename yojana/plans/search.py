@@ -82,18 +82,18 @@ def search_texts(texts: DataFrame, index: DataFrame, encoder, k: int, payload: D
 
 
 def semantic_search(requests: DataFrame, index: DataFrame, encoder, k: int = 10, staged: bool = True,
-                    **knn_options) -> DataFrame:
+                    payload: DataFrame | None = None, **knn_options) -> DataFrame:
     """The k closest catalog rows for each search request's text, with the schemes' text.
 
     Equal texts are encoded and searched once; hits are then joined back to every request that
     carries the text (broadcasting the per-text hits when their measured size allows it). With
     ``staged`` the de-duplicated requests are written once, so the request table is scanned and
-    shuffled once although three steps read it.
+    shuffled once although three steps read it. ``payload`` may pass the index's stored text columns.
     """
     reqs = search_requests(requests)
     if staged:
         reqs = materialize(reqs, "search-requests")
-    hits, n_texts = search_texts(reqs.select("query_text"), index, encoder, k, HIT_TEXT_COLUMNS, **knn_options)
+    hits, n_texts = search_texts(reqs.select("query_text"), index, encoder, k, HIT_TEXT_COLUMNS if payload is None else payload, **knn_options)
     joined = join_small(reqs, hits, "query_text", "inner", small_rows=n_texts)
     return explode_hits(joined.select("request_id", "hits")).select(
         "request_id", "rank", "scheme_id", "score", *HIT_TEXT_COLUMNS)

@@ -2,8 +2,7 @@
 
 The landing folder is given as a table with one row per file (path and whole text). The task
 that reads a file only cuts it into pieces that end at record ends (quoted fields hold line
-breaks, so a cut is placed after a line feed with an even number of quotes before it); the
-pieces are spread over tasks and parsed in parallel, and record numbers are restored from
+breaks, so a cut is placed after a line feed outside them); the pieces are spread over tasks and parsed in parallel, and record numbers are restored from
 per-piece counts. ``read_csv`` covers the other shape, CSV files in a folder, with Spark's reader.
 """
 
@@ -14,6 +13,7 @@ import io
 import re
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,31 +86,24 @@ def select_catalog_files(files: DataFrame, prefer: str = PREFERRED_MARK) -> Data
     return with_choice(files, prefer).select("file_id", "path", "is_csv", "chosen")
 
 
+#: A quoted field: its quote follows a comma, a line feed or the start of the text; quotes inside are doubled.
+_QUOTED = re.compile(r'(?:\A\ufeff?|(?<=[,\n]))"[^"]*(?:""[^"]*)*(?:"|\Z)')
+
+
 def split_at_records(text: str, chunk_chars: int) -> list[str]:
     """Cut CSV text into pieces of about ``chunk_chars`` characters, each ending at a record end.
 
-    A line feed ends a record only outside quotes, and inside a quoted field quotes come in pairs
-    (a quote inside is doubled), so a cut after a line feed is safe when the text before it holds
-    an even number of quote characters. Counting quotes and finding line feeds are C-speed scans.
+    A line feed ends a record unless it stands in a quoted field. A quote elsewhere in a field, as in
+    ``5" pipe``, is text and opens nothing. ``text`` starts with a record.
     """
-    pieces, start, n = [], 0, len(text)
-    while start < n:
-        cut = start + chunk_chars
-        pos = text.find("\n", cut) if cut < n else -1
-        if pos == -1:
-            pieces.append(text[start:])
-            break
-        quotes = text.count('"', start, pos)
-        while quotes % 2 == 1:
-            nxt = text.find("\n", pos + 1)
-            if nxt == -1:
-                pos = n - 1
-                break
-            quotes += text.count('"', pos, nxt)
-            pos = nxt
-        pieces.append(text[start:pos + 1])
-        start = pos + 1
-    return pieces
+    pieces, start, outside = [], 0, 0
+    for quoted in chain(_QUOTED.finditer(text), [None]):
+        until = quoted.start() if quoted else len(text)
+        while (end := text.find("\n", max(outside, start + chunk_chars), until) + 1) > 0:
+            pieces.append(text[start:end])
+            start = end
+        outside = quoted.end() if quoted else until
+    return [*pieces, text[start:]] if start < len(text) else pieces
 
 
 def _field_order(header: list[str], columns: list[str]) -> list[int]:

@@ -3,7 +3,7 @@
 The request files are read as a stream. ``dropDuplicates("request_id")`` keeps the ids already
 answered in the checkpointed state store (and nothing else), so a client retry, even in a later
 micro-batch or after a restart, is dropped. Each micro-batch then runs the ordinary batch plan
-(search, gate, context) inside ``foreachBatch`` against an index built once per run, and writes
+(search, gate, context) inside ``foreachBatch`` against an index built and prepared once per run, and writes
 its answers to ``<sink>/batch_id=<n>`` with overwrite: if a batch is re-run after a failure, it
 replaces its own output, so the sink never holds a duplicate. Late ``submitted_at`` values play
 no part, so no watermark is needed.
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yojana.functions.encoders import HashingEncoder
-from yojana.plans.index import build_vector_index
-from yojana.plans.recommend import answer_requests
-from yojana.plans.search import semantic_search
+from yojana.plans.index import build_vector_index, index_payload
+from yojana.plans.recommend import answer_requests, hit_payload
+from yojana.plans.search import HIT_TEXT_COLUMNS, semantic_search
 from yojana.session import scratch_path
-from yojana.sources.tables import is_folder, read_table, table_exists
+from yojana.sources.tables import is_folder, materialize, read_table, table_exists
 
 SEARCH_COLUMNS = ["request_id", "rank", "scheme_id", "score"]
 ANSWER_COLUMNS = ["request_id", "mode", "n_schemes", "scheme_ids", "context"]
@@ -105,15 +105,24 @@ def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(sink).select(*columns)
 
 
+def prepare(index: DataFrame, payload: DataFrame) -> dict:
+    """What every search of an index needs, made once for all batches: its row count and the texts of hits."""
+    return {"n_index": index.count(), "payload": materialize(payload, "hit-texts")}
+
+
 def search_answerer(index: DataFrame, encoder, k: int = 10) -> Callable[[DataFrame], DataFrame]:
+    prepared = prepare(index, index_payload(index, HIT_TEXT_COLUMNS))
+
     def answer(batch: DataFrame) -> DataFrame:
-        return semantic_search(batch, index, encoder, k, staged=False).select(*SEARCH_COLUMNS)
+        return semantic_search(batch, index, encoder, k, staged=False, **prepared).select(*SEARCH_COLUMNS)
     return answer
 
 
 def recommend_answerer(index: DataFrame, encoder) -> Callable[[DataFrame], DataFrame]:
+    prepared = prepare(index, hit_payload(index))
+
     def answer(batch: DataFrame) -> DataFrame:
-        return answer_requests(batch, index, encoder, staged=False).select(*ANSWER_COLUMNS, "prompt")
+        return answer_requests(batch, index, encoder, staged=False, **prepared).select(*ANSWER_COLUMNS, "prompt")
     return answer
 
 
