@@ -41,8 +41,11 @@ SHINGLE_WORDS = 4
 SEED = 42
 #: Fingerprints link at this many differing bits or fewer.
 NEAR = 4
-#: Entries that a shard of unrelated fingerprints should have on average, at most.
-USUAL_ROWS = 32
+#: Entries that a shard of unrelated fingerprints has on average, at most. Finer blocks triple or double the rows
+#: to shuffle, which costs more than comparing this many.
+USUAL_ROWS = 256
+#: Shards with more entries look for a radius that saves comparisons.
+SPLIT_ROWS = 64
 #: Shards with more entries are dealt again, by up to ``MOST_BLOCKS`` blocks.
 SHARD_ROWS = 20_000
 MOST_BLOCKS = 10
@@ -121,7 +124,7 @@ def close_links(shard: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.nda
         rest[first] = False
         code, above, distance, tree = code[rest], above[rest], distance[rest].astype(np.int64), tree[rest]
         shard = tree
-        large = np.flatnonzero(sizes > 2 * USUAL_ROWS)
+        large = np.flatnonzero(sizes > SPLIT_ROWS)
         if not len(large):
             continue
         place = np.full(len(sizes), -1)
