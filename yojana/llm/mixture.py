@@ -70,7 +70,7 @@ def repetition_plan(sizes: DataFrame, targets: DataFrame, seed: int, doc_id: str
     the source's target is met; the documents of the last one give only a part of their words.
     """
     cells = sizes.groupBy("source", _cell(doc_id, seed).alias("cell")).agg(F.sum("size").alias("cell_size"))
-    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    rest = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
     plan = targets.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0))
     joined = (cells.withColumn("upto", F.sum("cell_size").over(Window.partitionBy("source").orderBy("cell")))
               .withColumnRenamed("source", "of").join(plan.withColumn("rest", rest), F.col("of").eqNullSafe(F.col("source"))))
