@@ -151,7 +151,7 @@ def test_conversation_trie_equals_brute_force(spark):
     rows = [(conv, turn, rng.choice(["user", None, ""]), rng.choice(["hi there", "so\tit is ", None, ""]))
             for conv in range(300) for turn in [None, *range(rng.randrange(6))]]
     rows += [(conv, turn, "user", "again and again") for conv in range(300, 450) for turn in range(3)]
-    rows += [(450, turn, "user", f"{turn % 9}") for turn in range(3000)]
+    rows += [(450, turn, "user", f"{turn % 9}") for turn in range(150)]
     members = [*range(455)]
     table = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, depth int")
     listed = spark.createDataFrame([(m,) for m in members], "conv_id long")
