@@ -81,6 +81,11 @@ def _norms(M: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", M, M))
 
 
+def cosine_scores(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """The score of every row of ``A`` with every row of ``B``, rounded like those of searches."""
+    return _cosine_keys(A, _norms(A), B, _norms(B)) / _SCALE
+
+
 def block_top_k(q_ids: np.ndarray, Q: np.ndarray, c_ids: np.ndarray, C: np.ndarray, k: int,
                 exclude_same: bool = False, qn: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Per query row, the k best index rows of this block by (score desc, id asc).

@@ -63,6 +63,15 @@ def request_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
     return stream.dropDuplicates(["request_id"])
 
 
+def table_stream(spark: SparkSession, data_dir: str, modes: list[str] | None = None) -> DataFrame:
+    """The requests table of a data folder as a stream."""
+    schema = read_table(spark, data_dir, "requests").schema
+    table = f"{data_dir.rstrip('/')}/requests.parquet"
+    # A stream reads folders; a table that is one file is read as the only such file of its folder.
+    folder, file_glob = (table, None) if is_folder(spark, table) else (data_dir.rstrip("/"), "requests.parquet")
+    return request_stream(spark, folder, schema, file_glob, max_files_per_trigger=FILES_PER_BATCH, modes=modes)
+
+
 def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
           available_now: bool = True, generator=None, replies: str | None = None):
     """Run ``answer`` on each micro-batch and write its rows idempotently per batch id.
@@ -129,11 +138,7 @@ def recommend_answerer(index: DataFrame, encoder) -> Callable[[DataFrame], DataF
 def _run(spark: SparkSession, data_dir: str, make_answerer, columns, modes, sink, checkpoint, generator=None) -> DataFrame:
     encoder = HashingEncoder(64)
     index = build_vector_index(read_table(spark, data_dir, "schemes"), encoder)  # once per run
-    schema = read_table(spark, data_dir, "requests").schema
-    table = f"{data_dir.rstrip('/')}/requests.parquet"
-    # A stream reads folders; a table that is one file is read as the only such file of its folder.
-    folder, file_glob = (table, None) if is_folder(spark, table) else (data_dir.rstrip("/"), "requests.parquet")
-    stream = request_stream(spark, folder, schema, file_glob, max_files_per_trigger=FILES_PER_BATCH, modes=modes)
+    stream = table_stream(spark, data_dir, modes)
     sink = sink or scratch_path(spark, "stream-sink")
     checkpoint = checkpoint or f"{sink.rstrip('/')}-checkpoint"
     serve(stream, make_answerer(index, encoder), sink, checkpoint, generator=generator)
