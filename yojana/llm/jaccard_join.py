@@ -45,27 +45,44 @@ def set_id(shingles: np.ndarray) -> int:
         return int(mix(mix(shingles ^ _TURN).sum(dtype=np.uint64) + np.uint64(len(shingles))) >> np.uint64(1))
 
 
-def signatures(shared: np.ndarray, frequent: np.ndarray, need: int) -> np.ndarray:
-    """The signatures of a set from its shingles that other sets have too, in the common order.
+def class_counts(n: int) -> set[int]:
+    """Into how many classes a set of ``n`` shingles deals its frequent ones, once for each size that a linked set may have.
+
+    Large sets use more classes, so that the combinations within them grow with the set and not with its square.
+    """
+    sizes = n * PERCENT // 100, -(-n * 100 // PERCENT)
+    steps = [max(0, (size // 256).bit_length() - 1) // 2 for size in sizes]
+    return {CLASSES * 4**step for step in range(steps[0], steps[1] + 1)}
+
+
+def signatures(shared: np.ndarray, frequent: np.ndarray, need: int, n: int) -> np.ndarray:
+    """The signatures of a set of ``n`` shingles from those that other sets have too, in the common order.
 
     ``need`` is how many of these the prefix must hold, not counting the first of every class of
     frequent shingles, from which a match needs two. A set too small for such a prefix adds its
     frequent shingles alone.
     """
     rare, rest = shared[~frequent], shared[frequent]
-    if len(rare) >= need:
+    short = need - len(rare)
+    if short <= 0:
         return rare[:need]
-    kinds = (mix(rest) % np.uint64(CLASSES)).astype(np.int64)
-    short, members, found = need - len(rare), [[] for _ in range(CLASSES)], []
-    with np.errstate(over="ignore"):
-        for shingle, kind in zip(rest, kinds):
-            found += [mix(other * _TURN + shingle) for other in members[kind]]
-            short -= len(members[kind]) > 0
-            members[kind].append(shingle)
-            if short <= 0:
+    found, alone = [rare], rest[:0]
+    for classes in class_counts(n):
+        kinds = mix(rest) % np.uint64(classes)
+        counted = np.ones(len(rest), np.int64)
+        counted[np.unique(kinds, return_index=True)[1]] = 0
+        end = int(np.searchsorted(np.cumsum(counted), short)) + 1
+        if end > len(rest):
+            alone = mix(rest[:short] ^ _TURN)
+        order = np.argsort(kinds[:end], kind="stable")
+        kind, own = kinds[order], rest[order]
+        for gap in range(1, len(own)):
+            pair = np.flatnonzero(kind[gap:] == kind[:-gap])
+            if not len(pair):
                 break
-    alone = mix(rest[:need - len(rare)] ^ _TURN) if short > 0 else rest[:0]
-    return np.concatenate([rare, np.array(found, np.uint64), alone])
+            with np.errstate(over="ignore"):
+                found.append(mix(own[pair] * _TURN + own[pair + gap]))
+    return np.unique(np.concatenate([*found, alone]))
 
 
 def name_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -161,7 +178,8 @@ def linkable_sets(docs: DataFrame, text: str) -> DataFrame:
         need = size[starts] * (100 - PERCENT) // 100 + 1 - (size[starts] - (ends - starts))
         for at in np.array_split(np.flatnonzero(need > 0), max(1, np.count_nonzero(need > 0) // 1000)):
             cells = [(int(name[starts[i]]), int(size[starts[i]]), np.sort(shingle[starts[i]:ends[i]]).tobytes(),
-                      signatures(shingle[starts[i]:ends[i]], 2 ** rarity[starts[i]:ends[i]].astype(int) >= FREQUENT, int(need[i])).tobytes())
+                      signatures(shingle[starts[i]:ends[i]], 2 ** rarity[starts[i]:ends[i]].astype(int) >= FREQUENT, int(need[i]),
+                                 int(size[starts[i]])).tobytes())
                      for i in at]
             yield pa.RecordBatch.from_arrays([pa.array([c[k] for c in cells], kind) for k, kind in
                                               enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
