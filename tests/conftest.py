@@ -29,7 +29,6 @@ def spark():
     session = get_session("yojana-tests", master="local[8]", conf=conf)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="yojana-tests-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     session.sparkContext.setLogLevel("ERROR")
     ship_package(session)
     yield session
