@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +77,11 @@ def word_top_k(queries: DataFrame, texts: DataFrame, k: int, max_query_bytes: in
     found = None
     for i in range(pieces):
         rows = weighted.where(F.pmod(F.xxhash64("query_text"), F.lit(pieces)) == i).collect()
-        shared = queries.sparkSession.sparkContext.broadcast(WordQueries([(r[0], [tuple(w) for w in r[1]]) for r in rows], mean or 1.0))
+        shared = queries.sparkSession.sparkContext.broadcast(
+            cloudpickle.dumps(WordQueries([(r[0], [tuple(w) for w in r[1]]) for r in rows], mean or 1.0)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own = shared.value
+            own = cloudpickle.loads(shared.value)
             for batch in batches:
                 for query, ids, scores in own.best(batch.column(0).to_numpy(), batch.column(1), k):
                     yield pa.RecordBatch.from_arrays([pa.array([own.texts[query]] * len(ids)), pa.array(ids), pa.array(scores)],

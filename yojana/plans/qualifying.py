@@ -13,6 +13,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +103,14 @@ def _people(profiles: DataFrame, text) -> DataFrame:
 
 
 def _pieces(schemes: DataFrame, encoder, per_piece: int) -> Iterator:
-    """Broadcast pieces of a stored scheme table; there is one at least, perhaps empty."""
+    """Broadcast pieces of a stored scheme table, pickled with their class for workers that lack this package.
+
+    There is one at least, perhaps empty.
+    """
     n = max(1, -(-schemes.count() // per_piece))
     for i in range(n):
         rows = schemes.where(F.pmod(F.xxhash64("scheme_id"), F.lit(n)) == i).toArrow()
-        yield schemes.sparkSession.sparkContext.broadcast(SchemeConditions(rows, encoder))
+        yield schemes.sparkSession.sparkContext.broadcast(cloudpickle.dumps(SchemeConditions(rows, encoder)))
 
 
 def _comparable(conditions: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def qualifying_schemes(profiles: DataFrame, schemes: DataFrame, centres: DataFra
     found = None
     for shared in _pieces(table, encoder, per_piece):
         def choose(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            piece = shared.value
+            piece = cloudpickle.loads(shared.value)
             for batch in batches:
                 rows = []
                 for at, places, worse, met in piece.met(batch.to_pandas()):
@@ -156,7 +160,7 @@ def unreached_citizens(schemes: DataFrame, profiles: DataFrame, decisions: DataF
     counted = None
     for shared in _pieces(_comparable(conditions).withColumn("paise", F.lit(0).cast("long")), None, per_piece):
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            piece = shared.value
+            piece = cloudpickle.loads(shared.value)
             n = np.zeros(len(piece.ids), np.int64)
             for batch in batches:
                 for _, places, _, met in piece.met(batch.to_pandas()):
