@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -159,6 +160,21 @@ def test_short_answers_and_short_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 2), (4, 3), (4, 7), (8, 5), (10, 6)]
 
 
+@pytest.mark.parametrize("limit", [("ITEMS_PER_INDEX", 15), ("BYTES_PER_INDEX", 4000)])
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch, limit):
+    items = [(i, sentences(12 + i % 9, 900 + i), sentences(3 + i % 5, 950 + i)) for i in range(60)]
+    # Each passage holds the first words of an item, from half of them to all, so that many score near the threshold.
+    rows = [(i, " ".join([sentences(80, i), *[" ".join(part.split()[:round(len(part.split()) * (0.5 + i % 6 / 10))]) for part in items[i][1:]]])) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (99, None)], "doc_id long, text string")
+    asked = spark.createDataFrame([*items, (70, "Who?", "Ada Lovelace"), (71, None, None)], "item_id long, question string, answer string")
+    whole = {(r[0], r[1]): r[2] for r in decontamination.find_items(docs, asked).collect()}
+    monkeypatch.setattr(decontamination, *limit)
+    built = list(decontamination.item_indexes(asked))
+    assert len(built) > 1 and all(b"yojana" not in pickle.dumps(vars(b)) for b in built)
+    assert {(r[0], r[1]): r[2] for r in decontamination.find_items(docs, asked).collect()} == pytest.approx(whole)
+    assert 10 < len(whole) < 60
+
+
 def test_secrets(spark):
     # Made-up credentials.
     opaque = "Zk3Qw9Xv7Lp2Rt8Yn4Bm6"
@@ -176,6 +192,20 @@ def test_url_rules_and_templates(spark):
     assert len(judged) == len(rows) and [r for r in judged if r["verdict"] != r["want"]] == []
 
 
+def test_deep_and_shallow_url_branches_get_equal_verdicts(spark, monkeypatch):
+    def verdicts(start: str, others: list[str]) -> list[str]:
+        rows = [(f"http://shop.net{start}/{branch}/{i}",) for branch in ("good", "spam") for i in range(100)] + [(u,) for u in others]
+        block, allow = [f"shop.net{start}/spam/{i}" for i in (1, 2, 3, 4)], [f"shop.net{start}/good/{i}" for i in (1, 2, 3, 4)]
+        judged = urls.judge_urls(spark.createDataFrame(rows, "url string"), allow, block).where("host = 'shop.net'")
+        return [r[0] for r in judged.orderBy(F.length("url"), "url").select("verdict").collect()]
+
+    shallow = verdicts("", [])
+    assert sorted(set(shallow)) == ["allow", "block"] and shallow.count("block") == 100
+    assert verdicts("/a/b/c", ["http://x.org/" + "y/" * 3000]) == shallow
+    monkeypatch.setattr(urls, "MAX_LEVELS", 3)
+    assert verdicts("/a", [f"http://x.org/1/2/3/4/5/{i}" for i in range(9)]) == shallow
+
+
 def test_token_files_round_trip(docs, spark, texts, tmp_path):
     rng = np.random.default_rng(1)
     for n in (0, 1, 255, 257, 3000):

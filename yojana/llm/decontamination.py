@@ -18,6 +18,7 @@ out. Null and empty documents hold no items. Equal items are each reported.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yojana.llm.words import shingle_hashes, slices, word_hashes, word_spans
+from yojana.sources.tables import materialize
 
 THRESHOLD = 0.6
 MIN_OVERLAP = 0.5
@@ -33,6 +35,7 @@ MIN_ITEM_WORDS = 8
 TRIPLE = 3
 BLOCKS = 64
 ITEMS_PER_INDEX = 20_000
+BYTES_PER_INDEX = 8 << 20
 _K1, _B = 1.2, 0.75
 _PUNCTUATION = np.array([ord(c) for c in ".,;:!?\"'()[]{}*_…«»“”‘’„।"], np.uint32)
 
@@ -53,10 +56,23 @@ def bare_word_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return word_hashes(np.where(np.cumsum(change[:-1]) > 0, data, np.uint8(32)), offsets)[0]
 
 
+class ItemStatistics(NamedTuple):
+    """Figures over all items that are searched by their words; ``holding`` counts the items that hold each of ``words``."""
+
+    n_items: int
+    mean_length: float
+    longest: int
+    words: np.ndarray
+    holding: np.ndarray
+
+
 class ItemIndex:
-    """An inverted index of (item_id, question, answer) rows with block maxima, and the short items' word sequences."""
+    """An inverted index of (item_id, question, answer) rows with block maxima, and the short items' word sequences.
+
+    Its statistics are those of all items, so an item scores the same whichever index it is in.
+    """
 
-    def __init__(self, rows: list[tuple]):
+    def __init__(self, rows: list[tuple], statistics: ItemStatistics):
         kept, short = [], []
         for item, *parts in rows:
             words, bare = zip(*[self._hashes(p) for p in parts])
@@ -73,14 +89,15 @@ class ItemIndex:
             self.short.setdefault(len(words), {}).setdefault(int(self._runs(words, len(words))[0]), []).append(i)
         self.needs_bare = bool(self.short or self.sizes - {TRIPLE})
         lengths = np.array([len(k[1]) for k in kept] or [1])
-        self.step = int(lengths.max())
+        self.step = statistics.longest
         found = [np.unique(k[1], return_counts=True) for k in kept]
         terms = np.concatenate([np.zeros(0, np.uint64), *[t for t, _ in found]])
         self.items = np.repeat(np.arange(len(kept)), [len(t) for t, _ in found])
-        self.terms, at, df = np.unique(terms, return_inverse=True, return_counts=True)
+        self.terms, at = np.unique(terms, return_inverse=True)
+        df = statistics.holding[np.searchsorted(statistics.words, self.terms)]
         tf = np.concatenate([np.zeros(0), *[n for _, n in found]])
-        idf = np.log(1 + (len(kept) - df + 0.5) / (df + 0.5))[at]
-        impact = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[self.items] / lengths.mean()))
+        idf = np.log(1 + (statistics.n_items - df + 0.5) / (df + 0.5))[at]
+        impact = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[self.items] / statistics.mean_length))
         self.impacts = impact / np.bincount(self.items, impact, minlength=len(kept))[self.items]
         self.blocks = self.items * BLOCKS // max(1, len(kept))
         self.maxima = np.zeros((len(self.terms) + 1, BLOCKS), np.float32)
@@ -89,6 +106,13 @@ class ItemIndex:
         self.items, self.impacts, self.blocks = self.items[order], self.impacts[order], self.blocks[order]
         self.postings = np.searchsorted(at[order], np.arange(len(self.terms) + 1))
 
+    @classmethod
+    def from_fields(cls, fields: dict) -> ItemIndex:
+        """The index whose ``vars()`` these are; they are plain values, which workers without this package can read."""
+        index = cls.__new__(cls)
+        vars(index).update(fields)
+        return index
+
     @staticmethod
     def _hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the words as they are and without punctuation around them."""
@@ -165,24 +189,53 @@ class ItemIndex:
                     yield int(chunk_text[i]), item, float(score), overlaps
 
 
+def count_item_words(items: DataFrame) -> DataFrame:
+    """(part, words, n_words) of every item that is searched by its words: their distinct hashes and their number."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for part, *texts in zip(*[c.to_pylist() for c in batch.columns]):
+                words = np.concatenate([ItemIndex._hashes(t)[0] for t in texts])
+                if len(words) >= MIN_ITEM_WORDS:
+                    rows.append((part, np.unique(words).view(np.int64), len(words)))
+            types = pa.int32(), pa.list_(pa.int64()), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["part", "words", "n_words"])
+
+    return items.select("part", "question", "answer").mapInArrow(count, "part int, words array<long>, n_words long")
+
+
+def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of bounded size that hold all items between them."""
+    n, size = items.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()
+    parts = max(1, -(-n // ITEMS_PER_INDEX), -(-(size or 0) // BYTES_PER_INDEX))
+    dealt = items.select("item_id", "question", "answer", F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)).cast("int").alias("part"))
+    counted = materialize(count_item_words(dealt), "item-words")
+    n_items, mean_length, longest = counted.agg(F.count(F.lit(1)), F.avg("n_words"), F.max("n_words")).first()
+    word = counted.select("part", F.explode("words").alias("word"))
+    holding = materialize(word.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")), "item-word-counts")
+    for i in range(parts):
+        own = holding.where(F.array_contains("parts", i)).select("word", "n").toPandas()
+        words, counts = own["word"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64)
+        order = np.argsort(words)
+        rows = dealt.where(F.col("part") == i).select("item_id", "question", "answer").collect()
+        yield ItemIndex([tuple(r) for r in rows], ItemStatistics(n_items, mean_length or 1.0, longest or 1, words[order], counts[order]))
+
+
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap): the best match of each item in each document.
 
-    ``items`` has rows (item_id, question, answer). Indexes of ``ITEMS_PER_INDEX`` items, a bounded size,
-    are broadcast; more items take more passes over the documents.
+    ``items`` has rows (item_id, question, answer). Indexes of at most about ``ITEMS_PER_INDEX`` items and
+    ``BYTES_PER_INDEX`` of text are broadcast; more items take more passes over the documents, with the same result.
     """
     spark = docs.sparkSession
     schema = f"{doc_id} {docs.schema[doc_id].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, " \
              "score double, question_overlap double, answer_overlap double"
-    parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
-    part = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts))
     found = None
-    for i in range(parts):
-        rows = items.where(part == i).select("item_id", "question", "answer").collect()
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
+    for built in item_indexes(items):
+        shared = spark.sparkContext.broadcast(vars(built))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = shared.value
+            index = ItemIndex.from_fields(shared.value)
             for batch in batches:
                 best: dict = {}
                 for row, _, data, offsets in slices(pc.utf8_lower(batch.column(1))):
