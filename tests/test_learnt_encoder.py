@@ -69,6 +69,19 @@ def test_odd_texts_and_storage(spark, tmp_path):
     assert not empty.encode(texts).any()
 
 
+def test_storage_without_arrow_conversion(spark, tmp_path):
+    learnt = latent.LatentEncoder(np.random.default_rng(5).standard_normal((16, 4)))
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        latent.store_encoder(spark, learnt, str(tmp_path / "encoder"))
+        loaded = latent.load_encoder(spark, str(tmp_path / "encoder"))
+    finally:
+        spark.conf.set(setting, before)
+    assert loaded.name == learnt.name and (loaded.vectors == learnt.vectors).all()
+
+
 def test_search_by_subject(spark, sf001):
     hits = meaning.search_requests_by_subject(spark, sf001)
     per_request = hits.groupBy("request_id").agg(F.count("*").alias("n"), F.max("rank").alias("last"), F.max("score").alias("best")).collect()

@@ -134,7 +134,8 @@ def learn_encoder(texts: DataFrame, text: str = "text", dim: int = 64, buckets:
 
 def store_encoder(spark: SparkSession, encoder: LatentEncoder, target: str) -> None:
     """Write the encoder as a table of one vector per bucket, replacing the one at ``target``."""
-    rows = pd.DataFrame({"bucket": np.arange(len(encoder.vectors), dtype=np.int32), "vector": list(encoder.vectors)})
+    # Plain Python numbers, which every session accepts whatever its Arrow settings are.
+    rows = list(enumerate(encoder.vectors.tolist()))
     save_table(spark.createDataFrame(rows, "bucket int, vector array<float>").coalesce(1), target)
 
 
