@@ -69,16 +69,19 @@ def test_odd_texts_and_storage(spark, tmp_path):
     assert not empty.encode(texts).any()
 
 
-def test_storage_without_arrow_conversion(spark, tmp_path):
-    learnt = latent.LatentEncoder(np.random.default_rng(5).standard_normal((16, 4)))
+@pytest.fixture
+def without_arrow(spark):
     setting = "spark.sql.execution.arrow.pyspark.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
-    try:
-        latent.store_encoder(spark, learnt, str(tmp_path / "encoder"))
-        loaded = latent.load_encoder(spark, str(tmp_path / "encoder"))
-    finally:
-        spark.conf.set(setting, before)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_storage_without_arrow_conversion(spark, tmp_path, without_arrow):
+    learnt = latent.LatentEncoder(np.random.default_rng(5).standard_normal((16, 4)))
+    latent.store_encoder(spark, learnt, str(tmp_path / "encoder"))
+    loaded = latent.load_encoder(spark, str(tmp_path / "encoder"))
     assert loaded.name == learnt.name and (loaded.vectors == learnt.vectors).all()
 
 
@@ -86,3 +89,8 @@ def test_search_by_subject(spark, sf001):
     hits = meaning.search_requests_by_subject(spark, sf001)
     per_request = hits.groupBy("request_id").agg(F.count("*").alias("n"), F.max("rank").alias("last"), F.max("score").alias("best")).collect()
     assert per_request and all(r["n"] == r["last"] == 10 and -1 <= r["best"] <= 1 for r in per_request)
+
+
+def test_search_by_subject_without_arrow_conversion(spark, sf001, without_arrow):
+    hits = meaning.search_requests_by_subject(spark, sf001)
+    assert hits.count() == 10 * hits.select("request_id").distinct().count() > 0
