@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from yojana.operators import knn
 from yojana.operators.knn import _SENTINEL, block_top_k, merge_top_k, round_keys
 
 
@@ -69,3 +70,22 @@ def test_top_k_is_prefix_of_top_k_plus_one(data, k):
 def test_rounding_is_half_away_from_zero():
     vals = np.array([0.1234565, -0.1234565, 0.0000005, -0.0000004, 1.0, 0.9999995])
     assert round_keys(vals).tolist() == [123457, -123457, 1, 0, 1000000, 1000000]
+
+
+def test_only_promising_pairs_are_scored_exactly(monkeypatch):
+    rng = np.random.default_rng(11)
+    ids, vectors = rng.permutation(6000), rng.standard_normal((6000, 64))
+    vectors[3000:3010] = vectors[:10] * 1.5
+    scored = []
+    exact = knn.round_keys
+    monkeypatch.setattr(knn, "round_keys", lambda r: scored.append(r.size) or exact(r))
+    a, b, keys = knn._block_pairs(ids, vectors, ids, vectors, 900_000, True)
+    pairs = {tuple(sorted(p)) for p in zip(ids[:10].tolist(), ids[3000:3010].tolist())}
+    assert set(zip(a.tolist(), b.tolist())) == pairs and len(a) == 10 and (keys == 1_000_000).all()
+    assert sum(scored) < 1000
+    scored.clear()
+    keys, found = knn.block_top_k(ids[:500], vectors[:500], ids, vectors, 5, True)
+    cosine = vectors[:500] @ vectors.T / np.linalg.norm(vectors[:500], axis=1)[:, None] / np.linalg.norm(vectors, axis=1)
+    cosine[np.arange(500), np.arange(500)] = -2
+    assert np.abs(np.sort(cosine, axis=1)[:, :-6:-1] - keys / 1e6).max() < 1e-6
+    assert sum(scored) < 500 * 6000 / 2 and max(scored) <= 1 << 20

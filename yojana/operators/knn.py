@@ -39,6 +39,9 @@ DEFAULT_BLOCK_BYTES = 64 << 20
 DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 # Query x index pairs one task scores in the broadcast plan before the index is split further.
 MAX_PAIRS_PER_TASK = 2_000_000_000
+# Pairs are screened in tiles of this size, which bounds a task's memory whatever the sizes of both sides.
+_TILE_ROWS, _TILE_COLUMNS = 512, 2048
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
@@ -86,40 +89,100 @@ def cosine_scores(A: np.ndarray, B: np.ndarray) -> np.ndarray:
     return _cosine_keys(A, _norms(A), B, _norms(B)) / _SCALE
 
 
+def _pair_keys(A: np.ndarray, an: np.ndarray, rows: np.ndarray, B: np.ndarray, bn: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Exact keys of the pairs ``(rows[i], cols[i])``, a bounded number at a time."""
+    out = np.zeros(len(rows), np.int64)
+    for s in range(0, len(rows), _PAIRS_AT_ONCE):
+        r, c = rows[s:s + _PAIRS_AT_ONCE], cols[s:s + _PAIRS_AT_ONCE]
+        denom = an[r] * bn[c]
+        dots = np.einsum("ij,ij->i", A[r], B[c])
+        out[s:s + len(r)] = round_keys(np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0))
+    return out
+
+
+def _units(M: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Rows at length 1 in single precision, for the screening product; rows of norm 0 stay zero."""
+    return np.divide(M, norms[:, None], out=np.zeros_like(M), where=norms[:, None] > 0).astype(np.float32)
+
+
+def _screen(keys: np.ndarray | int, dim: int) -> np.ndarray:
+    """The least single-precision cosine that a pair whose exact key reaches ``keys`` can show.
+
+    The product of two unit vectors is off by at most about ``dim`` roundings of 2**-24; twice that is allowed.
+    """
+    return ((np.asarray(keys, np.float64) - 0.5) / _SCALE - (dim + 16) * 2.0 ** -23).astype(np.float32)
+
+
+def _dense_top_k(keys: np.ndarray, c_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best columns of every row of ``keys``; ``c_ids`` ascends, so the first of equal keys wins."""
+    n, nb = keys.shape
+    kk = min(k, nb)
+    kth = np.partition(keys, nb - kk, axis=1)[:, nb - kk]
+    greater = keys > kth[:, None]
+    tie = keys == kth[:, None]
+    need = kk - greater.sum(axis=1)
+    rows, cols = np.nonzero(greater | (tie & (np.cumsum(tie, axis=1) <= need[:, None])))
+    return keys[rows, cols].reshape(n, kk), c_ids[cols].reshape(n, kk)
+
+
 def block_top_k(q_ids: np.ndarray, Q: np.ndarray, c_ids: np.ndarray, C: np.ndarray, k: int,
-                exclude_same: bool = False, qn: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+                exclude_same: bool = False, qn: np.ndarray | None = None,
+                best: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Per query row, the k best index rows of this block by (score desc, id asc).
 
-    Returns ``(keys, ids)`` of shape (len(Q), k); empty slots have key ``_SENTINEL``.
+    Returns ``(keys, ids)`` of shape (len(Q), k); empty slots have key ``_SENTINEL``. ``best`` passes the
+    result for earlier blocks, which this block's rows are merged into.
+
+    A single-precision product screens all pairs; only pairs that may enter a query's best k are scored exactly.
     """
     nq, nb = Q.shape[0], C.shape[0]
-    out_keys = np.full((nq, k), _SENTINEL, dtype=np.int64)
-    out_ids = np.zeros((nq, k), dtype=np.int64)
+    if best is None:
+        best = np.full((nq, k), _SENTINEL, dtype=np.int64), np.zeros((nq, k), dtype=np.int64)
     if nq == 0 or nb == 0 or k == 0:
-        return out_keys, out_ids
+        return best
+    out_keys, out_ids = best[0].copy(), best[1].copy()
     order = np.argsort(c_ids, kind="stable")
     C, c_ids = C[order], c_ids[order]
     cn = _norms(C)
     qn = _norms(Q) if qn is None else qn
-    kk = min(k, nb)
-    chunk = max(1, 4_000_000 // nb)
-    for s in range(0, nq, chunk):
-        e = min(nq, s + chunk)
-        keys = _cosine_keys(Q[s:e], qn[s:e], C, cn)
-        if exclude_same:
-            keys[q_ids[s:e, None] == c_ids[None, :]] = _SENTINEL
-        kth = np.partition(keys, nb - kk, axis=1)[:, nb - kk]
-        greater = keys > kth[:, None]
-        tie = keys == kth[:, None]
-        need = kk - greater.sum(axis=1)
-        # The block is sorted by id, so the first tied columns are the smallest ids.
-        sel = greater | (tie & (np.cumsum(tie, axis=1) <= need[:, None]))
-        rows, cols = np.nonzero(sel)
-        out_keys[s:e, :kk] = keys[rows, cols].reshape(e - s, kk)
-        out_ids[s:e, :kk] = c_ids[cols].reshape(e - s, kk)
-    # Selection leaves each row in id order; put it in rank order (score desc, id asc).
-    order = np.lexsort((out_ids, -out_keys), axis=1)
-    return np.take_along_axis(out_keys, order, 1), np.take_along_axis(out_ids, order, 1)
+    Cu = _units(C, cn)
+    exclude_same = exclude_same and q_ids.dtype != object
+    for s in range(0, nq, _TILE_ROWS):
+        e = min(nq, s + _TILE_ROWS)
+        Qu = _units(Q[s:e], qn[s:e])
+        # The first tile is scored whole to fill every query's best k, so it is narrow.
+        t, own, width = 0, c_ids[:0], max(64, 4 * k)
+        while t + len(own) < nb:
+            t, width = t + len(own), min(4 * width, _TILE_COLUMNS) if len(own) else width
+            own = c_ids[t:t + width]
+            near = Qu @ Cu[t:t + len(own)].T
+            full = out_keys[s:e, -1] != _SENTINEL
+            if full.all():
+                at = np.flatnonzero(near >= _screen(out_keys[s:e, -1], Q.shape[1])[:, None])
+            if not full.all() or len(at) > near.size // 4:
+                keys = _cosine_keys(Q[s:e], qn[s:e], C[t:t + len(own)], cn[t:t + len(own)])
+                if exclude_same:
+                    keys[q_ids[s:e, None] == own[None, :]] = _SENTINEL
+                out_keys[s:e], out_ids[s:e] = merge_top_k(out_keys[s:e], out_ids[s:e], *_dense_top_k(keys, own, k), k)
+                continue
+            rows, cols = np.divmod(at, len(own))
+            if exclude_same:
+                other = q_ids[s:e][rows] != own[cols]
+                rows, cols = rows[other], cols[other]
+            if len(rows) == 0:
+                continue
+            keys = _pair_keys(Q[s:e], qn[s:e], rows, C[t:t + len(own)], cn[t:t + len(own)], cols)
+            # The tile's best k of each row, merged into the rows that found any.
+            order = np.lexsort((own[cols], -keys, rows))
+            rows, keys, ids = rows[order], keys[order], own[cols[order]]
+            found, first, slot = np.unique(rows, return_index=True, return_inverse=True)
+            place = np.arange(len(rows)) - first[slot]
+            kept = place < k
+            new_keys, new_ids = np.full((len(found), k), _SENTINEL, np.int64), np.zeros((len(found), k), np.int64)
+            new_keys[slot[kept], place[kept]], new_ids[slot[kept], place[kept]] = keys[kept], ids[kept]
+            found += s
+            out_keys[found], out_ids[found] = merge_top_k(out_keys[found], out_ids[found], new_keys, new_ids, k)
+    return out_keys, out_ids
 
 
 def merge_top_k(keys_a, ids_a, keys_b, ids_b, k: int):
@@ -170,16 +233,14 @@ def _broadcast_candidates(queries: DataFrame, index: DataFrame, k: int, query_ke
 
     def score_partition(batches):
         q_ids, Q, qn = shared.value
-        best_keys = np.full((len(q_ids), k), _SENTINEL, dtype=np.int64)
-        best_ids = np.zeros((len(q_ids), k), dtype=np.int64)
+        best = np.full((len(q_ids), k), _SENTINEL, dtype=np.int64), np.zeros((len(q_ids), k), dtype=np.int64)
         for batch in batches:
             if batch.num_rows == 0 or len(q_ids) == 0:
                 continue
             c_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             C = _matrix(batch.column(1))
-            keys, ids = block_top_k(q_ids, Q, c_ids, C, k, exclude_same, qn)
-            best_keys, best_ids = merge_top_k(best_keys, best_ids, keys, ids, k)
-        qk, ik, sk = _emit(q_ids, best_keys, best_ids)
+            best = block_top_k(q_ids, Q, c_ids, C, k, exclude_same, qn, best)
+        qk, ik, sk = _emit(q_ids, *best)
         yield pa.RecordBatch.from_arrays(
             [pa.array(qk.tolist(), type=pa.string() if q_ids.dtype == object else pa.int64()),
              pa.array(ik, type=pa.int64()), pa.array(sk, type=pa.int64())],
@@ -340,18 +401,28 @@ def _block_pairs(a_ids, A, b_ids, B, threshold_key: int, same_block: bool):
     out_a, out_b, out_k = [], [], []
     if len(a_ids) == 0 or len(b_ids) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if same_block:  # in id order, tiles that hold no pair with a < b are skipped
+        order_a, order_b = np.argsort(a_ids, kind="stable"), np.argsort(b_ids, kind="stable")
+        a_ids, A, b_ids, B = a_ids[order_a], A[order_a], b_ids[order_b], B[order_b]
     an, bn = _norms(A), _norms(B)
-    chunk = max(1, 4_000_000 // len(b_ids))
-    for s in range(0, len(a_ids), chunk):
-        e = min(len(a_ids), s + chunk)
-        keys = _cosine_keys(A[s:e], an[s:e], B, bn)
-        ia, ib = a_ids[s:e, None], b_ids[None, :]
-        mask = (keys >= threshold_key) & ((ia < ib) if same_block else (ia != ib))
-        r, c = np.nonzero(mask)
-        x, y = a_ids[s:e][r], b_ids[c]
-        out_a.append(np.minimum(x, y))
-        out_b.append(np.maximum(x, y))
-        out_k.append(keys[r, c])
+    Bu, least = _units(B, bn), _screen(threshold_key, A.shape[1])
+    for s in range(0, len(a_ids), _TILE_ROWS):
+        own_a = a_ids[s:s + _TILE_ROWS]
+        Au = _units(A[s:s + len(own_a)], an[s:s + len(own_a)])
+        for t in range(0, len(b_ids), _TILE_COLUMNS):
+            own_b = b_ids[t:t + _TILE_COLUMNS]
+            if same_block and own_b[-1] <= own_a[0]:
+                continue
+            r, c = np.divmod(np.flatnonzero(Au @ Bu[t:t + len(own_b)].T >= least), len(own_b))
+            wanted = own_a[r] < own_b[c] if same_block else own_a[r] != own_b[c]
+            r, c = r[wanted], c[wanted]
+            keys = _pair_keys(A, an, s + r, B, bn, t + c)
+            r, c, keys = r[keys >= threshold_key], c[keys >= threshold_key], keys[keys >= threshold_key]
+            out_a.append(np.minimum(own_a[r], own_b[c]))
+            out_b.append(np.maximum(own_a[r], own_b[c]))
+            out_k.append(keys)
+    if not out_a:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_k)
 
 
@@ -369,7 +440,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
     ka, kb = f"{key}_a", f"{key}_b"
     n = vectors.count()
     dim = _vector_dim(vectors, vec) or 64
-    block_rows = block_rows or default_block_rows(dim)
+    # At least eight blocks, so that a few dozen tasks share the work.
+    block_rows = block_rows or min(default_block_rows(dim), max(1_000, math.ceil(n / 8)))
     nbytes = n * (dim * 8 + 64)
     if strategy == "auto":
         strategy = "broadcast" if nbytes <= max_broadcast_bytes else "blocked"
@@ -389,7 +461,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
                 x, y, s = _block_pairs(a_ids, A, ids_all, M, threshold_key, same_block=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y), pa.array(s)], names=[ka, kb, "skey"])
 
-        cand = vectors.select(key, vec).mapInArrow(score_partition, schema)
+        cand = _split_for_pairs(vectors.select(key, vec), n, n).mapInArrow(score_partition, schema)
     elif strategy == "blocked":
         nb = max(1, math.ceil(n / block_rows))
         base = (vectors.select(F.col(key).alias("id"), F.col(vec).alias("vec"))
