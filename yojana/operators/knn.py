@@ -489,4 +489,5 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
         cand = left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj")).applyInPandas(score_block, schema)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    return cand.select(ka, kb, (F.col("skey") / F.lit(float(_SCALE))).alias("score"))
+    # Written once: callers read the few pairs found several times.
+    return materialize(cand.select(ka, kb, (F.col("skey") / F.lit(float(_SCALE))).alias("score")), "similar-pairs")
