@@ -106,3 +106,10 @@ def test_index_is_prepared_once_for_all_batches(spark, sf01_dir, monkeypatch):
     batches = [requests.where(F.col("request_id") % 50 == i) for i in range(3)]
     assert all(answer(batch).count() == batch.select("request_id").distinct().count() for batch in batches)
     assert len(made) == 1
+
+
+def test_prompts_are_stored_only_for_a_generator(spark, sf001, tmp_path):
+    from yojana.streaming import serve
+    sink = str(tmp_path / "answers")
+    answers = serve.recommend_stream_job(spark, sf001, sink=sink)
+    assert answers.count() > 0 and "prompt" not in spark.read.parquet(sink).columns

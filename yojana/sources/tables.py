@@ -18,6 +18,8 @@ def _is_path(target: str) -> bool:
 def save_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` to a folder path or a catalog table name, replacing it by default."""
     writer = df.write.format(fmt).mode(mode)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")  # long texts that recur in nearby rows take little room
     if _is_path(target):
         writer.save(target)
     else:

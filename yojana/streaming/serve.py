@@ -12,6 +12,7 @@ no part, so no watermark is needed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from yojana.plans.index import build_vector_index, index_payload
 from yojana.plans.recommend import answer_requests, hit_payload
 from yojana.plans.search import HIT_TEXT_COLUMNS, semantic_search
 from yojana.session import scratch_path
-from yojana.sources.tables import is_folder, materialize, read_table, table_exists
+from yojana.sources.tables import is_folder, materialize, read_table, save_table, table_exists
 
 SEARCH_COLUMNS = ["request_id", "rank", "scheme_id", "score"]
 ANSWER_COLUMNS = ["request_id", "mode", "n_schemes", "scheme_ids", "context"]
@@ -89,7 +90,7 @@ def serve(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str
         batch = batch.persist()
         try:
             out = answer(batch)
-            out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            save_table(out, f"{sink}/batch_id={batch_id}")
             if generator is not None:
                 from yojana.plans.generation import generate_once
                 written = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id}")
@@ -127,11 +128,13 @@ def search_answerer(index: DataFrame, encoder, k: int = 10) -> Callable[[DataFra
     return answer
 
 
-def recommend_answerer(index: DataFrame, encoder) -> Callable[[DataFrame], DataFrame]:
+def recommend_answerer(index: DataFrame, encoder, prompts: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Answers with their prompts, which only a generator needs; without ``prompts`` they are left out."""
     prepared = prepare(index, hit_payload(index))
+    columns = [*ANSWER_COLUMNS, "prompt"] if prompts else ANSWER_COLUMNS
 
     def answer(batch: DataFrame) -> DataFrame:
-        return answer_requests(batch, index, encoder, staged=False, **prepared).select(*ANSWER_COLUMNS, "prompt")
+        return answer_requests(batch, index, encoder, **prepared).select(*columns)
     return answer
 
 
@@ -154,4 +157,5 @@ def search_stream_job(spark: SparkSession, data_dir: str, sink: str | None = Non
 def recommend_stream_job(spark: SparkSession, data_dir: str, sink: str | None = None,
                          checkpoint: str | None = None, generator=None) -> DataFrame:
     """Serve filtered and direct requests of ``data_dir`` as a stream; returns the sink's rows."""
-    return _run(spark, data_dir, recommend_answerer, ANSWER_COLUMNS, ["filtered", "direct"], sink, checkpoint, generator)
+    answerer = partial(recommend_answerer, prompts=generator is not None)
+    return _run(spark, data_dir, answerer, ANSWER_COLUMNS, ["filtered", "direct"], sink, checkpoint, generator)
