@@ -60,3 +60,15 @@ def test_request_latency_against_pandas(spark, data_dir):
             for q, col in [(0.5, "p50_delay_s"), (0.95, "p95_delay_s")]:
                 rank = (d <= row[col]).mean()
                 assert abs(rank - q) <= 0.01 + 1 / len(d)
+
+
+def test_alike_people_are_stored_together(spark):
+    from yojana.plans.recommend import ALIKE_FIELDS, store_alike
+    people = spark.range(0, 3000, 1, 3).selectExpr(
+        "id", "concat('job', id % 7) AS occupation", "nullif(concat('state', id % 5), 'state0') AS state",
+        "'General' AS category", "'female' AS gender", "double(id % 2) AS income")
+    stored = store_alike(people.union(people), "people")
+    assert stored.count() == 6000 and stored.exceptAll(people.union(people)).count() == 0
+    rows = stored.select(*ALIKE_FIELDS).collect()
+    changes = sum(a != b for a, b in zip(rows, rows[1:]))
+    assert changes <= 6 * 70

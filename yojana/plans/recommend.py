@@ -79,6 +79,18 @@ def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str,
     return out
 
 
+# Form fields that decide a person's hits, the most telling first.
+ALIKE_FIELDS = ["occupation", "state", "category", "gender", "income"]
+
+
+def store_alike(people: DataFrame, name: str) -> DataFrame:
+    """Write ``people`` once, with equal form fields next to each other within each task.
+
+    The contexts and prompts made from them then recur from row to row, so that tables of these long texts compress well.
+    """
+    return materialize(people.sortWithinPartitions(*ALIKE_FIELDS), name)
+
+
 def keyword_match(h: Column, keywords: Column) -> Column:
     """Some keyword is a substring of the hit's lower-cased eligibility or category."""
     return F.exists(keywords, lambda w: (F.instr(h["elig_lc"], w) > 0) | (F.instr(h["cat_lc"], w) > 0))
@@ -315,7 +327,7 @@ def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filt
     """
     reqs = answerable_requests(requests, modes)
     if staged:
-        reqs = materialize(reqs, "answerable-requests")
+        reqs = store_alike(reqs, "answerable-requests")
     people = with_queries(reqs)
     presets = {}
     if "filtered" in modes:
@@ -407,7 +419,8 @@ def recommend_filtered_job(spark: SparkSession, data_dir: str, generator=None,
     Writes the prompts keyed by profile_id and prompt hash; sends them to ``generator`` only when
     one is supplied (each prompt once, see ``generate_once``). Returns the stored recommendations.
     """
-    recs = recommend_filtered(filtered_profiles_job(spark, data_dir))
+    index, encoder = _index(spark, data_dir)
+    recs = recommend_filtered(filtered_profiles(store_alike(read_table(spark, data_dir, "profiles"), "profiles"), index, encoder))
     prompts_target = prompts_target or scratch_path(spark, "filtered-prompts")
     save_table(recs.select("profile_id", prompt_hash().alias("prompt_hash"), "prompt"), prompts_target)
     if generator is not None:
@@ -445,7 +458,8 @@ def render_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt the service would send: profiles in the filtered template, requests in their
     own preset's template, and direct requests also in the short template."""
     index, encoder = _index(spark, data_dir)
-    profiles = recommend_filtered(filtered_profiles(read_table(spark, data_dir, "profiles"), index, encoder)).select(
+    people = store_alike(read_table(spark, data_dir, "profiles"), "profiles")
+    profiles = recommend_filtered(filtered_profiles(people, index, encoder)).select(
         F.lit("profile").alias("source"), F.col("profile_id").alias("id"), F.lit("filtered").alias("template"),
         "context", "prompt")
     # The search behind the answers is stored once inside answer_requests; both uses below only
