@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 
@@ -109,3 +110,16 @@ def test_unreached_citizens(spark, case):
                 want[i][0] += 1
                 want[i][latest.get((person.profile_id, i), 1)] += 1
     assert {r[0]: list(r[1:]) for r in Q.unreached_citizens_job(spark, folder).collect()} == want
+
+
+def test_people_are_compared_with_limits_not_with_schemes():
+    n = 3000
+    rows = pa.table({"scheme_id": np.arange(n)[::-1], "women_only": np.zeros(n, bool), "min_age": pa.array([18, None, 18] * (n // 3), pa.int32()),
+                     "max_age": pa.nulls(n, pa.int32()), "max_income": pa.array([5e4, None, None] * (n // 3)), "paise": np.full(n, 3 * Q._HALF + 7),
+                     **{c: pa.array([[]] * n, pa.list_(pa.string())) for c in Q._LISTS}})
+    piece = Q.SchemeConditions(rows)
+    people = pd.DataFrame({"own_age": [10, 30, 30], "own_income": [0.0, 9e4, np.nan]} | dict.fromkeys(Q._OWN[:4], "x") | {"own_woman": False})
+    (at, places, _, met), = piece.met(people)
+    assert met.shape == (3, 3) and len(places) == n
+    assert (met @ piece.totals(places)).tolist() == [[k, 3 * k, 7 * k] for k in np.array([n // 3, 2 * n // 3, 2 * n // 3])[at]]
+    assert len(piece.leading(places, 8)) == 24

@@ -2,7 +2,8 @@
 
 Every profile stands against every scheme, so pairs never leave a task: pieces of the scheme table, of bounded
 size, are broadcast one after another, and each batch of profiles is compared with a piece as arrays. Profiles
-with equal fields and search text share the comparison of lists and the ranking by score.
+with equal fields and search text meet in one task and share the comparison of lists and the ranking by score.
+Schemes with equal limits on age and income are met by the same of these profiles, so each is compared with limits, not with schemes.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from yojana.operators.catalog import clean_catalog
 from yojana.operators.conditions import (folded, meets_conditions, person_fields, state_names,
                                          written_conditions)
 from yojana.operators.joins import join_small
-from yojana.operators.knn import block_top_k
+from yojana.operators.knn import cosine_scores
 from yojana.plans.decisions import latest_decisions
-from yojana.sources.tables import materialize, read_table, spread
+from yojana.sources.tables import materialize, read_table
 
 BEST_SCHEMES = 8
 #: Schemes broadcast at a time, under 1 kB each.
 SCHEMES_PER_PIECE = 100_000
 _LISTS = ["occupations", "states", "categories"]
-_OWN = ["own_occupation", "own_state", "own_category", "own_woman", "query_text"]
+_OWN = ["query_text", "own_occupation", "own_state", "own_category", "own_woman"]
+# People and limits compared at once.
+_PAIRS_AT_ONCE = 1 << 22
 # Amounts are summed as two whole numbers below this, which stay exact as doubles.
 _HALF = 1_000_000_000
 
@@ -49,6 +52,11 @@ class SchemeConditions:
         self.min_age, self.max_age, self.max_income = [
             rows[c].cast(pa.float64()).fill_null(default).to_numpy()
             for c, default in (("min_age", -np.inf), ("max_age", np.inf), ("max_income", np.nan))]
+        unlimited = np.isnan(self.max_income)
+        each = np.stack([self.min_age, self.max_age, np.where(unlimited, 0, self.max_income), unlimited], axis=1)
+        _, self.limits, limit_of = np.unique(each, axis=0, return_index=True, return_inverse=True)
+        self.limit_of = limit_of.reshape(-1).astype(np.min_scalar_type(len(self.limits)))
+        self.last_ranked: tuple = (None, None)
         paise = rows["paise"].fill_null(0).to_numpy()
         self.amounts = np.stack([paise // _HALF, paise % _HALF], axis=1).astype(np.float64)
         self.open, self.listing = [], []
@@ -63,31 +71,46 @@ class SchemeConditions:
 
     def ranked(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Places of all schemes, best score for the text first and equal scores by scheme id, and their negated scores."""
-        if self.encoder is None:
-            return np.arange(len(self.ids)), np.zeros(len(self.ids), np.int64)
-        query = np.asarray(self.encoder.encode(pd.Series([text])), np.float64)
-        scores, ids = block_top_k(np.zeros(1, np.int64), query, self.ids, self.vectors, len(self.ids))
-        return np.searchsorted(self.ids, ids[0]), -scores[0]
+        if self.last_ranked[0] != text:
+            worse = np.zeros(len(self.ids), np.int64)
+            if self.encoder is not None and len(self.ids):
+                query = np.asarray(self.encoder.encode(pd.Series([text])), np.float64)
+                worse = -np.rint(cosine_scores(query, self.vectors)[0] * 1_000_000).astype(np.int64)
+            order = np.argsort(worse, kind="stable")
+            self.last_ranked = text, (order, worse[order])
+        return self.last_ranked[1]
 
     def met(self, people: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For people of equal fields: their rows, the schemes whose lists admit them in rank order, the schemes'
-        negated scores, and a truth table of who meets which."""
-        orders: dict[str, tuple] = {}
-        for (*own, woman, text), at in people.groupby(_OWN, dropna=False).indices.items():
+        negated scores, and a truth table of who keeps which of ``limits``."""
+        ages, incomes = people["own_age"].to_numpy(), people["own_income"].to_numpy()
+        low, high, most = self.min_age[self.limits], self.max_age[self.limits], self.max_income[self.limits]
+        at_once = max(1, _PAIRS_AT_ONCE // max(1, len(self.limits)))
+        for (text, *own, woman), rows in people.groupby(_OWN, dropna=False).indices.items():
             fits = ~self.women_only | woman
             for value, free, listing in zip(own, self.open, self.listing):
                 allowed = free.copy()
                 allowed[listing.get(value, [])] = True
-                fits = fits & allowed
-            if text not in orders:
-                orders[text] = self.ranked(text)
-            places, worse = orders[text]
+                fits &= allowed
+            places, worse = self.ranked(text)
             listed = fits[places]
-            places = places[listed]
-            age, income = [people[c].to_numpy()[at][:, None] for c in ("own_age", "own_income")]
-            limit = self.max_income[places]
-            yield at, places, worse[listed], ((age >= self.min_age[places]) & (age <= self.max_age[places])
-                                              & (np.isnan(limit) | (income <= limit)))
+            places, worse = places[listed], worse[listed]
+            for start in range(0, len(rows), at_once):
+                at = rows[start:start + at_once]
+                age, income = ages[at][:, None], incomes[at][:, None]
+                yield at, places, worse, (age >= low) & (age <= high) & (np.isnan(most) | (income <= most))
+
+    def totals(self, places: np.ndarray) -> np.ndarray:
+        """Per limit, how many of the schemes have it, and both parts of their amounts in total."""
+        limit, amounts = self.limit_of[places], self.amounts[places]
+        return np.stack([np.bincount(limit, w, len(self.limits)) for w in (np.ones(len(places)), *amounts.T)], axis=1)
+
+    def leading(self, places: np.ndarray, n: int) -> np.ndarray:
+        """Where the first ``n`` schemes of each limit stand in ``places``, ascending. No other can be among a person's first ``n``."""
+        limit = self.limit_of[places]
+        order = np.argsort(limit, kind="stable")
+        sizes = np.bincount(limit, minlength=len(self.limits))
+        return np.sort(order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < n])
 
 
 def scheme_conditions(schemes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -97,9 +120,10 @@ def scheme_conditions(schemes: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _people(profiles: DataFrame, text) -> DataFrame:
-    """Profiles as conditions read them; people with equal fields follow one another within each partition."""
-    own = spread(profiles).select("profile_id", *person_fields(), text.alias("query_text"))
-    return own.sortWithinPartitions("query_text", *_OWN[:4])
+    """Profiles as conditions read them; people with equal fields follow one another, in as few tasks as balance allows."""
+    own = profiles.select("profile_id", *person_fields(), text.alias("query_text"))
+    tasks = max(2 * profiles.sparkSession.sparkContext.defaultParallelism, profiles.rdd.getNumPartitions())
+    return own.repartitionByRange(tasks, *_OWN, "profile_id").sortWithinPartitions(*_OWN)
 
 
 def _pieces(schemes: DataFrame, encoder, per_piece: int) -> Iterator:
@@ -132,16 +156,23 @@ def qualifying_schemes(profiles: DataFrame, schemes: DataFrame, centres: DataFra
         def choose(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             piece = cloudpickle.loads(shared.value)
             for batch in batches:
-                rows = []
+                rows, sums, sizes, worst, ids = [], [], [], [], []
                 for at, places, worse, met in piece.met(batch.to_pandas()):
-                    sums = (met @ piece.amounts[places]).astype(np.int64)
-                    for row, own, total in zip(at, met, sums):
-                        first = np.flatnonzero(own)[:best]
-                        rows.append((row, own.sum(), *total, [{"worse": w, "id": i} for w, i in zip(worse[first], piece.ids[places[first]])]))
-                ids = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))
-                counts = [pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2, 3)]
-                hits = pa.array([r[4] for r in rows], pa.list_(pa.struct([("worse", pa.int64()), ("id", pa.int64())])))
-                yield pa.RecordBatch.from_arrays([ids, *counts, hits], names=["profile_id", "n", "high", "low", "best"])
+                    first = piece.leading(places, best)
+                    own = met[:, piece.limit_of[places[first]]]
+                    person, hit = np.nonzero(own & (np.cumsum(own, axis=1) <= best))
+                    rows.append(at)
+                    sums.append((met @ piece.totals(places)).astype(np.int64))
+                    sizes.append(np.bincount(person, minlength=len(at)))
+                    worst.append(worse[first[hit]])
+                    ids.append(piece.ids[places[first[hit]]])
+                if not rows:
+                    continue
+                hits = pa.StructArray.from_arrays([pa.array(np.concatenate(worst)), pa.array(np.concatenate(ids))], names=["worse", "id"])
+                ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.concatenate(rows))), *[pa.array(c) for c in np.concatenate(sums).T.copy()],
+                     pa.ListArray.from_arrays(pa.array(ends), hits)], names=["profile_id", "n", "high", "low", "best"])
 
         own = people.mapInArrow(choose, "profile_id long, n long, high long, low long, best array<struct<worse: long, id: long>>")
         found = own if found is None else found.unionByName(own)
@@ -164,7 +195,7 @@ def unreached_citizens(schemes: DataFrame, profiles: DataFrame, decisions: DataF
             n = np.zeros(len(piece.ids), np.int64)
             for batch in batches:
                 for _, places, _, met in piece.met(batch.to_pandas()):
-                    n[places] += met.sum(axis=0)
+                    n[places] += met.sum(axis=0)[piece.limit_of[places]]
             yield pa.RecordBatch.from_arrays([pa.array(piece.ids[n > 0], pa.int64()), pa.array(n[n > 0])], names=["scheme_id", "n"])
 
         own = people.mapInArrow(count, "scheme_id long, n long")
