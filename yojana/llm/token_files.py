@@ -43,19 +43,13 @@ def _widths(ids: np.ndarray) -> np.ndarray:
 def _room(widths: np.ndarray) -> np.ndarray:
     """For every position, the selector that packs most ids from there on."""
     n = len(widths)
-    padded = np.concatenate([widths, np.zeros(64, np.uint8)])
-    widest = {1: padded}
-
-    def over(count: int) -> np.ndarray:
-        if count not in widest:
-            half = 1 << (count.bit_length() - 1)
-            half = half // 2 if half == count else half
-            a, b = over(half), over(count - half)
-            widest[count] = np.maximum(a, np.concatenate([b[half:], np.zeros(half, np.uint8)]))
-        return widest[count]
+    widest, reach = np.concatenate([widths, np.zeros(64, np.uint8)]), 1  # of so many ids from each position on
     best = np.full(n, ESCAPE, np.uint8)
     for selector in range(len(COUNTS) - 1, -1, -1):
-        np.copyto(best, np.uint8(selector), where=over(int(COUNTS[selector]))[:n] <= BITS[selector])
+        further = int(COUNTS[selector]) - reach  # no count is over twice the one before
+        widest = np.maximum(widest, np.concatenate([widest[further:], np.zeros(further, np.uint8)]))
+        reach += further
+        np.copyto(best, np.uint8(selector), where=widest[:n] <= BITS[selector])
     return best
 
 

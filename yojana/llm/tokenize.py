@@ -8,6 +8,7 @@ the scripts whose classes are checked here, and vocabularies of other kinds, go
 from __future__ import annotations
 
 import itertools
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -39,6 +40,8 @@ class Pieces:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
+        # Spark keeps all cores busy with tasks; threads in each worker would only add their own buffers.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         cut = self.library.pre_tokenizer
