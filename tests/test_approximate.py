@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, to_frame
+from conftest import assert_same_rows, data_root, to_frame
+from yojana.operators.ann import ivf_top_k
+from yojana.operators.knn import top_k_hits
 from yojana.plans import search as S
+from yojana.sources.tables import materialize
 
 MIN_RECALL = 0.9
 
@@ -57,3 +61,16 @@ def test_approximate_search_requests(spark, data_dir):
     n = to_frame(approx.groupBy("request_id").count())
     assert (n["count"] == 10).all()
     assert approx.select("request_id").distinct().count() == exact.select("request_id").distinct().count()
+
+
+def test_queries_in_pieces_that_probe_every_cluster_find_what_exact_search_finds(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.round(rng.normal(size=(300, 6)), 3)
+    vectors[:40] = vectors[0]  # a group of copies
+    vectors[40:43] = 0.0
+    table = materialize(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "scheme_id long, embedding array<double>"), "vectors")
+    index = table.select(F.col("scheme_id").alias("neighbor_id"), "embedding")
+    keys = {"query_key": "scheme_id", "index_key": "neighbor_id", "exclude_same": True}
+    exact = top_k_hits(table, index, 4, **keys)
+    for limit in (10_000, 10_000_000):
+        assert_same_rows(ivf_top_k(table, index, 4, n_lists=9, n_probe=9, max_broadcast_bytes=limit, **keys), exact)

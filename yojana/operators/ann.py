@@ -6,9 +6,9 @@ the rows of those clusters only. Work per query drops from the whole index to ab
 ``n_probe / n_lists`` of it.
 
 Scores are always exact (the same kernel as the exact search), so an approximate answer can only
-miss a neighbour, never misreport one. Skew is bounded the same way as in the exact blocked plan:
-a large cluster is split into index sub-blocks and a popular cluster's queries into query
-sub-blocks, so no task holds more than a block of either side.
+miss a neighbour, never misreport one. The index is stored in the order of its clusters, large ones in
+several parts, and stays in place; queries are broadcast, in pieces if they are many. So what is moved
+grows with the queries and the index, not with the number of clusters that each query probes.
 
 Two cases are answered exactly instead: all-zero index vectors score 0 against every query, so
 only the k smallest ids among them can ever matter and they are added to every query's
@@ -28,35 +28,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yojana.functions.vectors import squared_norm
-from yojana.operators.knn import DEFAULT_BLOCK_ROWS, cogroup_candidates, merge_candidates, top_k_hits
+from yojana.operators.knn import (
+    DEFAULT_MAX_BROADCAST_BYTES,
+    block_top_k,
+    broadcast_bytes,
+    merge_candidates,
+    query_arrays,
+    task_candidates,
+    top_k_hits,
+    vector_matrix,
+)
 from yojana.sources.tables import materialize
 
 DEFAULT_PROBE_FRACTION = 0.25
-
-
-def _probe_udf(centers: np.ndarray, n_probe: int):
-    shared = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-
-    @F.pandas_udf("array<int>")
-    def probes(vecs: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype=object)
-        Q = np.stack(vecs.to_numpy()).astype(np.float64)
-        sims = Q @ shared.T
-        top = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
-        return pd.Series(list(top.astype(np.int32)))
-
-    return probes
+_QUERIES_AT_ONCE = 1024
+
+
+def _reach_udf(centers: np.ndarray, n_probe: int):
+    """The closeness of each query to the last of the ``n_probe`` centres nearest to it."""
+    @F.pandas_udf("double")
+    def reach(vecs: pd.Series) -> pd.Series:
+        out = np.zeros(len(vecs))
+        for s in range(0, len(vecs), _QUERIES_AT_ONCE):
+            near = np.stack(vecs.iloc[s:s + _QUERIES_AT_ONCE].to_numpy()).astype(np.float64) @ centers.T
+            out[s:s + len(near)] = np.partition(near, len(centers) - n_probe, axis=1)[:, len(centers) - n_probe]
+        return pd.Series(out)
+
+    return reach
+
+
+def _probed_candidates(queries: DataFrame, cells: DataFrame, centers: np.ndarray, n_probe: int, k: int, index_key: str,
+                       exclude_same: bool) -> DataFrame:
+    """Score ``queries`` (``qk, vec``) against the rows of ``cells`` (``list, ik, vec``) in the clusters that each probes."""
+    found = queries.select("qk", "vec", _reach_udf(centers, n_probe)("vec").alias("reach")).toArrow()
+    q_ids, Q, qn = query_arrays(found, queries.schema["qk"].dataType)
+    # A hair lower, as sums may be rounded differently there and here.
+    reach = found.column(2).to_numpy() - 1e-12 * qn
+    shared = queries.sparkSession.sparkContext.broadcast((q_ids, Q, qn, reach, centers))
+
+    def score(queries, batch, best):
+        q_ids, Q, qn, reach, centers = queries
+        lists, ids, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.int64), vector_matrix(batch.column(2))
+        for cell in np.unique(lists):
+            near = np.flatnonzero(Q @ centers[cell] >= reach)
+            # Queries without k hits yet come first, so that few tiles are scored in full for them.
+            near = near[np.argsort(best[0][near, -1] > best[0].min(), kind="stable")]
+            own = lists == cell
+            best[0][near], best[1][near] = block_top_k(q_ids[near], Q[near], ids[own], vectors[own], k, exclude_same, qn[near],
+                                                       (best[0][near], best[1][near]))
+        return best
+
+    return task_candidates(cells.select("list", "ik", "vec"), score, k, index_key, queries.schema["qk"].dataType, shared)
 
 
 def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str = "query_id",
               index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
               exclude_same: bool = False, n_lists: int | None = None, n_probe: int | None = None,
-              probe_fraction: float = DEFAULT_PROBE_FRACTION, block_rows: int = DEFAULT_BLOCK_ROWS,
-              seed: int = 7, max_iter: int = 10) -> DataFrame:
+              probe_fraction: float = DEFAULT_PROBE_FRACTION,
+              max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, seed: int = 7, max_iter: int = 10) -> DataFrame:
     """Approximate ``top_k_hits``: same output shape, exact scores, possibly missing neighbours.
 
-    ``n_lists`` defaults to sqrt(index rows) and ``n_probe`` to ``probe_fraction`` of the lists.
+    ``n_lists`` defaults to sqrt(index rows) and ``n_probe`` to ``probe_fraction`` of the lists. Queries
+    beyond ``max_broadcast_bytes`` visit the index in pieces of that size.
     Inputs must hold valid vectors only; index rows are read several times, so pass a stored table.
     """
     if k < 0:
@@ -84,41 +117,34 @@ def ivf_top_k(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     model = KMeans(k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="list").fit(nonzero_idx.select(array_to_vector("vec").alias("features")))
     centers = np.array(model.clusterCenters())
+    n_probe = min(n_probe, len(centers))
+    centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
     assigned = (model.transform(nonzero_idx.withColumn("features", array_to_vector("vec")))
                 .select(F.col("list").cast("int").alias("list"), "ik", "vec", "row_id"))
+    # Ranges of cluster and row, so that a large cluster is dealt to several tasks.
+    parts = index.sparkSession.sparkContext.defaultParallelism
+    cells = materialize(assigned.repartitionByRange(parts, "list", "row_id").sortWithinPartitions("list"), "ivf-cells")
 
     q_all = queries.select(F.col(query_key).alias("qk"), F.col(query_vec).cast("array<double>").alias("vec"))
     q_nonzero = q_all.where(squared_norm("vec") > 0)
-    probed = (q_nonzero.withColumn("list", F.explode(_probe_udf(centers, n_probe)("vec"))))
-
-    # Sub-block counts per cluster, from two small aggregates (one row per cluster).
-    sizes = assigned.groupBy("list").agg(F.count(F.lit(1)).alias("n_rows"))
-    demand = probed.groupBy("list").agg(F.count(F.lit(1)).alias("n_q"))
-    blocks = (sizes.join(demand, "list", "inner")
-              .select("list",
-                      F.greatest(F.lit(1), F.ceil(F.col("n_rows") / block_rows)).cast("int").alias("n_isub"),
-                      F.greatest(F.lit(1), F.ceil(F.col("n_q") / block_rows)).cast("int").alias("n_qsub")))
-    # ``blocks`` has one row per cluster, so at most n_lists rows: a bounded broadcast.
-    q_side = (probed.join(F.broadcast(blocks), "list", "inner")
-              .withColumn("qsub", F.pmod(F.xxhash64("qk"), F.col("n_qsub")).cast("int"))
-              .withColumn("isub", F.explode(F.sequence(F.lit(0), F.col("n_isub") - 1))))
-    c_side = (assigned.join(F.broadcast(blocks), "list", "inner")
-              .withColumn("isub", F.pmod(F.xxhash64("row_id"), F.col("n_isub")).cast("int"))
-              .withColumn("qsub", F.explode(F.sequence(F.lit(0), F.col("n_qsub") - 1))))
-    query_type = queries.schema[query_key].dataType
-    cand = cogroup_candidates(q_side, c_side, ["list", "qsub", "isub"], k, index_key, exclude_same, query_type)
 
     # All-zero index rows score exactly 0 for every query: only the k smallest ids can matter.
     zero_ids = [r["ik"] for r in zero_idx.select("ik").orderBy("ik").limit(k + 1).collect()]
-    if zero_ids:
-        zeros = (q_nonzero.select("qk")
-                 .withColumn(index_key, F.explode(F.array(*[F.lit(int(z)) for z in zero_ids])))
-                 .withColumn("skey", F.lit(0).cast("long")))
-        if exclude_same:
-            zeros = zeros.where(F.col("qk") != F.col(index_key))
-        cand = cand.unionByName(zeros)
-    # Written once: both the check below and the answer read the stored candidates.
-    approx = materialize(merge_candidates(cand, k, query_key, index_key), "ivf-hits")
+    n_pieces = math.ceil(1.2 * broadcast_bytes(queries, query_key, n_queries, centers.shape[1]) / max_broadcast_bytes)
+    approx = None
+    for i in range(n_pieces):
+        asked = q_nonzero.where(F.pmod(F.xxhash64("qk"), F.lit(n_pieces)) == i)
+        cand = _probed_candidates(asked, cells, centers, n_probe, k, index_key, exclude_same)
+        if zero_ids:
+            zeros = (asked.select("qk")
+                     .withColumn(index_key, F.explode(F.array(*[F.lit(int(z)) for z in zero_ids])))
+                     .withColumn("skey", F.lit(0).cast("long")))
+            if exclude_same:
+                zeros = zeros.where(F.col("qk") != F.col(index_key))
+            cand = cand.unionByName(zeros)
+        # Written once: both the check below and the answer read the stored hits.
+        found = materialize(merge_candidates(cand, k, query_key, index_key), "ivf-hits")
+        approx = found if approx is None else approx.unionByName(found)
 
     # Exact answers where the probe cannot be trusted: zero queries and queries short of k hits.
     needed = min(k, n_index - (1 if exclude_same else 0))

@@ -20,6 +20,7 @@ index key ascending, both in the tasks and in the final merge, so partial and fi
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -42,6 +43,7 @@ MAX_PAIRS_PER_TASK = 2_000_000_000
 # Pairs are screened in tiles of this size, which bounds a task's memory whatever the sizes of both sides.
 _TILE_ROWS, _TILE_COLUMNS = 512, 2048
 _PAIRS_AT_ONCE = 1 << 15
+_EMITTED_QUERIES = 1 << 14
 
 
 def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
@@ -53,9 +55,6 @@ def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
     return max(1_000, block_bytes // (8 * max(dim, 1)))
 
 
-DEFAULT_BLOCK_ROWS = default_block_rows(64)
-
-
 def round_keys(r: np.ndarray) -> np.ndarray:
     """Scores rounded half away from zero to 6 places, as integers in millionths.
 
@@ -192,7 +191,7 @@ def merge_top_k(keys_a, ids_a, keys_b, ids_b, k: int):
     return np.take_along_axis(keys, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def _matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def vector_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     n = len(values)
@@ -221,33 +220,50 @@ def _vector_dim(df: DataFrame, col: str) -> int | None:
     return int(meta["dim"]) if "dim" in meta else None
 
 
-def _broadcast_candidates(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str,
-                          query_vec: str, index_vec: str, exclude_same: bool) -> DataFrame:
-    spark = queries.sparkSession
-    qt = queries.select(query_key, query_vec).toArrow()
-    q_ids = np.asarray(qt.column(0).to_pylist(), dtype=object if isinstance(
-        queries.schema[query_key].dataType, T.StringType) else np.int64)
-    Q = _matrix(qt.column(1))
-    shared = spark.sparkContext.broadcast((q_ids, Q, _norms(Q) if len(Q) else np.zeros(0)))
-    schema = _candidate_schema(queries.schema[query_key].dataType, index_key)
+def query_arrays(found: pa.Table, query_type: T.DataType) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, vectors and lengths of collected queries, whose first two columns are key and vector."""
+    vectors = vector_matrix(found.column(1))
+    keys = np.asarray(found.column(0).to_pylist(), dtype=object if isinstance(query_type, T.StringType) else np.int64)
+    return keys, vectors, _norms(vectors) if len(vectors) else np.zeros(0)
+
+
+def task_candidates(index: DataFrame, score: Callable, k: int, index_key: str, query_type: T.DataType, shared) -> DataFrame:
+    """Every task's best ``k`` rows of ``index`` for each broadcast query.
+
+    ``score(queries, batch, best)`` merges an Arrow batch of ``index`` into the best so far; ``shared`` is the
+    broadcast of the queries, their keys first.
+    """
+    kind = pa.string() if isinstance(query_type, T.StringType) else pa.int64()
 
     def score_partition(batches):
-        q_ids, Q, qn = shared.value
+        queries = shared.value
+        q_ids = queries[0]
         best = np.full((len(q_ids), k), _SENTINEL, dtype=np.int64), np.zeros((len(q_ids), k), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows == 0 or len(q_ids) == 0:
-                continue
-            c_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            C = _matrix(batch.column(1))
-            best = block_top_k(q_ids, Q, c_ids, C, k, exclude_same, qn, best)
-        qk, ik, sk = _emit(q_ids, *best)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(qk.tolist(), type=pa.string() if q_ids.dtype == object else pa.int64()),
-             pa.array(ik, type=pa.int64()), pa.array(sk, type=pa.int64())],
-            schema=pa.schema([("qk", pa.string() if q_ids.dtype == object else pa.int64(), False),
-                              (index_key, pa.int64(), False), ("skey", pa.int64(), False)]))
+            if batch.num_rows and len(q_ids):
+                best = score(queries, batch, best)
+        # Queries leave the task some at a time, so that their keys take no room k times over.
+        for s in range(0, len(q_ids), _EMITTED_QUERIES):
+            part = slice(s, s + _EMITTED_QUERIES)
+            qk, ik, sk = _emit(q_ids[part], best[0][part], best[1][part])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(qk.tolist(), type=kind), pa.array(ik, type=pa.int64()), pa.array(sk, type=pa.int64())],
+                schema=pa.schema([("qk", kind, False), (index_key, pa.int64(), False), ("skey", pa.int64(), False)]))
 
-    return index.select(index_key, index_vec).mapInArrow(score_partition, schema)
+    return index.mapInArrow(score_partition, _candidate_schema(query_type, index_key))
+
+
+def _broadcast_candidates(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str,
+                          query_vec: str, index_vec: str, exclude_same: bool) -> DataFrame:
+    query_type = queries.schema[query_key].dataType
+    shared = queries.sparkSession.sparkContext.broadcast(query_arrays(queries.select(query_key, query_vec).toArrow(), query_type))
+
+    def score(queries, batch, best):
+        q_ids, Q, qn = queries
+        c_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        return block_top_k(q_ids, Q, c_ids, vector_matrix(batch.column(1)), k, exclude_same, qn, best)
+
+    return task_candidates(index.select(index_key, index_vec), score, k, index_key, query_type, shared)
 
 
 def cogroup_candidates(q: DataFrame, c: DataFrame, group_cols: list[str], k: int, index_key: str,
@@ -318,6 +334,14 @@ def _split_for_pairs(index: DataFrame, n_queries: int, n_index: int | None = Non
     return index.repartition(needed)
 
 
+def broadcast_bytes(queries: DataFrame, query_key: str, n_queries: int, dim: int) -> int:
+    """About how much a broadcast of the whole query set takes."""
+    texts = 0
+    if isinstance(queries.schema[query_key].dataType, T.StringType):
+        texts = queries.agg(F.sum(F.octet_length(query_key).cast("long"))).first()[0] or 0
+    return n_queries * (dim * 8 + 64) + texts
+
+
 def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str = "query_id",
                index_key: str = "scheme_id", query_vec: str = "embedding", index_vec: str = "embedding",
                exclude_same: bool = False, strategy: str = "auto",
@@ -345,9 +369,7 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     n_queries = queries.count() if n_queries is None else n_queries
     dim = _vector_dim(queries, query_vec) or _vector_dim(index, index_vec) or 64
     block_rows = block_rows or default_block_rows(dim)
-    query_bytes = n_queries * (dim * 8 + 64)
-    if isinstance(queries.schema[query_key].dataType, T.StringType):
-        query_bytes += queries.agg(F.sum(F.octet_length(query_key).cast("long"))).first()[0] or 0
+    query_bytes = broadcast_bytes(queries, query_key, n_queries, dim)
     if strategy == "auto":
         strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "pieces"
     if strategy == "pieces":
@@ -449,7 +471,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
     if strategy == "broadcast":
         t = vectors.select(key, vec).toArrow()
         all_ids = t.column(0).to_numpy().astype(np.int64)
-        shared = spark.sparkContext.broadcast((all_ids, _matrix(t.column(1))))
+        shared = spark.sparkContext.broadcast((all_ids, vector_matrix(t.column(1))))
 
         def score_partition(batches):
             ids_all, M = shared.value
@@ -457,7 +479,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, key: str = "scheme_id
                 if batch.num_rows == 0:
                     continue
                 a_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                A = _matrix(batch.column(1))
+                A = vector_matrix(batch.column(1))
                 x, y, s = _block_pairs(a_ids, A, ids_all, M, threshold_key, same_block=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y), pa.array(s)], names=[ka, kb, "skey"])
 
