@@ -150,3 +150,11 @@ def test_broadcast_plan_splits_index_for_large_query_sets(spark, monkeypatch):
     index = spark.range(10_000).selectExpr("id AS scheme_id", "array(CAST(id AS DOUBLE), 1.0D) AS embedding").coalesce(1)
     assert K._split_for_pairs(index, 5).rdd.getNumPartitions() == 5
     assert K._split_for_pairs(index, 1).rdd.getNumPartitions() == 1
+
+
+def test_more_pairs_than_cores_can_share_make_no_more_tasks(spark, monkeypatch):
+    """Each task returns its best hits of every query, so their number must not grow with the square of the tables."""
+    import yojana.operators.knn as K
+    monkeypatch.setattr(K, "MAX_PAIRS_PER_TASK", 10_000)
+    index = spark.range(40_000).selectExpr("id AS scheme_id", "array(CAST(id AS DOUBLE), 1.0D) AS embedding").coalesce(1)
+    assert K._split_for_pairs(index, 40_000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -38,7 +38,7 @@ _QUANTUM = Decimal("0.000001")
 
 DEFAULT_BLOCK_BYTES = 64 << 20
 DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
-# Query x index pairs one task scores in the broadcast plan before the index is split further.
+# Query x index pairs one task scores in the broadcast plan before the index is split further, up to one part per core.
 MAX_PAIRS_PER_TASK = 2_000_000_000
 # Pairs are screened in tiles of this size, which bounds a task's memory whatever the sizes of both sides.
 _TILE_ROWS, _TILE_COLUMNS = 512, 2048
@@ -308,10 +308,12 @@ def _blocked_candidates(queries: DataFrame, index: DataFrame, k: int, query_key:
 
 
 def _pieced_hits(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str, query_vec: str,
-                 index_vec: str, exclude_same: bool, n_queries: int, n_pieces: int, n_index: int | None) -> DataFrame:
+                 index_vec: str, exclude_same: bool, n_pieces: int) -> DataFrame:
     """Exact search for more queries than one broadcast holds: the index stays in place, and pieces of the
     query set visit it one after another. Each piece's hits are written before the next one is broadcast."""
-    index = _split_for_pairs(index, math.ceil(n_queries / n_pieces), n_index)
+    # Stored in even parts, one for each core.
+    parts = queries.sparkSession.sparkContext.defaultParallelism
+    index = materialize(index.select(index_key, index_vec).repartition(parts), "pieced-index")
     piece = F.pmod(F.xxhash64(query_key), F.lit(n_pieces))
     hits = None
     for i in range(n_pieces):
@@ -322,13 +324,15 @@ def _pieced_hits(queries: DataFrame, index: DataFrame, k: int, query_key: str, i
 
 
 def _split_for_pairs(index: DataFrame, n_queries: int, n_index: int | None = None) -> DataFrame:
-    """Split the index so that no task scores much more than ``MAX_PAIRS_PER_TASK`` pairs.
+    """Split the index so that tasks score about ``MAX_PAIRS_PER_TASK`` pairs, or more once every core has one.
 
     Each index partition is scored against every broadcast query, so a large query set against an
-    index stored in few large splits would make few, very long tasks.
+    index stored in few large splits would make few, very long tasks. But each task also returns its best
+    hits of every query: with more tasks than cores these would grow with the square of the tables.
     """
     rows_per_task = max(1_000, MAX_PAIRS_PER_TASK // max(n_queries, 1))
-    needed = math.ceil((index.count() if n_index is None else n_index) / rows_per_task)
+    needed = min(math.ceil((index.count() if n_index is None else n_index) / rows_per_task),
+                 index.sparkSession.sparkContext.defaultParallelism)
     if index.rdd.getNumPartitions() >= needed:
         return index
     return index.repartition(needed)
@@ -373,8 +377,8 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     if strategy == "auto":
         strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "pieces"
     if strategy == "pieces":
-        return _pieced_hits(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same, n_queries,
-                            math.ceil(1.2 * query_bytes / max_broadcast_bytes), n_index)
+        return _pieced_hits(queries, index, k, query_key, index_key, query_vec, index_vec, exclude_same,
+                            math.ceil(1.2 * query_bytes / max_broadcast_bytes))
     if strategy == "broadcast":
         if query_bytes > max_broadcast_bytes:
             raise ValueError(f"{n_queries} queries exceed the broadcast bound of {max_broadcast_bytes} bytes")
