@@ -83,6 +83,17 @@ def test_survivors_at_2_5_9_renumbered(spark):
                                                                             (9, 3, "score")]
 
 
+def test_plain_hits_pass_the_gate_like_annotated_ones(spark):
+    cases = [[c[:3] for c in GATE_CASES], [(0.9, None, None)] * 10, [(0.5, "farmer", "Health"), (0.1, "farmer", None)] * 6, []]
+    people = [(i, words, [_hit(n, n % 4, *c) for n, c in enumerate(case, 1)])
+              for i, case in enumerate(cases) for words in (["farmer", "pradesh"], [], None)]
+    df = spark.createDataFrame(people, f"id int, keywords array<string>, retrieved array<{HIT_SCHEMA}>")
+    hits, keywords = F.col("retrieved"), F.col("keywords")
+    for row in df.select(R.gate_hits(hits, keywords=keywords).alias("plain"),
+                         R.gate_hits(R.annotate_hits(hits, keywords)).alias("annotated")).collect():
+        assert row["plain"] == row["annotated"]
+
+
 def test_no_survivors_still_gives_a_prompt(spark):
     hits = [_hit(1, 1, 0.1, "Anyone", "Health")]
     df = spark.createDataFrame(

@@ -36,6 +36,14 @@ def test_profiles_join_hits_by_broadcast_without_key_shuffle(spark):
     assert "hashpartitioning(profile_id" not in plan.lower()
 
 
+def test_direct_answers_are_written_once_per_text(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    enc = HashingEncoder(64)
+    index = build_vector_index(read_table(spark, d, "schemes"), enc)
+    plan = _plan(R.recommend_direct(read_table(spark, d, "requests"), index, enc).select("request_id", "context"))
+    assert "| Benefits: " in plan[plan.index("BroadcastExchange"):]
+
+
 def test_catalog_audit_shuffles_no_text(spark):
     plan = _plan(audit_catalog(read_table(spark, os.path.join(data_root(), "sf0.01"), "schemes")))
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

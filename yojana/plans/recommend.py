@@ -10,6 +10,8 @@ expression on that person's row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,12 @@ def hit_payload(index: DataFrame) -> DataFrame:
 
 
 def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str, tuple[str, int]],
-                payload: DataFrame | None = None, **knn_options) -> DataFrame:
+                payload: DataFrame | None = None, finish: dict[str, Callable[[Column], Column]] | None = None,
+                **knn_options) -> DataFrame:
     """Add one hit array per preset. ``presets`` maps an output column to (text column, k).
 
+    ``finish`` may map such a column to a function of its hits. What it returns takes the hits' place and is
+    computed once per search text, not once per person.
     ``payload`` may pass the stored result of ``hit_payload``, for callers that search one index many times.
     """
     text_cols = sorted({t for t, _ in presets.values()})
@@ -73,9 +78,10 @@ def attach_hits(people: DataFrame, index: DataFrame, encoder, presets: dict[str,
     hit_type = hits.schema["hits"].dataType
     out = spread(people)
     for out_col, (t, kk) in presets.items():
-        per_text = hits.select(F.col("query_text").alias(t), F.slice("hits", 1, kk).alias(out_col))
+        finished = (finish or {}).get(out_col, lambda found: found)
+        per_text = hits.select(F.col("query_text").alias(t), finished(F.slice("hits", 1, kk)).alias(out_col))
         out = join_small(out, per_text, t, "left", small_rows=n_texts)
-        out = out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast(hit_type)))
+        out = out.withColumn(out_col, F.coalesce(F.col(out_col), finished(F.array().cast(hit_type))))
     return out
 
 
@@ -93,7 +99,7 @@ def store_alike(people: DataFrame, name: str) -> DataFrame:
 
 def keyword_match(h: Column, keywords: Column) -> Column:
     """Some keyword is a substring of the hit's lower-cased eligibility or category."""
-    return F.exists(keywords, lambda w: (F.instr(h["elig_lc"], w) > 0) | (F.instr(h["cat_lc"], w) > 0))
+    return F.exists(keywords, lambda w: F.contains(h["elig_lc"], w) | F.contains(h["cat_lc"], w))
 
 
 HIT_FIELDS = ["scheme_id", "score", "scheme_name", "category", "level", "eligibility", "benefits", "application",
@@ -108,26 +114,47 @@ def annotate_hits(hits: Column, keywords: Column, threshold: float = SCORE_THRES
         keyword_match(h, keywords).alias("pass_keyword")))
 
 
-def gate_hits(annotated: Column, limit: int = MAX_SCHEMES) -> Column:
+def gate_hits(hits: Column, limit: int = MAX_SCHEMES, keywords: Column | None = None) -> Column:
     """Hits passing on score or keyword, in retrieval order, the first ``limit`` of them, renumbered.
 
     Each kept hit gets ``orig_rank`` (its retrieval position), ``rank`` (1..n) and ``passed_on``.
+    The hits are annotated, or plain with the person's ``keywords`` beside them. Plain hits cost less: keywords
+    are looked for only where the score is not enough, and only kept hits are copied.
     """
-    passing = F.filter(annotated, lambda h: h["pass_score"] | h["pass_keyword"])
+    def on_score(h):
+        return h["pass_score"] if keywords is None else h["score"] > F.lit(SCORE_THRESHOLD)
+
+    def on_keyword(h):
+        return h["pass_keyword"] if keywords is None else keyword_match(h, keywords)
+
+    passing = F.filter(hits, lambda h: on_score(h) | on_keyword(h))
     return F.transform(F.slice(passing, 1, limit), lambda h, i: F.struct(
         (i + 1).cast("int").alias("rank"), h["rank"].alias("orig_rank"), *[h[f].alias(f) for f in HIT_FIELDS],
-        F.when(h["pass_score"], F.lit("score")).otherwise(F.lit("keyword")).alias("passed_on")))
+        F.when(on_score(h), F.lit("score")).otherwise(F.lit("keyword")).alias("passed_on")))
+
+
+def judge_hits(people: DataFrame, judged: Column | None = None) -> DataFrame:
+    """Annotate the hits in ``retrieved`` and add ``final``, the gated ones; both null where ``judged`` is false.
+
+    Each is computed from the plain hits, so that Spark leaves out the one that a query does not read.
+    """
+    hits, keywords = F.col("retrieved"), F.col("keywords")
+    columns = {"retrieved": annotate_hits(hits, keywords), "final": gate_hits(hits, keywords=keywords)}
+    return people.withColumns(columns if judged is None else {name: F.when(judged, c) for name, c in columns.items()})
 
 
 def detailed_context(hits: Column) -> Column:
-    """Numbered blocks with name, topic, level, eligibility, benefits and how to apply; '' if none."""
+    """Numbered blocks with name, topic, level, eligibility, benefits and how to apply; '' if none.
+
+    The texts are quoted as they stand in the hits, where ``hit_payload`` has cut them once per scheme.
+    """
     def block(h):
         return F.concat(
             F.lit("\nScheme "), h["rank"].cast("string"), F.lit(": "), h["scheme_name"],
             F.lit("\nCategory: "), h["category"], F.lit(" | Level: "), h["level"],
-            F.lit("\nEligibility: "), truncate(h["eligibility"], DETAILED_LIMITS["eligibility"]),
-            F.lit("\nBenefits: "), truncate(h["benefits"], DETAILED_LIMITS["benefits"]),
-            F.lit("\nHow to Apply: "), truncate(h["application"], DETAILED_LIMITS["application"]),
+            F.lit("\nEligibility: "), h["eligibility"],
+            F.lit("\nBenefits: "), h["benefits"],
+            F.lit("\nHow to Apply: "), h["application"],
             F.lit("\n---"))
     return F.array_join(F.transform(hits, block), "")
 
@@ -142,6 +169,10 @@ def compact_context(hits: Column) -> Column:
     return F.array_join(F.transform(hits, block), "")
 
 
+def scheme_ids(hits: Column) -> Column:
+    return F.transform(hits, lambda h: h["scheme_id"])
+
+
 def _shown(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("not given"))
 
@@ -259,7 +290,7 @@ def recommend_filtered(filtered: DataFrame, key: str = "profile_id", template: s
     return ctx.select(
         key,
         F.size("final").cast("int").alias("n_schemes"),
-        F.transform("final", lambda h: h["scheme_id"]).alias("scheme_ids"),
+        scheme_ids(F.col("final")).alias("scheme_ids"),
         "context",
         render_prompt(template).alias("prompt"),
     )
@@ -333,24 +364,21 @@ def answer_requests(requests: DataFrame, index: DataFrame, encoder, modes=("filt
     if "filtered" in modes:
         presets["retrieved"] = ("query_filtered", FILTERED_K)
     if "direct" in modes:
-        presets["direct_hits"] = ("query_direct", DIRECT_K)
-    people = attach_hits(people, index, encoder, presets, **knn_options)
+        presets["direct"] = ("query_direct", DIRECT_K)
+    # Everyone with the same text gets the same direct answer.
+    people = attach_hits(people, index, encoder, presets, finish={"direct": lambda hits: F.struct(
+        scheme_ids(hits).alias("scheme_ids"), compact_context(hits).alias("context"))}, **knn_options)
     if "filtered" in modes:
         # Only filtered requests are gated; direct requests skip the keyword scan entirely.
-        filtered = F.col("mode") == "filtered"
-        people = (people.withColumn("retrieved", F.when(filtered, annotate_hits(F.col("retrieved"), F.col("keywords"))))
-                        .withColumn("final", F.when(filtered, gate_hits(F.col("retrieved")))))
-    by_mode = {
-        "filtered": ("final", detailed_context, "filtered"),
-        "direct": ("direct_hits", compact_context, "direct"),
-    }
+        people = judge_hits(people, F.col("mode") == "filtered")
     ids = context = prompt = None
     for mode in modes:
-        hits_col, make_context, template = by_mode[mode]
         this = F.col("mode") == mode
-        m_ids = F.transform(hits_col, lambda h: h["scheme_id"])
-        m_ctx = make_context(F.col(hits_col))
-        m_prompt = render_prompt(template, m_ctx)
+        if mode == "direct":
+            m_ids, m_ctx = F.col("direct")["scheme_ids"], F.col("direct")["context"]
+        else:
+            m_ids, m_ctx = scheme_ids(F.col("final")), detailed_context(F.col("final"))
+        m_prompt = render_prompt(mode, m_ctx)
         ids = F.when(this, m_ids) if ids is None else ids.when(this, m_ids)
         context = F.when(this, m_ctx) if context is None else context.when(this, m_ctx)
         prompt = F.when(this, m_prompt) if prompt is None else prompt.when(this, m_prompt)
