@@ -44,6 +44,16 @@ def test_direct_answers_are_written_once_per_text(spark):
     assert "| Benefits: " in plan[plan.index("BroadcastExchange"):]
 
 
+def test_profiles_whose_annotations_are_not_read_get_none(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    enc = HashingEncoder(64)
+    index = build_vector_index(read_table(spark, d, "schemes"), enc)
+    filtered = R.filtered_profiles(read_table(spark, d, "profiles"), index, enc)
+    # The whole plan, however long its expressions.
+    texts = [f._jdf.queryExecution().optimizedPlan().toJSON() for f in (R.recommend_filtered(filtered), R.filter_outcome_counts(filtered))]
+    assert ["pass_keyword" in t for t in texts] == [False, True]
+
+
 def test_catalog_audit_shuffles_no_text(spark):
     plan = _plan(audit_catalog(read_table(spark, os.path.join(data_root(), "sf0.01"), "schemes")))
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

recommend_filtered: profiles are gated from plain hits

Symptom: The filtered recommendation spent nearly all its CPU time on two stages of expressions per profile, one for the stored prompts and one for the result.
Evidence: Over 0.02 GB (300,000 profiles) these two stages took 40 and 38 of the JVM's CPU seconds. Each copied all 15 hits of every profile with their texts and searched them for every keyword, although the result reads only the hits that are kept.
Fix: The kept hits are computed from the plain ones, looking for keywords only where the score is not enough. The annotated list stays available, and Spark leaves it out of queries that do not read it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1599 -> 854 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 74 -> 41 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 7410 -> 2649 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 261 -> 78 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1528 -> 650 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 69 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -237,9 +237,7 @@ def prompt_hash(prompt: str | Column = "prompt") -> Column:
 def filtered_profiles(profiles: DataFrame, index: DataFrame, encoder, **knn_options) -> DataFrame:
     """Every profile with ``retrieved`` (15 annotated hits) and ``final`` (gated, capped hits)."""
     people = with_queries(profiles)
-    people = attach_hits(people, index, encoder, {"retrieved": ("query_filtered", FILTERED_K)}, **knn_options)
-    return (people.withColumn("retrieved", annotate_hits(F.col("retrieved"), F.col("keywords")))
-                  .withColumn("final", gate_hits(F.col("retrieved"))))
+    return judge_hits(attach_hits(people, index, encoder, {"retrieved": ("query_filtered", FILTERED_K)}, **knn_options))
 
 
 def _final_rows(df: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
