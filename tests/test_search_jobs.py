@@ -110,6 +110,22 @@ def test_more_queries_than_a_broadcast_holds_leave_the_index_in_place(spark, mon
     assert got.count() == 60
 
 
+@pytest.mark.parametrize("options, pieces", [({}, 1), ({"max_broadcast_bytes": 10_400}, 4)], ids=["whole", "pieces"])
+def test_a_table_searched_for_its_own_rows_returns_few_candidates(spark, monkeypatch, options, pieces):
+    """A row brings back its best k of each piece of the index, whatever the number of tasks."""
+    M = np.random.default_rng(3).integers(-2, 3, size=(60, 6)).astype(float)
+    M[4] = 0
+    ids = np.arange(60)
+    table = materialize(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(M)], "query_id long, embedding array<double>")
+                        .repartition(6), "table")
+    sizes, plain = [], knn.merge_candidates
+    monkeypatch.setattr(knn, "merge_candidates", lambda cand, *args: sizes.append(cand.count()) or plain(cand, *args))
+    got = top_k_rows(table, table.withColumnRenamed("query_id", "scheme_id"), 3, exclude_same=True, **options)
+    rows = sorted((r["query_id"], r["rank"], r["scheme_id"], round(r["score"], 6)) for r in got.collect())
+    assert rows == _brute_force(ids, M, ids, M, 3, True)
+    assert len(sizes) == 1 and sizes[0] <= 60 * 3 * pieces
+
+
 def test_top_k_rejects_negative_k(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
     with pytest.raises(ValueError):

@@ -1,7 +1,7 @@
 """Exact cosine top-k search (a k-nearest-neighbour join) and threshold similarity pairs.
 
 Exact search costs queries x index rows x dimensions, so it is computed as dense matrix products
-inside tasks and only the best k candidates per query and task ever leave a task. Two plans give
+inside tasks and only the best k candidates per query and task ever leave a task. Three plans give
 identical results:
 
 * ``broadcast``: the query matrix is small (its size is counted first), so it is broadcast once
@@ -9,8 +9,10 @@ identical results:
 * ``blocked``: both sides are large. Queries and index rows are hashed into blocks of bounded size;
   each query block is paired with each index block by an equi-join on block ids and scored in
   ``cogroup(...).applyInPandas``. Memory per task is bounded by the block size, not the data.
+* ``queries in place``: a table is searched for its own rows. The index is broadcast, in pieces of bounded
+  size, and each query meets all of a piece in one task, so candidates do not multiply with the tasks.
 
-Both end with one shuffle by query that merges the per-task candidates into the final top-k.
+All end with one shuffle by query that merges the per-task candidates into the final top-k.
 
 Scores are cosine in double precision (``a.b / (sqrt(a.a) * sqrt(b.b))``, 0 when a norm is 0)
 rounded half away from zero to 6 places; ranking uses the rounded score and breaks ties by the
@@ -22,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -44,6 +47,8 @@ MAX_PAIRS_PER_TASK = 2_000_000_000
 _TILE_ROWS, _TILE_COLUMNS = 512, 2048
 _PAIRS_AT_ONCE = 1 << 15
 _EMITTED_QUERIES = 1 << 14
+# Rows of a broadcast index that a task prepares for scoring at once.
+_INDEX_ROWS = 1 << 14
 
 
 def default_block_rows(dim: int, block_bytes: int = DEFAULT_BLOCK_BYTES) -> int:
@@ -323,6 +328,39 @@ def _pieced_hits(queries: DataFrame, index: DataFrame, k: int, query_key: str, i
     return hits
 
 
+def _in_place_candidates(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str,
+                         query_vec: str, index_vec: str, exclude_same: bool, n_pieces: int) -> DataFrame:
+    """The best ``k`` rows of every piece of the index for each query, found where the query is stored.
+
+    With several pieces, each one's candidates are written before the next piece is broadcast.
+    """
+    spark, query_type = queries.sparkSession, queries.schema[query_key].dataType
+    kind = pa.string() if isinstance(query_type, T.StringType) else pa.int64()
+    piece = F.pmod(F.xxhash64(index_key), F.lit(n_pieces))
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        shared = spark.sparkContext.broadcast(query_arrays(rows.select(index_key, index_vec).toArrow(), T.LongType()))
+
+        def score_partition(batches):
+            c_ids, C, _ = shared.value
+            for batch in batches:
+                q_ids, Q, qn = query_arrays(pa.Table.from_batches([batch]), query_type)
+                best = None
+                for s in range(0, len(c_ids) if len(q_ids) else 0, _INDEX_ROWS):
+                    best = block_top_k(q_ids, Q, c_ids[s:s + _INDEX_ROWS], C[s:s + _INDEX_ROWS], k, exclude_same, qn, best)
+                if best is not None:
+                    qk, ik, sk = _emit(q_ids, *best)
+                    yield pa.RecordBatch.from_arrays([pa.array(qk.tolist(), type=kind), pa.array(ik), pa.array(sk)],
+                                                     names=["qk", index_key, "skey"])
+
+        return queries.select(query_key, query_vec).mapInArrow(score_partition, _candidate_schema(query_type, index_key))
+
+    if n_pieces == 1:
+        return candidates(index)
+    found = [materialize(candidates(index.where(piece == i)), "piece-candidates") for i in range(n_pieces)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def _split_for_pairs(index: DataFrame, n_queries: int, n_index: int | None = None) -> DataFrame:
     """Split the index so that tasks score about ``MAX_PAIRS_PER_TASK`` pairs, or more once every core has one.
 
@@ -359,7 +397,8 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     candidates gets no row. ``n_queries`` and ``n_index`` may pass row counts already known.
 
     Queries beyond ``max_broadcast_bytes`` are broadcast in pieces of that size, so the index is never
-    shuffled. The strategy ``blocked`` moves blocks of both sides instead and needs no room on the driver.
+    shuffled. With ``exclude_same`` and no fewer queries than index rows, the index is broadcast instead, in pieces
+    of that size. The strategy ``blocked`` moves blocks of both sides and needs no room on the driver.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
@@ -373,6 +412,13 @@ def top_k_hits(queries: DataFrame, index: DataFrame, k: int, *, query_key: str =
     n_queries = queries.count() if n_queries is None else n_queries
     dim = _vector_dim(queries, query_vec) or _vector_dim(index, index_vec) or 64
     block_rows = block_rows or default_block_rows(dim)
+    if strategy == "auto" and exclude_same:
+        n_index = index.count() if n_index is None else n_index
+        if n_queries >= n_index:
+            n_pieces = max(1, math.ceil(1.2 * broadcast_bytes(index, index_key, n_index, dim) / max_broadcast_bytes))
+            cand = _in_place_candidates(_split_for_pairs(queries, n_index, n_queries), index, k, query_key, index_key,
+                                        query_vec, index_vec, exclude_same, n_pieces)
+            return merge_candidates(cand, k, query_key, index_key)
     query_bytes = broadcast_bytes(queries, query_key, n_queries, dim)
     if strategy == "auto":
         strategy = "broadcast" if query_bytes <= max_broadcast_bytes else "pieces"
